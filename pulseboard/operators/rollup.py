@@ -14,9 +14,10 @@ from pulseboard.functions.labels import AGE_BANDS, UNKNOWN
 from pulseboard.operators.user_day import (
     PROFILE,
     USER_DAY_KEY,
-    feed_user_day,
-    message_user_day,
-    message_user_day_full,
+    feed_user_days,
+    message_user_days,
+    message_user_days_full,
+    report_day,
 )
 from pulseboard.sources.tables import METRICS
 
@@ -42,9 +43,17 @@ def merge_user_day(feed_side: DataFrame, message_side: DataFrame) -> DataFrame:
     )
 
 
+def user_day_cubes(feed: DataFrame, messages: DataFrame, first_day, last_day) -> DataFrame:
+    """Feed and message metrics merged per user, day and profile for first_day..last_day."""
+    return merge_user_day(
+        feed_user_days(feed, first_day, last_day), message_user_days(messages, first_day, last_day)
+    )
+
+
 def user_day_cube(feed: DataFrame, messages: DataFrame, run_date) -> DataFrame:
     """Feed and message metrics of the day before ``run_date`` merged per user and profile."""
-    return merge_user_day(feed_user_day(feed, run_date), message_user_day(messages, run_date))
+    day = report_day(run_date)
+    return user_day_cubes(feed, messages, day, day)
 
 
 def stack_dimensions(cube: DataFrame, dimensions=("age", "gender", "os")) -> DataFrame:
@@ -64,6 +73,11 @@ def dimension_rollup(feed: DataFrame, messages: DataFrame, run_date) -> DataFram
     return stack_dimensions(user_day_cube(feed, messages, run_date))
 
 
+def dimension_rollup_days(feed: DataFrame, messages: DataFrame, first_day, last_day) -> DataFrame:
+    """Target-table rows of every day first_day..last_day in one pass over the logs."""
+    return stack_dimensions(user_day_cubes(feed, messages, first_day, last_day))
+
+
 def rollup_by_dimension(feed: DataFrame, messages: DataFrame, run_date, dimension: str) -> DataFrame:
     """One dimension's totals ('age', 'os' or 'gender') for the day before ``run_date``."""
     if dimension not in DIMENSIONS:
@@ -77,8 +91,9 @@ def user_day_cube_full(feed: DataFrame, messages: DataFrame, run_date) -> DataFr
     A receiver-only user takes the user's feed profile of the day when it is
     unique, else the default profile, and then merges like any other row.
     """
-    feed_side = feed_user_day(feed, run_date)
-    message_side = message_user_day_full(messages, run_date)
+    day = report_day(run_date)
+    feed_side = feed_user_days(feed, day, day)
+    message_side = message_user_days_full(messages, day, day)
     profiles = feed_side.groupBy("user_id", "event_date").agg(
         F.count(F.lit(1)).alias("_profiles"),
         *[F.min(p).alias(f"_feed_{p}") for p in PROFILE],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.labels import age_band, gender_label, is_feed_action, is_like, is_view, os_label
-from pulseboard.functions.timeparts import DAY, as_date, date_lit, day_range, in_range
+from pulseboard.functions.timeparts import DAY, as_date, day_range, in_range
 
 PROFILE = ("gender_label", "age_band", "os")
 USER_DAY_KEY = ("user_id", "event_date") + PROFILE
@@ -22,28 +22,27 @@ def report_day(run_date):
     return as_date(run_date) - DAY
 
 
-def _one_day(df: DataFrame, day) -> DataFrame:
-    lo, hi = day_range(day, day)
+def _days(df: DataFrame, first_day, last_day) -> DataFrame:
+    lo, hi = day_range(first_day, last_day)
     return df.where(in_range("time", lo, hi))
 
 
-def _with_profile(df: DataFrame, day) -> DataFrame:
+def _with_profile(df: DataFrame, *extra) -> DataFrame:
     return df.select(
         "user_id",
-        date_lit(day).alias("event_date"),
+        F.to_date("time").alias("event_date"),
         gender_label("gender").alias("gender_label"),
         age_band("age").alias("age_band"),
         os_label("os").alias("os"),
-        *[c for c in df.columns if c not in ("user_id", "gender", "age", "os")],
+        *extra,
     )
 
 
-def feed_user_day(feed: DataFrame, run_date) -> DataFrame:
-    """Views and likes per user and profile on the day before ``run_date``."""
-    day = report_day(run_date)
-    rows = _one_day(feed, day).where(is_feed_action("action"))
+def feed_user_days(feed: DataFrame, first_day, last_day) -> DataFrame:
+    """Views and likes per user, day and profile for every day of first_day..last_day."""
+    rows = _days(feed, first_day, last_day).where(is_feed_action("action"))
     return (
-        _with_profile(rows.select("user_id", "gender", "age", "os", "action"), day)
+        _with_profile(rows, "action")
         .groupBy(*USER_DAY_KEY)
         .agg(
             F.count(F.when(is_view("action"), 1)).alias("views"),
@@ -52,12 +51,10 @@ def feed_user_day(feed: DataFrame, run_date) -> DataFrame:
     )
 
 
-def message_sent_user_day(messages: DataFrame, run_date) -> DataFrame:
-    """Messages sent (non-null receiver, repeats count) and distinct receivers per sender profile."""
-    day = report_day(run_date)
-    rows = _one_day(messages, day).select("user_id", "gender", "age", "os", "reciever_id")
+def message_sent_user_days(messages: DataFrame, first_day, last_day) -> DataFrame:
+    """Messages sent (non-null receiver, repeats count) and distinct receivers per sender profile and day."""
     return (
-        _with_profile(rows, day)
+        _with_profile(_days(messages, first_day, last_day), "reciever_id")
         .groupBy(*USER_DAY_KEY)
         .agg(
             F.count("reciever_id").alias("messages_sent"),
@@ -66,30 +63,25 @@ def message_sent_user_day(messages: DataFrame, run_date) -> DataFrame:
     )
 
 
-def message_received_user_day(messages: DataFrame, run_date) -> DataFrame:
-    """Messages received and distinct senders per receiver on the day before ``run_date``."""
-    day = report_day(run_date)
+def message_received_user_days(messages: DataFrame, first_day, last_day) -> DataFrame:
+    """Messages received and distinct senders per receiver and day."""
     return (
-        _one_day(messages, day)
+        _days(messages, first_day, last_day)
         .where(F.col("reciever_id").isNotNull())
-        .groupBy(F.col("reciever_id").alias("user_id"))
+        .groupBy(F.col("reciever_id").alias("user_id"), F.to_date("time").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("messages_received"),
             F.count_distinct("user_id").alias("users_received"),
         )
-        .select("user_id", date_lit(day).alias("event_date"), "messages_received", "users_received")
     )
 
 
-def message_user_day(messages: DataFrame, run_date) -> DataFrame:
-    """Sender rows with the sender's received totals attached (0 when none).
+def attach_received(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """The nightly load's own join: sender rows with the sender's received totals (0 when none).
 
-    This is the nightly load's own join: users who only received have no row,
-    and a sender with several profiles carries the same received totals on
-    each of them.
+    Users who only received have no row, and a sender with several profiles
+    carries the same received totals on each of them.
     """
-    sent = message_sent_user_day(messages, run_date)
-    received = message_received_user_day(messages, run_date)
     return sent.join(received, ["user_id", "event_date"], "left").select(
         *USER_DAY_KEY,
         "messages_sent",
@@ -99,18 +91,14 @@ def message_user_day(messages: DataFrame, run_date) -> DataFrame:
     )
 
 
-def message_user_day_full(messages: DataFrame, run_date) -> DataFrame:
-    """Message metrics per user-day that keep receiver-only users and count each message once.
+def attach_received_once(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Message metrics that keep receiver-only users and count each received message once.
 
     A sender's received totals go on one of its profile rows only: the profile
     with most messages sent, ties to the smallest (gender_label, age_band, os).
     Receiver-only users get one row with null profile columns.
     """
-    sent = message_sent_user_day(messages, run_date)
-    received = message_received_user_day(messages, run_date)
-    primary = Window.partitionBy("user_id", "event_date").orderBy(
-        F.col("messages_sent").desc(), *PROFILE
-    )
+    primary = Window.partitionBy("user_id", "event_date").orderBy(F.col("messages_sent").desc(), *PROFILE)
     ranked = sent.withColumn("_primary", F.row_number().over(primary) == 1)
     joined = ranked.join(received, ["user_id", "event_date"], "full")
     takes_received = F.coalesce(F.col("_primary"), F.lit(True))
@@ -121,3 +109,46 @@ def message_user_day_full(messages: DataFrame, run_date) -> DataFrame:
         F.when(takes_received, F.coalesce("messages_received", F.lit(0))).otherwise(0).alias("messages_received"),
         F.when(takes_received, F.coalesce("users_received", F.lit(0))).otherwise(0).alias("users_received"),
     )
+
+
+def message_user_days(messages: DataFrame, first_day, last_day) -> DataFrame:
+    return attach_received(
+        message_sent_user_days(messages, first_day, last_day),
+        message_received_user_days(messages, first_day, last_day),
+    )
+
+
+def message_user_days_full(messages: DataFrame, first_day, last_day) -> DataFrame:
+    return attach_received_once(
+        message_sent_user_days(messages, first_day, last_day),
+        message_received_user_days(messages, first_day, last_day),
+    )
+
+
+# One-day forms, as the nightly run computes them for run_date - 1.
+
+
+def feed_user_day(feed: DataFrame, run_date) -> DataFrame:
+    """Views and likes per user and profile on the day before ``run_date``."""
+    day = report_day(run_date)
+    return feed_user_days(feed, day, day)
+
+
+def message_sent_user_day(messages: DataFrame, run_date) -> DataFrame:
+    day = report_day(run_date)
+    return message_sent_user_days(messages, day, day)
+
+
+def message_received_user_day(messages: DataFrame, run_date) -> DataFrame:
+    day = report_day(run_date)
+    return message_received_user_days(messages, day, day)
+
+
+def message_user_day(messages: DataFrame, run_date) -> DataFrame:
+    day = report_day(run_date)
+    return message_user_days(messages, day, day)
+
+
+def message_user_day_full(messages: DataFrame, run_date) -> DataFrame:
+    day = report_day(run_date)
+    return message_user_days_full(messages, day, day)
