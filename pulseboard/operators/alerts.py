@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.labels import is_feed_action
 from pulseboard.functions.timeparts import (
     BUCKET_SECONDS,
     DAY,
@@ -146,12 +145,23 @@ def _history_alerts(bands: DataFrame, first_day, last_day) -> DataFrame:
     )
 
 
+def feed_alert_history_from_buckets(
+    bucket_rows: DataFrame, first_day, last_day, a: float = FEED_A, n: int = FEED_N
+) -> DataFrame:
+    """Alert history over a table of 15-minute feed buckets (ts, users_feed, views, likes, ctr).
+
+    Buckets of first_day - 1 must be present too: they are the start of the
+    first day's series.
+    """
+    series = _by_series_day(metrics_long(bucket_rows, FEED_SERIES))
+    bands = iqr_bands(series, a=a, n=n, keys=("series_day",), centred=False)
+    return _history_alerts(bands, first_day, last_day)
+
+
 def feed_alert_history(feed: DataFrame, first_day, last_day, a: float = FEED_A, n: int = FEED_N) -> DataFrame:
     """For every feed bucket of first_day..last_day: the alert row of the run just after it closed."""
     lo, hi = _history_range(first_day, last_day)
-    series = _by_series_day(metrics_long(feed_buckets(feed, lo, hi), FEED_SERIES))
-    bands = iqr_bands(series, a=a, n=n, keys=("series_day",), centred=False)
-    return _history_alerts(bands, first_day, last_day)
+    return feed_alert_history_from_buckets(feed_buckets(feed, lo, hi), first_day, last_day, a, n)
 
 
 def message_alert_history(
@@ -180,6 +190,3 @@ def message_alert_history(
     )
     return _history_alerts(bands, first_day, last_day)
 
-
-def feed_rows_valid(feed: DataFrame) -> DataFrame:
-    return feed.where(is_feed_action("action"))

@@ -26,6 +26,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def table_exists_any(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists at all (a folder that micro-batches have written into)."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table at ``path``."""
     writer = df.write.mode("overwrite")
