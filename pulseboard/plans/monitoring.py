@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.functions.timeparts import as_timestamp, day_range
-from pulseboard.operators import alerts, bands, buckets
+from pulseboard.operators import alerts, approx, arrival, bands, buckets
 from pulseboard.plans.defaults import log_span
 from pulseboard.session import checkpoint_dir, configure, output_root
 from pulseboard.sources import sinks, tables
@@ -154,3 +154,12 @@ def message_alert_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     as_of = _as_of(spark, data_dir, as_of)
     return _deliver(spark, data_dir, "messages", alerts.message_sigma_bands(messages, as_of), as_of)
 
+
+
+def approx_feed_15m(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed, _ = _inputs(spark, data_dir)
+    return approx.approx_feed_15m(feed, _as_of(spark, data_dir, as_of))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival.late_arrival_report(*_inputs(spark, data_dir))
