@@ -66,7 +66,7 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, data_dir)
     loaded_path = os.path.join(root, EXPORT_FEED)
     new_lines = lines
-    if sinks.table_exists(spark, loaded_path):
+    if sinks.table_exists_any(spark, loaded_path):
         loaded = spark.read.parquet(loaded_path).select("batch_id").distinct()
         new_lines = lines.join(loaded, "batch_id", "left_anti")
     sinks.replace_partitions(export_lines.export_rejects(new_lines), os.path.join(root, EXPORT_REJECTS), ("batch_id",))

@@ -21,6 +21,7 @@ from pulseboard.sources import sinks, tables
 from pulseboard.sources.tables import DIMENSION_SCHEMA
 
 TARGET_TABLE = "dimension_daily"
+TARGET_CREATED = "dimension_daily_created"
 BACKFILL_PROGRESS = "dimension_daily_progress"
 TSV_EXPORT = "dimension_tsv"
 
@@ -90,10 +91,17 @@ def target_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def ensure_target(spark: SparkSession, data_dir: str) -> str:
-    """Create the target table from the existing per-dimension history if it is absent."""
+    """Create the target table from the existing per-dimension history if it is absent.
+
+    Partition overwrites do not keep a success marker at the table root, so
+    creation is recorded in a marker table of its own, written only after the
+    copy finished; a copy cut short is simply made again.
+    """
     path = target_path(spark, data_dir)
-    if not sinks.table_exists(spark, path):
+    created = os.path.join(output_root(spark, data_dir), TARGET_CREATED)
+    if not sinks.table_exists(spark, created):
         sinks.overwrite(tables.dimension_daily(spark, data_dir), path, partition_by=("event_date",))
+        spark.createDataFrame([(path,)], "table string").write.mode("overwrite").parquet(created)
     return path
 
 
