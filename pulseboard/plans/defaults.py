@@ -10,6 +10,7 @@ max of ``time``) over both logs.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,8 +44,33 @@ class LogSpan:
         return floor_bucket(self.last_time) + BUCKET
 
 
+_SPANS: dict[tuple, LogSpan] = {}
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Identifies the logs' current content cheaply: their paths and modification times."""
+    stamps = []
+    for name in ("feed_actions", "message_actions"):
+        path = tables.table_path(data_dir, name)
+        stamps.append((path, os.path.getmtime(path) if os.path.exists(path) else None))
+    return (spark.sparkContext.applicationId, *stamps)
+
+
 def log_span(spark: SparkSession, data_dir: str) -> LogSpan:
-    """Earliest and latest valid event time over the feed and message logs."""
+    """Earliest and latest valid event time over the feed and message logs.
+
+    Remembered per session while the log files are unchanged, so a series of
+    jobs over the same logs computes it once.
+    """
+    key = _fingerprint(spark, data_dir)
+    if key[1][1] is not None and key in _SPANS:
+        return _SPANS[key]
+    span = _scan_span(spark, data_dir)
+    _SPANS[key] = span
+    return span
+
+
+def _scan_span(spark: SparkSession, data_dir: str) -> LogSpan:
     times = (
         tables.feed(spark, data_dir)
         .select("time")
