@@ -114,32 +114,31 @@ def weekly_active_users(feed: DataFrame, first_day, last_day, window_days: int =
         .alias("_start"),
         F.date_add("event_day", window_days).alias("_end"),
     )
-    deltas = (
-        cover.select(F.col("_start").alias("d"), F.lit(1).alias("delta"))
-        .unionByName(cover.select(F.col("_end").alias("d"), F.lit(-1).alias("delta")))
-        .groupBy("d")
-        .agg(F.sum("delta").alias("delta"))
+
+    def mark(day: str, delta: int, active: int):
+        return F.struct(F.col(day).alias("d"), F.lit(delta).alias("delta"), F.lit(active).alias("active"))
+
+    # One pass: +1 where a coverage interval starts, -1 after it ends, and a count of actives per day.
+    marks = (
+        cover.select(F.explode(F.array(mark("_start", 1, 0), mark("_end", -1, 0), mark("event_day", 0, 1))).alias("m"))
+        .groupBy(F.col("m.d").alias("d"))
+        .agg(F.sum("m.delta").alias("delta"), F.sum("m.active").alias("dau"))
     )
-    dau = user_days.groupBy("event_day").agg(F.count(F.lit(1)).alias("dau"))
     # The calendar has one row per day of the range, so this unpartitioned running sum is small.
     days = _days(feed.sparkSession, calendar_start, last_day)
     running = (
-        days.join(deltas, days["event_day"] == deltas["d"], "left")
-        .select("event_day", F.coalesce("delta", F.lit(0)).alias("delta"))
+        days.join(marks, days["event_day"] == marks["d"], "left")
+        .select("event_day", F.coalesce("delta", F.lit(0)).alias("delta"), F.coalesce("dau", F.lit(0)).alias("dau"))
         .withColumn(
             "wau",
             F.sum("delta").over(Window.orderBy("event_day").rowsBetween(Window.unboundedPreceding, 0)),
         )
     )
-    return (
-        running.where(F.col("event_day") >= date_lit(first_day))
-        .join(dau, "event_day", "left")
-        .select(
-            "event_day",
-            F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
-            F.col("wau").cast("long").alias("wau"),
-            ratio(F.coalesce("dau", F.lit(0)), "wau").alias("stickiness"),
-        )
+    return running.where(F.col("event_day") >= date_lit(first_day)).select(
+        "event_day",
+        F.col("dau").cast("long").alias("dau"),
+        F.col("wau").cast("long").alias("wau"),
+        ratio("dau", "wau").alias("stickiness"),
     )
 
 
