@@ -39,7 +39,8 @@ def _number_ok(i: int, cast: str) -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Strip one trailing carriage return, drop empty and header lines, split into fields."""
-    text = F.regexp_replace("line", "\r$", "")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     return (
         lines.select("batch_id", "line_no", text.alias("text"))
         .where((F.col("text") != "") & (F.col("text") != HEADER))
@@ -66,10 +67,16 @@ def _text_or_null(i: int) -> Column:
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
-    """Good lines as typed feed rows; identical good lines of a batch once, at the smallest line_no."""
-    split = split_lines(lines).withColumn("_reason", reject_reason()).where(F.col("_reason").isNull())
-    first = split.groupBy("batch_id", "text").agg(F.min("line_no").alias("line_no"), F.first("_fields").alias("_fields"))
-    return first.select(
+    """Good lines as typed feed rows; identical good lines of a batch once, at the smallest line_no.
+
+    Duplicates are dropped on the plain text (a string key hashes cheaply);
+    the surviving lines are split again afterwards instead of carrying the
+    field arrays through the aggregation.
+    """
+    good = split_lines(lines).where(reject_reason().isNull())
+    first = good.groupBy("batch_id", "text").agg(F.min("line_no").alias("line_no"))
+    fields = first.withColumn("_fields", F.split("text", "\t", -1))
+    return fields.select(
         "batch_id",
         F.col("line_no").cast("int").alias("line_no"),
         _field(0).try_cast("bigint").alias("user_id"),
