@@ -118,8 +118,8 @@ def hourly_activity(feed: DataFrame, messages: DataFrame, lo, hi) -> DataFrame:
     )
 
 
-def bucket_gaps(feed: DataFrame, messages: DataFrame, lo, hi, share: float = 0.2) -> DataFrame:
-    """Buckets of [lo, hi) with no events in a log, or fewer than ``share`` of its median bucket.
+def bucket_gaps(feed: DataFrame, messages: DataFrame, lo, hi, divisor: int = 5) -> DataFrame:
+    """Buckets of [lo, hi) with no events in a log, or fewer than 1/``divisor`` of its median bucket.
 
     The bucket grid is generated from the range (days x 96 rows), so empty
     buckets exist to be found; counts come from one aggregation per log.
@@ -148,6 +148,6 @@ def bucket_gaps(feed: DataFrame, messages: DataFrame, lo, hi, share: float = 0.2
     medians = full.groupBy("log").agg(F.percentile("rows", 0.5).alias("median"))
     return (
         full.join(F.broadcast(medians), "log")
-        .where((F.col("rows") == 0) | (F.col("rows") < F.col("median") * share))
+        .where((F.col("rows") == 0) | (F.col("rows") * divisor < F.col("median")))
         .select("log", "ts", "rows", "median")
     )
