@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import quality
-from pulseboard.session import configure, output_root
+from pulseboard.session import checkpoint_dir, configure, output_root
 from pulseboard.sources import export_lines, sinks, tables
 
 FEED_CLEAN = "feed_clean"
@@ -16,6 +16,7 @@ MESSAGE_CLEAN = "message_clean"
 MESSAGE_REJECTS = "message_rejects"
 EXPORT_FEED = "feed_from_exports"
 EXPORT_REJECTS = "export_rejects"
+EXPORT_LOADED = "export_loaded_batches"
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -56,19 +57,26 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse export batches; append good rows of batches not loaded before, quarantine bad lines.
+    """Parse export batches; add good rows of batches not loaded before, quarantine bad lines.
 
-    Both outputs are partitioned by batch and written with dynamic partition
-    overwrite, so even a batch loaded twice (a retry) replaces itself.
+    The ingested rows, the quarantine and the list of loaded batches are
+    partitioned by groups of batches and merged on their keys, so a batch
+    loaded twice (a retry after a stop) replaces itself instead of doubling.
     """
     configure(spark)
+    checkpoint_dir(spark)
     lines = tables.export_lines(spark, data_dir)
     root = output_root(spark, data_dir)
-    loaded_path = os.path.join(root, EXPORT_FEED)
+    loaded_path = os.path.join(root, EXPORT_LOADED)
     new_lines = lines
     if sinks.table_exists_any(spark, loaded_path):
-        loaded = spark.read.parquet(loaded_path).select("batch_id").distinct()
-        new_lines = lines.join(loaded, "batch_id", "left_anti")
-    sinks.replace_partitions(export_lines.export_rejects(new_lines), os.path.join(root, EXPORT_REJECTS), ("batch_id",))
-    sinks.replace_partitions(export_lines.parse_export(new_lines), loaded_path, ("batch_id",))
+        new_lines = lines.join(spark.read.parquet(loaded_path).select("batch_id"), "batch_id", "left_anti")
+    group = export_lines.batch_group().alias("batch_group")
+    good = export_lines.parse_export(new_lines).withColumn("batch_group", group)
+    rejects = export_lines.export_rejects(new_lines).withColumn("batch_group", group)
+    keys, batch = ("batch_id", "line_no"), ("batch_id",)
+    sinks.merge_partitions(good, os.path.join(root, EXPORT_FEED), "batch_group", keys, replace_by=batch)
+    sinks.merge_partitions(rejects, os.path.join(root, EXPORT_REJECTS), "batch_group", keys, replace_by=batch)
+    batches = new_lines.select("batch_id").distinct().withColumn("batch_group", group)
+    sinks.merge_partitions(batches, loaded_path, "batch_group", ("batch_id",))
     return export_lines.parse_export(lines)

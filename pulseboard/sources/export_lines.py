@@ -23,6 +23,14 @@ _INT = r"^-?[0-9]+$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 AGE_MIN, AGE_MAX = 0, 150
 
+# Export batches per storage partition of the ingested tables: keeps the number
+# of partition folders small however many batches arrive.
+BATCHES_PER_GROUP = 1024
+
+
+def batch_group(col: str = "batch_id") -> Column:
+    return F.floor(F.col(col) / BATCHES_PER_GROUP).cast("long")
+
 
 def _field(i: int) -> Column:
     return F.col("_fields")[i]

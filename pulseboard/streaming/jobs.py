@@ -287,19 +287,22 @@ def _ingest_export_batches(root: str):
     rejected = os.path.join(root, "rejects")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.select("batch_id", "line_no", "line").checkpoint()
+        group = export_lines.batch_group().alias("batch_group")
+        new = batch.select("batch_id", "line_no", "line").withColumn("batch_group", group)
         if new.isEmpty():
             return
+        lines = sinks.merge_partitions(new, landed, "batch_group", ("batch_id", "line_no"))
         touched = new.select("batch_id").distinct()
-        lines = new
-        if sinks.table_exists_any(spark, landed):
-            before = spark.read.schema(tables.EXPORT_LINES_SCHEMA).parquet(landed).join(touched, "batch_id", "left_semi")
-            lines = before.unionByName(new)
-        lines = lines.dropDuplicates(["batch_id", "line_no"]).checkpoint()
-        sinks.replace_partitions(lines, landed, ("batch_id",))
-        sinks.replace_partitions(export_lines.parse_export(lines), good, ("batch_id",))
-        sinks.replace_partitions(export_lines.export_rejects(lines), rejected, ("batch_id",))
+        whole = lines.join(touched, "batch_id", "left_semi").select("batch_id", "line_no", "line")
+        parsed = export_lines.parse_export(whole).withColumn("batch_group", group)
+        sinks.merge_partitions(parsed, good, "batch_group", ("batch_id", "line_no"), replace_by=("batch_id",))
+        sinks.merge_partitions(
+            export_lines.export_rejects(whole).withColumn("batch_group", group),
+            rejected,
+            "batch_group",
+            ("batch_id", "line_no"),
+            replace_by=("batch_id",),
+        )
 
     return ingest
 
