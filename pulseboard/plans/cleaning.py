@@ -68,15 +68,21 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.export_lines(spark, data_dir)
     root = output_root(spark, data_dir)
     loaded_path = os.path.join(root, EXPORT_LOADED)
-    new_lines = lines
-    if sinks.table_exists_any(spark, loaded_path):
-        new_lines = lines.join(spark.read.parquet(loaded_path).select("batch_id"), "batch_id", "left_anti")
+    feed_path = os.path.join(root, EXPORT_FEED)
     group = export_lines.batch_group().alias("batch_group")
-    good = export_lines.parse_export(new_lines).withColumn("batch_group", group)
-    rejects = export_lines.export_rejects(new_lines).withColumn("batch_group", group)
-    keys, batch = ("batch_id", "line_no"), ("batch_id",)
-    sinks.merge_partitions(good, os.path.join(root, EXPORT_FEED), "batch_group", keys, replace_by=batch)
-    sinks.merge_partitions(rejects, os.path.join(root, EXPORT_REJECTS), "batch_group", keys, replace_by=batch)
-    batches = new_lines.select("batch_id").distinct().withColumn("batch_group", group)
-    sinks.merge_partitions(batches, loaded_path, "batch_group", ("batch_id",))
-    return export_lines.parse_export(lines)
+    batches = lines.select("batch_id").distinct()
+    new_batches = batches
+    if sinks.table_exists_any(spark, loaded_path):
+        new_batches = batches.join(spark.read.parquet(loaded_path).select("batch_id"), "batch_id", "left_anti")
+    new_batches = new_batches.checkpoint()
+    if not new_batches.isEmpty():
+        # Only the new batches' lines are materialised, once, for both outputs.
+        new_lines = lines.join(new_batches, "batch_id", "left_semi").checkpoint()
+        keys, batch = ("batch_id", "line_no"), ("batch_id",)
+        good = export_lines.parse_export(new_lines).withColumn("batch_group", group)
+        rejects = export_lines.export_rejects(new_lines).withColumn("batch_group", group)
+        sinks.merge_partitions(good, feed_path, "batch_group", keys, replace_by=batch)
+        sinks.merge_partitions(rejects, os.path.join(root, EXPORT_REJECTS), "batch_group", keys, replace_by=batch)
+        sinks.merge_partitions(new_batches.withColumn("batch_group", group), loaded_path, "batch_group", batch)
+    ingested = spark.read.parquet(feed_path).join(batches, "batch_id", "left_semi")
+    return ingested.select("batch_id", "line_no", "user_id", "time", "action", "gender", "age", "os", "source")

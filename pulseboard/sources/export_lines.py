@@ -46,13 +46,18 @@ def _number_ok(i: int, cast: str) -> Column:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Strip one trailing carriage return, drop empty and header lines, split into fields."""
+    """Strip one trailing carriage return, drop empty and header lines, split into fields.
+
+    The text and its fields come out of a one-element ``inline``: the
+    optimizer cannot push the field checks below a generator, so each line is
+    split once instead of once per field reference.
+    """
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    parts = F.struct(text.alias("text"), F.split(text, "\t", -1).alias("_fields"))
     return (
-        lines.select("batch_id", "line_no", text.alias("text"))
+        lines.select("batch_id", "line_no", F.inline(F.array(parts)))
         .where((F.col("text") != "") & (F.col("text") != HEADER))
-        .withColumn("_fields", F.split("text", "\t", -1))
     )
 
 
