@@ -6,9 +6,12 @@ reports a bucket once an event of a later bucket has arrived, so an event is
 late when the newest event time seen before it (in arrival order) already lies
 in a later bucket; its delay is how far that newest time is ahead of it.
 
-The running maximum is computed per file (a window over one file's rows) plus
-a carry from all earlier files (a window over one row per file), so no step
-orders the whole log in one task.
+The running maximum is computed per block of ``block_rows`` consecutive rows
+of a file (a window over one block), plus a carry from the earlier blocks of
+the same file (a window over one row per block) and a carry from all earlier
+files (a window over one row per file).  No step orders a whole file, let
+alone the whole log, in one task, and the block windows and the join of their
+carries share one shuffle on (file, block).
 """
 
 from __future__ import annotations
@@ -19,19 +22,27 @@ from pyspark.sql import functions as F
 from pulseboard.functions.timeparts import BUCKET_SECONDS, VALID_SINCE, bucket_15m, ts_lit
 
 
-def _arrival_lateness(df: DataFrame) -> DataFrame:
+BLOCK_ROWS = 1 << 17
+
+
+def _arrival_lateness(df: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     rows = df.select(
         "time",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_pos"),
     ).where(F.col("time") >= ts_lit(VALID_SINCE))
-    in_file = Window.partitionBy("_file").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = rows.groupBy("_file").agg(F.max("time").alias("_file_max"))
+    rows = rows.withColumn("_block", F.floor(F.col("_pos") / F.lit(block_rows)))
+    per_block = rows.groupBy("_file", "_block").agg(F.max("time").alias("_block_max"))
+    earlier_blocks = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_file = per_block.groupBy("_file").agg(F.max("_block_max").alias("_file_max"))
     # One row per file: the running maximum over earlier files is small to compute.
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_file.select("_file", F.max("_file_max").over(earlier).alias("_carry"))
-    seen = rows.withColumn("_seen", F.max("time").over(in_file)).join(carry, "_file", "left")
-    newest_before = F.greatest("_seen", "_carry")
+    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(
+        "_file", "_block", F.max("_block_max").over(earlier_blocks).alias("_block_carry")
+    ).join(per_file.select("_file", F.max("_file_max").over(earlier_files).alias("_file_carry")), "_file")
+    in_block = Window.partitionBy("_file", "_block").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("_seen", F.max("time").over(in_block)).join(carry, ["_file", "_block"], "left")
+    newest_before = F.greatest("_seen", "_block_carry", "_file_carry")
     bucket_end = bucket_15m("time") + F.expr(f"INTERVAL {BUCKET_SECONDS} SECONDS")
     return seen.select(
         F.to_date("time").alias("event_day"),
@@ -40,11 +51,11 @@ def _arrival_lateness(df: DataFrame) -> DataFrame:
     )
 
 
-def late_arrival_report(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def late_arrival_report(feed: DataFrame, messages: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per log and event day: events, late events, their share and delay (minutes)."""
 
     def per_log(df: DataFrame, log: str) -> DataFrame:
-        late = _arrival_lateness(df)
+        late = _arrival_lateness(df, block_rows)
         return late.groupBy("event_day").agg(
             F.lit(log).alias("log"),
             F.count(F.lit(1)).alias("events"),
