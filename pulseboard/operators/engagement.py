@@ -163,7 +163,13 @@ def heavy_user_share(feed: DataFrame) -> DataFrame:
 
 
 def user_ctr_quantiles(feed: DataFrame) -> DataFrame:
-    """Median, upper quartile and 90th percentile of per-user CTR per day (users with views)."""
+    """Median, upper quartile and 90th percentile of per-user CTR per day (users with views).
+
+    The exact percentile keeps a map of CTR value to count, merged per task
+    before the day shuffle, so a day's state grows with its distinct CTR values
+    (small fractions of small counts), not with its users.  Counting per
+    (day, CTR) first was measured slower: it only adds a stage.
+    """
     per_user = (
         feed.where(is_feed_action("action"))
         .groupBy(F.to_date("time").alias("event_day"), "user_id")
