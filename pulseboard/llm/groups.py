@@ -1,4 +1,4 @@
-"""Whole groups of rows from a stream of sorted Arrow batches."""
+"""Groups of rows as units of work: cut into blocks if large, and read whole from sorted Arrow batches."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def group_numbers(rows: pa.Table | pa.RecordBatch, *keys: str) -> np.ndarray:
@@ -30,3 +32,20 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tupl
         held = rows.slice(cut)
     if held is not None and len(held):
         yield held, group_numbers(held, *keys)
+
+
+def in_blocks(rows: DataFrame, keys: list[str], item: list[str], size: Column, block: int) -> DataFrame:
+    """Bring every two rows of a group into one task, without a task that holds a whole large group.
+
+    A group of more than ``block`` rows is cut into blocks by ``item``, and each
+    row occurs once for every pair of blocks (``low, high``) that its own
+    (``block``) is part of.  Rows come sorted by keys, pair and item.
+    """
+    n = F.ceil(size / F.lit(block)).cast("int")
+    return (
+        rows.withColumns({"block": F.pmod(F.xxhash64(*item), n).cast("int"), "other": F.explode(F.sequence(F.lit(0), n - 1))})
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other")
+        .repartition(*keys, "low", "high")
+        .sortWithinPartitions(*keys, "low", "high", *item)
+    )

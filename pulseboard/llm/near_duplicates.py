@@ -25,11 +25,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import components, local_labels
-from pulseboard.llm.groups import whole_groups
+from pulseboard.llm.groups import in_blocks, whole_groups
 from pulseboard.llm.tables import read, stored, without
 from pulseboard.llm.tokens import Words, mix, odd_numbers, pieces, shingles, sums, words
 
@@ -191,19 +191,6 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _in_blocks(rows: DataFrame, key: str, size: Column, block: int) -> DataFrame:
-    """Each row once for every pair of blocks that its group is cut into (columns low, high, block)."""
-    n = F.ceil(size / F.lit(block)).cast("int")
-    own = F.pmod(F.xxhash64("node"), n).cast("int")
-    return (
-        rows.withColumns({"block": own, "other": F.explode(F.sequence(F.lit(0), n - 1))})
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other")
-        .repartition(key, "low", "high")
-        .sortWithinPartitions(key, "low", "high")
-    )
-
-
 def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id, class_id, n_links, n_copies``.
 
@@ -232,7 +219,7 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     useful = members.where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket")).drop("who")
     shared = stored(buckets.join(useful, "bucket"))
-    compared = _in_blocks(shared.join(distinct, "node"), "bucket", F.col("size"), BUCKET_BLOCK)
+    compared = in_blocks(shared.join(distinct, "node"), ["bucket"], ["node"], F.col("size"), BUCKET_BLOCK)
     groups = components(
         compared.select("bucket", "low", "high", "block", "node", "signature").mapInArrow(_candidates, "a binary, b binary")
     )
@@ -240,9 +227,10 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     wanted = groups.join(sizes, "root").join(texts, "node").select("root", "size", "node", F.col("first_id").alias("id"))
     again = source.join(wanted, "id").mapInArrow(_same_text, "root binary, size long, node binary, text string")
+    again = again.withColumn("root", F.xxhash64("root"))
     linked = stored(
-        _in_blocks(again, "root", F.col("size"), GROUP_BLOCK)
-        .select(F.xxhash64("root").alias("root"), "low", "high", "block", "node", "text")
+        in_blocks(again, ["root"], ["node"], F.col("size"), GROUP_BLOCK)
+        .select("root", "low", "high", "block", "node", "text")
         .mapInArrow(_links, "a binary, b binary, links long")
     )
     classes = components(linked)

@@ -153,6 +153,17 @@ def with_slots(placed: DataFrame) -> DataFrame:
     )
 
 
+def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``.  Rows that share an id get the places of that id, one each."""
+    key = F.xxhash64("doc_id")
+    places = kd_shards(docs, shards).groupBy(key.alias("_key")).agg(F.collect_list(F.struct("shard", "slot")).alias("_places"))
+    turn = F.row_number().over(W.partitionBy("_key").orderBy("_key"))
+    return (
+        docs.withColumn("_key", key).join(places, "_key").withColumn("_place", F.get("_places", turn - 1))
+        .select(*[c for c in docs.columns if c not in ("shard", "slot")], "_place.shard", "_place.slot")
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in one of 40 shards of near equal bytes."""
     return kd_shards(read(spark, data_dir, "documents")).select(
