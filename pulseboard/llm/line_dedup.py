@@ -33,10 +33,11 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads = at[:-1][at[:-1] < at[1:]]
         begins[heads] = word[heads]
         words = np.concatenate([[0], np.cumsum(begins)])
-        ends = np.union1d(np.flatnonzero(data == 10), at[1:])
-        starts = np.unique(np.concatenate([at[:-1], np.flatnonzero(data == 10) + 1]))
+        breaks = np.flatnonzero(data == 10)
+        starts = np.unique(np.concatenate([at[:-1], breaks + 1]))
         starts = starts[starts < len(data)]
-        ends = ends[np.searchsorted(ends, starts)]
+        line_end = np.append(breaks, len(data))[np.searchsorted(breaks, starts)]
+        ends = np.minimum(line_end, at[np.searchsorted(at, starts, side="right")])
         full = words[ends] > words[starts]
         starts, ends = starts[full], ends[full]
         first = np.searchsorted(starts, at)
