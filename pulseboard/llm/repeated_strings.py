@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.anchors import CONTEXT, LEFT, LENGTH, byte_values, find_anchors, rolling
 from pulseboard.llm.groups import group_numbers, in_blocks, whole_groups
-from pulseboard.llm.tables import read, stored
+from pulseboard.llm.tables import read
 from pulseboard.llm.tokens import mix, pieces, text_bytes
 
 #: Different surroundings of one anchor that are compared at a time.
@@ -97,19 +97,29 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def by_id(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join what was found to the texts, which are dealt by ``key``, a hash of the id that is never null."""
+    found = found.select(F.col("id").alias("found_id"), F.xxhash64("id").alias("key"), *[c for c in found.columns if c != "id"])
+    return texts.join(found, (texts["key"] == found["key"]) & texts["id"].eqNullSafe(found["found_id"]), how).drop(found["key"], found["found_id"])
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``id, from, to`` of repeated strings in ``texts`` (``id, text``); spans of one text may overlap."""
+    """``id, from, to`` of repeated strings in ``texts`` (``id, text, key``); spans of one text may overlap."""
     kind = texts.schema["id"].dataType.simpleString()
     anchors = texts.mapInArrow(_anchor_rows, f"gram long, around long, id {kind}, at int")
-    kinds = stored(anchors.groupBy("gram", "around").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")))
-    seen = anchors.join(kinds.where("n > 1"), ["gram", "around"]).where(F.struct("id", "at") != F.col("first"))
+    # Most anchors occur once.  Part of the hash is enough to leave them out early, and is cheaper to move.
+    short = F.shiftrightunsigned("gram", 24).alias("short")
+    often = anchors.select(short).groupBy("short").count().where("count > 1").select("short")
+    repeated = anchors.select("gram", "around", "id", "at", short).join(often, "short").drop("short")
+    kinds = repeated.groupBy("gram", "around").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    seen = repeated.join(kinds.where("n > 1"), ["gram", "around"]).where(F.struct("id", "at") != F.col("first"))
     whole = seen.select("id", (F.col("at") - LEFT).cast("long").alias("from"), (F.col("at") + LENGTH).cast("long").alias("to"))
 
     sizes = kinds.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
     marks = (
         kinds.join(sizes, "gram").groupBy("first.id").agg(F.collect_list(F.struct("gram", "size", "first.at")).alias("open"))
     )
-    around = texts.join(marks, "id").mapInArrow(
+    around = by_id(texts, marks, "inner").mapInArrow(
         _surroundings, f"gram long, size long, id {kind}, at int, first int, last int, bytes binary"
     )
     compared = in_blocks(around, ["gram"], ["id", "at"], F.col("size"), BLOCK)
@@ -142,9 +152,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     character, so the rest is bytes, not text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_spans(texts.where("id IS NOT NULL")).groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    texts = texts.withColumn("key", F.xxhash64("id")).repartition("key")  # dealt once, for both joins with what is found
+    spans = repeated_spans(texts).where("id IS NOT NULL").groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return texts.join(spans, "id", "left").mapInArrow(
+    return by_id(texts, spans, "left").mapInArrow(
         _cut, f"id {kind}, kept binary, removed array<struct<`from`: long, `to`: long>>"
     ).withColumnRenamed("id", id_col)
 
