@@ -8,7 +8,7 @@ from pulseboard.llm.tokens import mix, odd_numbers
 
 #: Bytes of a repeated string, and of an anchor.
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 #: Bytes that windows around an anchor reach to its left.
 LEFT = LENGTH - GRAM
 #: Bytes of all windows around an anchor.

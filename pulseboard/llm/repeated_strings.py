@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.anchors import CONTEXT, LEFT, LENGTH, byte_values, find_anchors, rolling
 from pulseboard.llm.groups import group_numbers, in_blocks, whole_groups
-from pulseboard.llm.tables import read
+from pulseboard.llm.tables import read, stored
 from pulseboard.llm.tokens import mix, pieces, text_bytes
 
 #: Different surroundings of one anchor that are compared at a time.
@@ -108,9 +108,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     anchors = texts.mapInArrow(_anchor_rows, f"gram long, around long, id {kind}, at int")
     # Most anchors occur once.  Part of the hash is enough to leave them out early, and is cheaper to move.
-    short = F.shiftrightunsigned("gram", 24).alias("short")
-    often = anchors.select(short).groupBy("short").count().where("count > 1").select("short")
-    repeated = anchors.select("gram", "around", "id", "at", short).join(often, "short").drop("short")
+    short = F.shiftrightunsigned("gram", 24)
+    often = anchors.groupBy(short.alias("short")).count().where("count > 1").select("short")
+    repeated = stored(anchors.join(often, short == F.col("short"), "left_semi"))
     kinds = repeated.groupBy("gram", "around").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
     seen = repeated.join(kinds.where("n > 1"), ["gram", "around"]).where(F.struct("id", "at") != F.col("first"))
     whole = seen.select("id", (F.col("at") - LEFT).cast("long").alias("from"), (F.col("at") + LENGTH).cast("long").alias("to"))
