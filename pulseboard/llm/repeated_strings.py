@@ -148,7 +148,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A byte goes if a 100-byte string around it also starts earlier: in a text
     with a smaller id, or in the same text.  Ids must be unique: rows that share
-    one are cut alike.  Null texts are empty.  A cut may fall inside a
+    one are cut alike; rows without an id come first and stay whole.  Null texts are empty.  A cut may fall inside a
     character, so the rest is bytes, not text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

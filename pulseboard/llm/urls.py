@@ -1,10 +1,10 @@
 """URL filter: site rules first, then a character language-model ratio.
 
-URLs that a rule or a listed word decides are examples of accepted and rejected
-URLs.  Two smoothed variable-order Markov models of characters are estimated
-from them, and every URL is scored by the difference of its mean
-log-likelihoods under the two.  The limit is calibrated so that few accepted
-URLs fall below it.
+URLs that a rule allows are examples of accepted URLs, and those whose host has
+a listed word are examples of rejected ones.  Two smoothed variable-order Markov
+models of characters are estimated from them, and every URL is scored by the
+difference of its mean log-likelihoods under the two.  The limit is calibrated
+on hosts that the models have not seen.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from pulseboard.llm.tables import read, small, stored
 
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
-#: Words that mark a host as an example of a rejected one.
-REJECTED_WORDS = ("casino", "pills", "spam", "porn", "viagra", "gambling", "xxx")
+#: Parts of a host's name that mark it as an example of a rejected one.
+REJECTED_WORDS = (
+    "adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "lottery", "pills", "poker", "porn", "sex", "slots", "spam",
+    "viagra", "warez", "xxx",
+)
 #: Characters of context at most.
 ORDER = 4
 #: Weight of the shorter context, as a number of observations.
 PRIOR = 2.0
 ALPHABET = 64
-#: Share of accepted URLs of unseen hosts that may fall below the limit.
+#: Share of accepted URLs of unseen hosts that may fall below the limit at most.
 FALSE_REJECTS = 0.01
 #: Marks the start of a URL; white space does not occur in URLs.
 START = "\n"
@@ -45,6 +48,11 @@ def _fits(rule: str) -> Column:
     return same & F.col("path").startswith(slash + rest)
 
 
+def _address() -> Column:
+    """What the models see: names and words, but neither the top-level domain, which rules are about, nor page numbers."""
+    return F.concat(F.regexp_replace("host", r"[.][^.]*$", ""), F.translate("path", "123456789", "000000000"))
+
+
 def rule_of(rules: Sequence[tuple[str, str]]) -> Column:
     """The longest rule that fits, as ``struct(rule, verdict)``; null if none does."""
     ordered = sorted(rules, key=lambda r: (-len(r[0]), r[0]))
@@ -111,17 +119,24 @@ def likelihood_difference(urls: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def calibrated_limit(examples: DataFrame) -> float:
-    """The score below which ``FALSE_REJECTS`` of the accepted URLs fall when their hosts are new to the models.
+    """The score that tells accepted URLs from rejected ones when their hosts are new to the models.
 
-    Hosts are dealt into two halves; the models of each half score the accepted
-    URLs of the other.  Without examples of both kinds nothing falls below.
+    Hosts are dealt into two halves; the models of each half score the URLs of
+    the other.  The limit lies halfway between the lowest accepted and the
+    highest rejected scores (but for ``FALSE_REJECTS`` of each); where these
+    overlap, it leaves out ``FALSE_REJECTS`` of the accepted URLs.  Without
+    examples of both kinds nothing falls below.
     """
     half = F.pmod(F.xxhash64(F.substring_index("address", "/", 1)), F.lit(2))
     halves = [examples.where(half == k) for k in (0, 1)]
-    unseen = [likelihood_difference(halves[k].where("accepted = 1"), halves[1 - k]) for k in (0, 1)]
-    limit = unseen[0].unionByName(unseen[1]).agg(F.percentile_approx("score", FALSE_REJECTS)).first()[0]
-    both = examples.agg(F.min("accepted") < F.max("accepted")).first()[0]
-    return float(limit) if both and limit is not None else float("-inf")
+    unseen = [likelihood_difference(halves[k], halves[1 - k]).join(halves[k], "address") for k in (0, 1)]
+    score = lambda accepted: F.when(F.col("accepted") == accepted, F.col("score"))
+    r = unseen[0].unionByName(unseen[1]).agg(
+        F.percentile_approx(score(1), FALSE_REJECTS).alias("accepted"), F.percentile_approx(score(0), 1 - FALSE_REJECTS).alias("rejected")
+    ).first()
+    if r["accepted"] is None or r["rejected"] is None:
+        return float("-inf")
+    return min(r["accepted"], (r["accepted"] + r["rejected"]) / 2)
 
 
 def judge_urls(
@@ -134,9 +149,9 @@ def judge_urls(
     allowed, and so is every other page if there are no examples of one kind.
     """
     found = with_address(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))).withColumn("found", rule_of(rules))
-    judged = found.select("id", "host", "path", F.concat("host", "path").alias("address"), "found.rule", "found.verdict")
-    listed = F.col("host").rlike("|".join(REJECTED_WORDS))
-    accepted = F.when(listed | (F.col("verdict") == "block"), 0).when(F.col("verdict") == "allow", 1)
+    judged = found.select("id", "host", "path", _address().alias("address"), "found.rule", "found.verdict")
+    listed = F.col("host").rlike(rf"(^|[.-])({'|'.join(REJECTED_WORDS)})([.-]|$)")
+    accepted = F.when(listed, 0).when(F.col("verdict") == "allow", 1)
     addresses = stored(judged.where("address != ''").groupBy("address").agg(F.min(accepted).alias("accepted")))
     examples = addresses.where("accepted IS NOT NULL")
     scores = likelihood_difference(addresses, examples)
