@@ -20,7 +20,7 @@ def _by_patterns(text: str) -> set[tuple[int, str, int]]:
         ("access", r"AKIA[A-Z0-9]+", 0, 18),
         ("hex", r"[0-9a-f]+", 0, 16),
     ):
-        out |= {(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[group]) >= least}
+        out |= {(m.start(), kind, m.end()) for m in re.finditer(pattern, text, re.A) if len(m[group]) >= least}
     return out
 
 
