@@ -43,20 +43,16 @@ def hm(col: str | Column = "ts") -> Column:
     return F.date_format(_c(col), "HH:mm")
 
 
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])
-
-
 def as_timestamp(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, dt.date):
+    """A naive UTC time; values with a zone are converted, others are taken as UTC."""
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(str(value)).replace(tzinfo=None)
+    time = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return time.astimezone(dt.timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+
+
+def as_date(value) -> dt.date:
+    return as_timestamp(value).date()
 
 
 def day_start(day) -> dt.datetime:

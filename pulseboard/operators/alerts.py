@@ -80,12 +80,13 @@ def segment_alerts(feed: DataFrame, as_of, a: float = FEED_A, n: int = FEED_N) -
 
 def alert_message(alerts: DataFrame) -> DataFrame:
     """Breaching rows only, with a one-line text: metric, bucket, current value, deviation in %."""
+    change = F.when(F.col("deviation").isNull(), "n/a").otherwise(F.format_string("%.2f%%", F.col("deviation") * 100))
     text = F.format_string(
-        "Alert %s at %s: current %.2f, deviation %.2f%% from the previous bucket",
+        "Alert %s at %s: current %.2f, deviation %s from the previous bucket",
         F.col("metric"),
         F.date_format("ts", "yyyy-MM-dd HH:mm"),
         F.col("current"),
-        F.col("deviation") * 100,
+        change,
     )
     return alerts.where(F.col("is_alert") == 1).select(
         "metric", "ts", "current", "previous", "deviation", text.alias("message")
@@ -167,13 +168,20 @@ def feed_alert_history(feed: DataFrame, first_day, last_day, a: float = FEED_A,
 def message_alert_history(
     messages: DataFrame, first_day, last_day, a: float = MESSAGE_A, n: int = MESSAGE_N
 ) -> DataFrame:
-    """For every message bucket of first_day..last_day: the alert row of the run just after it closed.
+    """For every message bucket of first_day..last_day: the alert row of the run just after it closed."""
+    lo, hi = _history_range(first_day, last_day)
+    return message_alert_history_from_buckets(message_buckets(messages, lo, hi), first_day, last_day, a, n)
+
+
+def message_alert_history_from_buckets(
+    bucket_rows: DataFrame, first_day, last_day, a: float = MESSAGE_A, n: int = MESSAGE_N
+) -> DataFrame:
+    """Alert history over a table of 15-minute message buckets, those of first_day - 1 included.
 
     A run's standard deviation covers its own series only: all rows before
     the bucket since 00:00 of the previous day.
     """
-    lo, hi = _history_range(first_day, last_day)
-    series = _by_series_day(metrics_long(message_buckets(messages, lo, hi), MESSAGE_SERIES))
+    series = _by_series_day(metrics_long(bucket_rows, MESSAGE_SERIES))
     w = Window.partitionBy("series_day", "metric").orderBy("ts")
     previous_n = w.rowsBetween(-n, -1)
     rolling = F.when(F.count("value").over(previous_n) == n, F.avg("value").over(previous_n))

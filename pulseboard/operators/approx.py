@@ -16,7 +16,7 @@ from pulseboard.operators.buckets import feed_buckets
 from pulseboard.operators.engagement import _days
 
 # Relative standard deviation asked of HyperLogLog++ (approx_count_distinct).
-RSD = 0.01
+RSD = 0.005
 # Sketch size of the day sketches: 2^14 registers, about 0.8% standard error.
 SKETCH_LG_K = 14
 

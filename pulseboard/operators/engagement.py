@@ -233,13 +233,15 @@ def top_receivers_daily(messages: DataFrame, first_day, last_day, top: int = 10)
 
 def message_daily_summary(messages: DataFrame) -> DataFrame:
     """Daily messages, senders, receivers, distinct and mutual pairs, self messages and null receivers."""
-    rows = messages.select("user_id", "reciever_id", F.to_date("time").alias("event_day"))
+    # One row per day, sender and receiver: the distinct counts never see the raw rows.
+    rows = messages.groupBy("user_id", "reciever_id", F.to_date("time").alias("event_day")).agg(F.count("*").alias("n"))
+    total = lambda rows_of: F.coalesce(F.sum(F.when(rows_of, F.col("n"))), F.lit(0)).cast("long")
     totals = rows.groupBy("event_day").agg(
-        F.count("reciever_id").alias("messages"),
+        total(F.col("reciever_id").isNotNull()).alias("messages"),
         F.count_distinct("user_id").alias("senders"),
         F.count_distinct("reciever_id").alias("receivers"),
-        F.count(F.when(F.col("reciever_id") == F.col("user_id"), 1)).alias("self_messages"),
-        F.count(F.when(F.col("reciever_id").isNull(), 1)).alias("null_receivers"),
+        total(F.col("reciever_id") == F.col("user_id")).alias("self_messages"),
+        total(F.col("reciever_id").isNull()).alias("null_receivers"),
     )
     directed = (
         rows.where(F.col("reciever_id").isNotNull() & (F.col("reciever_id") != F.col("user_id")))
@@ -247,9 +249,7 @@ def message_daily_summary(messages: DataFrame) -> DataFrame:
             "event_day",
             F.least("user_id", "reciever_id").alias("lo_id"),
             F.greatest("user_id", "reciever_id").alias("hi_id"),
-            (F.col("user_id") < F.col("reciever_id")).alias("forward"),
         )
-        .distinct()
     )
     pairs = (
         directed.groupBy("event_day", "lo_id", "hi_id")
@@ -275,12 +275,13 @@ def message_daily_summary(messages: DataFrame) -> DataFrame:
 def profile_conflicts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Users whose non-null gender or age takes more than one value across both logs."""
     actors = feed.select("user_id", "gender", "age").unionByName(messages.select("user_id", "gender", "age"))
+    profiles = actors.groupBy("user_id", "gender", "age").agg(F.count(F.lit(1)).alias("n"))
     return (
-        actors.groupBy("user_id")
+        profiles.groupBy("user_id")
         .agg(
             F.count_distinct("gender").alias("genders"),
             F.count_distinct("age").alias("ages"),
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("n").alias("rows"),
         )
         .where((F.col("genders") > 1) | (F.col("ages") > 1))
     )

@@ -70,7 +70,7 @@ def report_message(report: DataFrame, run_date) -> DataFrame:
         F.format_string("DAU: %d", F.col("dau")),
         F.format_string("Views: %d", F.col("views")),
         F.format_string("Likes: %d", F.col("likes")),
-        F.coalesce(F.format_string("CTR: %.3f", F.col("ctr")), F.lit("CTR: n/a")),
+        F.when(F.col("ctr").isNull(), "CTR: n/a").otherwise(F.format_string("CTR: %.3f", F.col("ctr"))),
     )
     return row.withColumn("message", text)
 

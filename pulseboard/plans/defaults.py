@@ -10,20 +10,25 @@ max of ``time``) over both logs.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.timeparts import BUCKET, VALID_SINCE, floor_bucket, ts_lit
-from pulseboard.sources import tables
+from pulseboard.sources import sinks, tables
+
+LOGS = ("feed_actions", "message_actions")
+#: Events arrive this long after their time at most.
+LATENESS = dt.timedelta(days=3)
 
 
 @dataclass(frozen=True)
 class LogSpan:
     first_time: dt.datetime
     last_time: dt.datetime
+    #: No log can still receive events from before this time.
+    complete_until: dt.datetime
 
     @property
     def first_day(self) -> dt.date:
@@ -48,37 +53,35 @@ _SPANS: dict[tuple, LogSpan] = {}
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Identifies the logs' current content cheaply: their paths and modification times."""
+    """Identifies the logs' current content without reading it: paths, file counts, bytes and modification times."""
     stamps = []
-    for name in ("feed_actions", "message_actions"):
-        path = tables.table_path(data_dir, name)
-        stamps.append((path, os.path.getmtime(path) if os.path.exists(path) else None))
+    for name in LOGS:
+        p, fs = sinks._hadoop_path(spark, tables.table_path(data_dir, name))
+        files = fs.getContentSummary(p)
+        stamps.append((p.toString(), files.getFileCount(), files.getLength(), fs.getFileStatus(p).getModificationTime()))
     return (spark.sparkContext.applicationId, *stamps)
 
 
 def log_span(spark: SparkSession, data_dir: str) -> LogSpan:
     """Earliest and latest valid event time over the feed and message logs.
 
-    Remembered per session while the log files are unchanged, so a series of
+    Remembered per session while the logs have the same files, so a series of
     jobs over the same logs computes it once.
     """
     key = _fingerprint(spark, data_dir)
-    if key[1][1] is not None and key in _SPANS:
-        return _SPANS[key]
-    span = _scan_span(spark, data_dir)
-    _SPANS[key] = span
-    return span
+    if key not in _SPANS:
+        _SPANS[key] = _scan_span(spark, data_dir)
+    return _SPANS[key]
 
 
 def _scan_span(spark: SparkSession, data_dir: str) -> LogSpan:
-    times = (
-        tables.feed(spark, data_dir)
-        .select("time")
-        .unionByName(tables.messages(spark, data_dir).select("time"))
-        .where(F.col("time") >= ts_lit(VALID_SINCE))
+    logs = [tables.read_table(spark, data_dir, name).select(F.lit(name).alias("log"), "time") for name in LOGS]
+    text = lambda time: F.date_format(time, "yyyy-MM-dd HH:mm:ss")
+    rows = (
+        logs[0].unionByName(logs[1]).where(F.col("time") >= ts_lit(VALID_SINCE))
+        .groupBy("log").agg(text(F.min("time")).alias("lo"), text(F.max("time")).alias("hi")).collect()
     )
-    row = times.agg(
-        F.date_format(F.min("time"), "yyyy-MM-dd HH:mm:ss").alias("lo"),
-        F.date_format(F.max("time"), "yyyy-MM-dd HH:mm:ss").alias("hi"),
-    ).first()
-    return LogSpan(dt.datetime.fromisoformat(row["lo"]), dt.datetime.fromisoformat(row["hi"]))
+    lows, highs = ([dt.datetime.fromisoformat(r[c]) for r in rows] for c in ("lo", "hi"))
+    if not rows:
+        raise ValueError(f"No events in the logs of {data_dir}.")
+    return LogSpan(min(lows), max(highs), min(highs) - LATENESS if len(rows) == len(LOGS) else VALID_SINCE)

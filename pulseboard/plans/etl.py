@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.timeparts import DAY, as_date, date_lit
+from pulseboard.functions.timeparts import DAY, as_date, date_lit, day_start
 from pulseboard.operators import rollup, user_day
 from pulseboard.plans.defaults import log_span
 from pulseboard.session import checkpoint_dir, configure, output_root
@@ -137,15 +137,14 @@ def etl_backfill(spark: SparkSession, data_dir: str, first_day=None, last_day=No
 
     Days are computed in chunks, one scan of the logs per chunk.  A chunk's
     rows are checkpointed, its days' partitions replaced (days without events
-    become empty), and only then the days are recorded as finished; a restart
-    skips recorded days and redoes at most the chunk that was cut short.
+    become empty), and only then its days are recorded as finished; a restart
+    skips recorded days and redoes at most the chunk that was cut short.  Days
+    that can still receive late events are loaded but not recorded, so the next
+    run computes them anew.
     """
     feed, messages = _inputs(spark, data_dir)
-    if first_day is None or last_day is None:
-        span = log_span(spark, data_dir)
-        first_day = first_day or span.first_day
-        last_day = last_day or span.last_day
-    first_day, last_day = as_date(first_day), as_date(last_day)
+    span = log_span(spark, data_dir)
+    first_day, last_day = as_date(first_day or span.first_day), as_date(last_day or span.last_day)
     checkpoint_dir(spark)
     path = ensure_target(spark, data_dir)
     progress = os.path.join(output_root(spark, data_dir), BACKFILL_PROGRESS)
@@ -166,8 +165,9 @@ def etl_backfill(spark: SparkSession, data_dir: str, first_day=None, last_day=No
         for d in chunk:
             if d not in present:
                 sinks.replace_partition(rows.limit(0), path, event_date=d.isoformat())
-        record = spark.createDataFrame([(d,) for d in chunk], "event_date date")
-        record.write.mode("append").parquet(progress)
+        finished = [(d,) for d in chunk if day_start(d) + DAY <= span.complete_until]
+        if finished:
+            spark.createDataFrame(finished, "event_date date").write.mode("append").parquet(progress)
     return read_target(spark, path).where(
         (F.col("event_date") >= date_lit(first_day)) & (F.col("event_date") <= date_lit(last_day))
     )

@@ -18,6 +18,7 @@ from pulseboard.sources import sinks, tables
 
 ALERT_SINK = "alerts"
 ALERT_CHARTS = "alert_charts"
+CHART_SERIES = "alert_chart_series"
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -29,6 +30,10 @@ def _as_of(spark, data_dir, as_of):
     return as_timestamp(as_of) if as_of is not None else log_span(spark, data_dir).as_of
 
 
+def _run_of(as_of) -> dict[str, str]:
+    return {"as_of": as_timestamp(as_of).strftime("%Y%m%dT%H%M")}
+
+
 def _days(spark, data_dir, first_day, last_day):
     if first_day is None or last_day is None:
         span = log_span(spark, data_dir)
@@ -79,8 +84,12 @@ def message_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def alert_chart_series(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Write the chart data of all metrics for one check time; return it as written."""
     feed, messages = _inputs(spark, data_dir)
-    return alerts.alert_chart_series(feed, messages, _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    path, run = os.path.join(output_root(spark, data_dir), CHART_SERIES), _run_of(as_of)
+    sinks.replace_partition(alerts.alert_chart_series(feed, messages, as_of), path, **run)
+    return spark.read.parquet(sinks.partition_path(path, **run))
 
 
 def segment_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -123,7 +132,10 @@ def message_alert_history(spark: SparkSession, data_dir: str, first_day=None, la
 
 
 def _deliver(spark: SparkSession, data_dir: str, check: str, band_rows: DataFrame, as_of) -> DataFrame:
-    """Write breaching metrics and their chart data for one run; nothing is written without a breach.
+    """Write breaching metrics and their chart data for one run.
+
+    Without a breach nothing is written, but an alert that an earlier run of the
+    same check time has left is cleared.
 
     The run's bands are checkpointed once (a few hundred rows), so the alert
     test and the chart data read the same values without recomputing them.
@@ -131,10 +143,10 @@ def _deliver(spark: SparkSession, data_dir: str, check: str, band_rows: DataFram
     checkpoint_dir(spark)
     band_rows = band_rows.checkpoint()
     breaching = alerts.alert_message(bands.alert_rows(band_rows)).checkpoint()
-    if breaching.isEmpty():
-        return breaching
-    run = {"check": check, "as_of": as_timestamp(as_of).strftime("%Y%m%dT%H%M")}
+    run = {"check": check} | _run_of(as_of)
     root = output_root(spark, data_dir)
+    if breaching.isEmpty() and not sinks.table_exists(spark, sinks.partition_path(os.path.join(root, ALERT_SINK), **run)):
+        return breaching
     sinks.replace_partition(breaching, os.path.join(root, ALERT_SINK), **run)
     charts = alerts.chart_series(band_rows).join(breaching.select("metric"), "metric", "left_semi")
     sinks.replace_partition(charts, os.path.join(root, ALERT_CHARTS), **run)

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.timeparts import DAY, as_date
 from pulseboard.operators import target
-from pulseboard.session import configure, output_root
+from pulseboard.plans.etl import ensure_target, read_target
+from pulseboard.session import checkpoint_dir, configure
 from pulseboard.sources import sinks, tables
 
-TARGET_CLEAN = "dimension_daily_clean"
-
 
 def _target(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
@@ -21,12 +18,22 @@ def _target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse retried loads to one row per key; write the cleaned table.
+    """One row per key of the history, with retried loads collapsed; the nightly load's table is cleaned alike."""
+    rows = _target(spark, data_dir)
+    clean_target(spark, data_dir)
+    return target.target_history_dedup(rows)
 
-    In the written table a key without conflict has one row; a conflicting
-    key keeps its distinct original rows, since no copy can be preferred.
+
+def clean_target(spark: SparkSession, data_dir: str) -> None:
+    """Rewrite the table that the nightly load keeps, with retried loads collapsed.
+
+    A key without conflict gets one row; a conflicting key keeps its distinct
+    rows, since no copy can be preferred.  The clean rows are checkpointed
+    before they replace the days they come from.
     """
-    rows = _target(spark, data_dir)
+    checkpoint_dir(spark)
+    path = ensure_target(spark, data_dir)
+    rows = read_target(spark, path)
     dedup = target.target_history_dedup(rows)
     clean = dedup.where(~F.col("conflict")).select(*tables.DIMENSION_SCHEMA.fieldNames())
     conflicting = (
@@ -34,8 +41,7 @@ def target_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(dedup.where(F.col("conflict")).select(*target.KEY), list(target.KEY), "left_semi")
         .distinct()
     )
-    sinks.overwrite(clean.unionByName(conflicting), os.path.join(output_root(spark, data_dir), TARGET_CLEAN), ("event_date",))
-    return dedup
+    sinks.replace_partitions(clean.unionByName(conflicting.select(*clean.columns)).checkpoint(), path, ("event_date",))
 
 
 def target_audit(spark: SparkSession, data_dir: str) -> DataFrame:

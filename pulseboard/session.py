@@ -44,12 +44,18 @@ def warehouse_dir(spark: SparkSession) -> str:
     return _strip_scheme(spark.conf.get("spark.sql.warehouse.dir"))
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same from every working directory."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables a job writes when it was given input tables from ``data_dir``.
 
     One folder per input location, so runs over different inputs never mix.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(_qualified(spark, data_dir).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return os.path.join(warehouse_dir(spark), "pulseboard", f"{base}-{tag}")
 
@@ -57,12 +63,15 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session has none (a local run), a folder below the warehouse is set.
+    When a local session has none, a folder below the warehouse is set.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     path = os.path.join(warehouse_dir(spark), "pulseboard", "_checkpoints")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

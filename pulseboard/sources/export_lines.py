@@ -64,14 +64,14 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def reject_reason() -> Column:
     """First failing test of a split line, or null for a good line."""
     parsed_time = F.try_to_timestamp(_field(1), F.lit("yyyy-MM-dd HH:mm:ss"))
-    age = _int_or_null(4, "int")
+    in_range = F.coalesce(_field(4).try_cast("int").between(AGE_MIN, AGE_MAX), F.lit(False))
     return (
         F.when(F.size("_fields") != len(FIELDS), F.lit("field_count"))
         .when(~(_field(0).rlike(_INT) & _field(0).try_cast("bigint").isNotNull()), F.lit("user_id"))
         .when(~(_field(1).rlike(_TIME) & parsed_time.isNotNull()), F.lit("time"))
         .when(~is_feed_action(_field(2)), F.lit("action"))
-        .when(~(_number_ok(3, "int") & _number_ok(4, "int")), F.lit("number"))
-        .when(age.isNotNull() & ((age < AGE_MIN) | (age > AGE_MAX)), F.lit("age"))
+        .when(~(_number_ok(3, "int") & ((_field(4) == NULL_MARKER) | _field(4).rlike(_INT))), F.lit("number"))
+        .when((_field(4) != NULL_MARKER) & ~in_range, F.lit("age"))
     )
 
 

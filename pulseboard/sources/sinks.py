@@ -33,8 +33,8 @@ def table_exists_any(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
-    """Replace the whole table at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole table at ``path``, partitions that ``df`` does not have included."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -11,8 +11,8 @@ Event time is ``time``; events may arrive up to three days late, so the
 watermark trails the newest event by three days.  A bucket or day is final
 once the watermark has passed its end.  When the input has ended (the last
 ``availableNow`` run finished), nothing more can arrive, so ``finish=True``
-also closes what the watermark still holds open: those buckets or days are
-computed from the same input in one batch step.
+also gives what the watermark still holds open: those buckets or days are
+computed from the same input in one batch step, and anew if more input follows.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.labels import is_feed_action, is_like, is_view, ratio
-from pulseboard.functions.timeparts import BUCKET_SECONDS, DAY, VALID_SINCE, ts_lit
+from pulseboard.functions.timeparts import BUCKET_SECONDS, DAY, VALID_SINCE, as_timestamp, date_lit, day_start, ts_lit
 from pulseboard.operators import alerts, buckets, rollup
 from pulseboard.operators.quality import FEED_COLUMNS
 from pulseboard.session import checkpoint_dir, configure, output_root
@@ -133,130 +133,140 @@ def _message_bucket_stream(events: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("ts"), "users_mess", F.col("sent_messages").cast("long").alias("sent_messages"))
 
 
-def _after_closed(closed: DataFrame):
+def _after_closed(closed: DataFrame) -> dt.datetime:
     """Start of the first bucket the stream has not emitted yet.
 
     Every bucket with rows that the watermark passed has been emitted, so all
     unemitted buckets start after the newest emitted one.
     """
-    newest = closed.agg(F.max("ts").alias("t")).first()["t"]
-    if newest is None:
-        return VALID_SINCE
-    return newest.replace(tzinfo=None) + dt.timedelta(seconds=BUCKET_SECONDS)
+    newest = closed.agg(F.date_format(F.max("ts"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    return as_timestamp(newest) + dt.timedelta(seconds=BUCKET_SECONDS) if newest else VALID_SINCE
 
 
-def _open_feed_buckets(feed: DataFrame, closed: DataFrame) -> DataFrame:
-    """Buckets still open when the input ended, computed in one batch step from the recent rows."""
-    out = buckets.feed_buckets(_valid(feed), _after_closed(closed), dt.datetime(9999, 1, 1))
-    return out.select("ts", "users_feed", "views", "likes", "ctr")
+# Part of a bucket table that holds the buckets still open when the last run ended.
+OPEN_PART = -1
 
 
-def _open_message_buckets(messages: DataFrame, closed: DataFrame) -> DataFrame:
-    out = buckets.message_buckets(_valid(messages), _after_closed(closed), dt.datetime(9999, 1, 1))
-    return out.select("ts", "users_mess", "sent_messages")
+def _stream_buckets(spark: SparkSession, data_dir: str, job: str, log: str, schema: str, closing, batch, finish: bool) -> DataFrame:
+    """Append each closed bucket once to the job's table; return the table with ``closed``.
 
+    With ``finish``, the buckets that the watermark still holds open are
+    computed from the ended input.  They have a part of their own that every run
+    replaces, so the table holds each bucket once even if more input follows.
+    """
+    table, ckpt = _paths(spark, data_dir, job)
+    open_part = os.path.join(table, f"micro_batch={OPEN_PART}")
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(open_part)
+    stream = closing(_stream(spark, data_dir, log)).writeStream.outputMode("append")
+    _run(stream.foreachBatch(_batch_folder_writer(table)), ckpt)
+    stored = spark.read.schema(f"{schema}, micro_batch bigint").parquet(table)
+    if finish:
+        start = _after_closed(stored.where(F.col("micro_batch") != OPEN_PART))
+        rows = batch(_valid(tables.read_table(spark, data_dir, log)), start, dt.datetime(9999, 1, 1))
+        rows.select(*[c for c in stored.columns if c != "micro_batch"]).write.mode("overwrite").parquet(open_part)
+        stored = spark.read.schema(f"{schema}, micro_batch bigint").parquet(table)
+    return stored.withColumn("closed", F.col("micro_batch") != OPEN_PART).drop("micro_batch")
 
-def stream_feed_15m(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
-    """Append each closed feed bucket once to the bucket table; return the buckets.
 
-    With ``finish`` the buckets the watermark still holds open are added from
-    the ended input, so the result covers every bucket with rows.
-    """
-    table, ckpt = _paths(spark, data_dir, "feed_15m")
-    _run(
-        _feed_bucket_stream(_stream(spark, data_dir, "feed_actions"))
-        .writeStream.outputMode("append")
-        .foreachBatch(_batch_folder_writer(table)),
-        ckpt,
+def _feed_bucket_table(spark: SparkSession, data_dir: str, finish: bool) -> DataFrame:
+    return _stream_buckets(
+        spark, data_dir, "feed_15m", "feed_actions", FEED_15M_SCHEMA, _feed_bucket_stream, buckets.feed_buckets, finish
     )
-    closed = _read_batches(spark, table, spark.createDataFrame([], FEED_15M_SCHEMA).schema)
-    if not finish:
-        return closed
-    return closed.unionByName(_open_feed_buckets(tables.feed(spark, data_dir), closed))
 
 
-def stream_messages_15m(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
-    """Append each closed message bucket once to the bucket table; return the buckets."""
-    table, ckpt = _paths(spark, data_dir, "messages_15m")
-    _run(
-        _message_bucket_stream(_stream(spark, data_dir, "message_actions"))
-        .writeStream.outputMode("append")
-        .foreachBatch(_batch_folder_writer(table)),
-        ckpt,
+def _message_bucket_table(spark: SparkSession, data_dir: str, finish: bool) -> DataFrame:
+    return _stream_buckets(
+        spark, data_dir, "messages_15m", "message_actions", MESSAGES_15M_SCHEMA, _message_bucket_stream, buckets.message_buckets, finish
     )
-    closed = _read_batches(spark, table, spark.createDataFrame([], MESSAGES_15M_SCHEMA).schema)
-    if not finish:
-        return closed
-    return closed.unionByName(_open_message_buckets(tables.messages(spark, data_dir), closed))
+
+
+def stream_feed_15m(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
+    """Feed users, views, likes and CTR per bucket; ``finish`` says that the input has ended, which closes all buckets."""
+    return _feed_bucket_table(spark, data_dir, finish).drop("closed")
+
+
+def stream_messages_15m(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
+    """Senders and sent messages per bucket; ``finish`` says that the input has ended, which closes all buckets."""
+    return _message_bucket_table(spark, data_dir, finish).drop("closed")
 
 
 # ------------------------------------------------------------------ alerts on closed buckets
 
 
-def stream_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert rows for every closed feed bucket, each bucket tested once its run would have seen it.
+def _stream_alerts(spark: SparkSession, data_dir: str, job: str, bucket_rows: DataFrame, history) -> DataFrame:
+    """Test the buckets that have closed since the last run; return all tests so far.
 
-    The bucket stream feeds the alert history: a bucket's row depends only on
-    buckets up to it since 00:00 of the previous day, all closed before it.
-    The alerting rows are delivered to the alert table by replacing the days
-    they fall on, so a replay delivers each alert once.
+    A bucket's test depends on the buckets up to it since 00:00 of the previous
+    day, so only the days with new buckets and the day before them are read.
+    Alerts and tests replace those days, alerts first: a run that was cut short
+    delivers them again in the same place.
     """
-    bucket_rows = stream_feed_15m(spark, data_dir, finish=True)
     checkpoint_dir(spark)
-    bucket_rows = bucket_rows.checkpoint()
-    days = bucket_rows.agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi")).first()
-    first_day, last_day = days["lo"] or dt.date(2000, 1, 1), days["hi"] or dt.date(2000, 1, 1)
-    history = alerts.feed_alert_history_from_buckets(bucket_rows, first_day, last_day).checkpoint()
-    table, _ = _paths(spark, data_dir, "feed_alerts")
-    delivered = alerts.alert_message(history).withColumn("event_date", F.to_date("ts"))
-    sinks.replace_partitions(delivered, table, ("event_date",))
-    return history
+    table, _ = _paths(spark, data_dir, job)
+    tested = os.path.join(os.path.dirname(table), "tested")
+    first, rows = None, bucket_rows
+    if sinks.table_exists_any(spark, tested):
+        unsettled = F.coalesce(F.min(F.when(~F.col("closed"), F.col("event_date"))), F.max("event_date"))
+        first = spark.read.parquet(tested).agg(unsettled.cast("string")).first()[0]
+        rows = rows.where(F.col("ts") >= ts_lit(day_start(first) - DAY))
+    rows = rows.checkpoint()
+    span = rows.agg(F.min(F.to_date("ts")).cast("string"), F.max(F.to_date("ts")).cast("string")).first()
+    if span[1] is None:
+        return history(rows.drop("closed"), "2000-01-01", "2000-01-01")
+    first = first or span[0]
+    new = history(rows.drop("closed"), first, span[1]).join(rows.select("ts", "closed"), "ts")
+    new = new.withColumn("event_date", F.to_date("ts")).checkpoint()
+    raised = alerts.alert_message(new).withColumn("event_date", F.to_date("ts"))
+    if sinks.table_exists_any(spark, table):
+        before = spark.read.parquet(table).where(F.col("event_date") >= date_lit(first)).select("event_date").distinct()
+        for r in before.join(raised, "event_date", "left_anti").collect():
+            sinks.replace_partition(raised.limit(0), table, event_date=r["event_date"].isoformat())
+    sinks.replace_partitions(raised, table, ("event_date",))
+    sinks.replace_partitions(new, tested, ("event_date",))
+    return spark.read.parquet(tested).select("metric", "ts", "is_alert", "current", "previous", "deviation", "up", "low")
+
+
+def stream_feed_alerts(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
+    """Test each closed feed bucket against its interquartile band and deliver the alerts."""
+    rows = _feed_bucket_table(spark, data_dir, finish)
+    return _stream_alerts(spark, data_dir, "feed_alerts", rows if finish else rows.where("closed"), alerts.feed_alert_history_from_buckets)
+
+
+def stream_messages_alerts(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
+    """Test each closed message bucket against its sigma band and deliver the alerts."""
+    rows = _message_bucket_table(spark, data_dir, finish)
+    return _stream_alerts(
+        spark, data_dir, "messages_alerts", rows if finish else rows.where("closed"), alerts.message_alert_history_from_buckets
+    )
 
 
 # ------------------------------------------------------------------ per user and day
 
 
-USER_DAY_COLUMNS = ("user_id", "event_date", "views", "likes")
+USER_DAY_SCHEMA = "user_id bigint, event_date date, views bigint, likes bigint"
 
 
-def _upsert_user_days(path: str):
-    """foreachBatch upsert keyed by (user_id, event_date).
+def stream_feed_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and likes per user and day, kept up to date as feed events stream in.
 
-    Update mode hands each micro-batch the current totals of the keys that
-    changed; the days they touch are rewritten with those rows replacing the
-    old ones, so a replayed batch writes the same table again.
+    Each micro-batch stores the new totals of the keys that changed.  Totals
+    only grow, so a key's greatest are its newest, and reading merges them.
+    Days leave the state once no event of theirs can still arrive.
     """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*USER_DAY_COLUMNS).checkpoint()
-        if changed.isEmpty():
-            return
-        merged = changed
-        if sinks.table_exists_any(spark, path):
-            days = changed.select("event_date").distinct()
-            current = spark.read.parquet(path).join(days, "event_date", "left_semi").select(*USER_DAY_COLUMNS)
-            merged = current.join(changed, ["user_id", "event_date"], "left_anti").unionByName(changed)
-        sinks.replace_partitions(merged.checkpoint(), path, ("event_date",))
-
-    return upsert
-
-
-def stream_feed_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and likes per user and day, upserted as feed events stream in."""
     table, ckpt = _paths(spark, data_dir, "feed_user_day")
-    checkpoint_dir(spark)
     rows = _valid(_stream(spark, data_dir, "feed_actions")).where(is_feed_action("action"))
     totals = (
         rows.withWatermark("time", LATENESS)
-        .groupBy("user_id", F.to_date("time").alias("event_date"))
+        .groupBy("user_id", F.window("time", "1 day").alias("w"))
         .agg(
             F.count(F.when(is_view("action"), 1)).alias("views"),
             F.count(F.when(is_like("action"), 1)).alias("likes"),
         )
+        .select("user_id", F.to_date("w.start").alias("event_date"), "views", "likes")
     )
-    _run(totals.writeStream.outputMode("update").foreachBatch(_upsert_user_days(table)), ckpt)
-    return spark.read.parquet(table).select(*USER_DAY_COLUMNS)
+    _run(totals.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(table)), ckpt)
+    changes = _read_batches(spark, table, spark.createDataFrame([], USER_DAY_SCHEMA).schema)
+    return changes.groupBy("user_id", "event_date").agg(F.max("views").alias("views"), F.max("likes").alias("likes"))
 
 
 # ------------------------------------------------------------------ de-duplication
@@ -344,61 +354,66 @@ def _split_logs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feed, messages
 
 
-def _close_days(spark: SparkSession, root: str, final_before: dt.datetime | None) -> None:
-    """Write the roll-up of every landed day that is final and not yet written, then record it.
+def _roll_up_days(spark: SparkSession, root: str, ended: bool) -> None:
+    """Write the roll-up of every landed day that is final, and record it; with ``ended`` also that of all other days.
 
-    Days seen and the newest event come from the small clock table (one row
-    per micro-batch and day); only the final days' landed partitions are read.
+    A day is final once both logs have moved past its end by more than the
+    lateness bound.  Days and the newest events come from the small clock table
+    (one row per log, micro-batch and day); only the days to write are read.
     """
     clock, landed, target, done = (os.path.join(root, p) for p in ("_clock", "landed", "dimension_daily", "_closed_days"))
     if not sinks.table_exists_any(spark, clock):
         return
-    days_seen = {r["day"] for r in spark.read.parquet(clock).select("day").distinct().collect()}
+    seen = spark.read.parquet(clock)
+    slower = seen.groupBy("log").agg(F.max("newest").alias("t")).agg(
+        F.count("*").alias("logs"), F.date_format(F.min("t"), "yyyy-MM-dd HH:mm:ss").alias("t")
+    ).first()
+    complete_until = as_timestamp(slower["t"]) - LATENESS_DELTA if slower["logs"] == 2 else VALID_SINCE
     written = set()
     if sinks.table_exists_any(spark, done):
         written = {r["event_date"] for r in spark.read.parquet(done).collect()}
-    final = sorted(
-        d for d in days_seen - written if final_before is None or dt.datetime(d.year, d.month, d.day) + DAY <= final_before
-    )
-    if not final:
+    todo = sorted({r["day"] for r in seen.select("day").distinct().collect()} - written)
+    final = [d for d in todo if day_start(d) + DAY <= complete_until]
+    days = todo if ended else final
+    if not days:
         return
-    rows = spark.read.schema(_LANDED + ", day date").parquet(landed).where(F.col("day").isin(final))
+    rows = spark.read.schema(_LANDED + ", day date").parquet(landed).where(F.col("day").isin(days))
     feed, messages = _split_logs(rows)
     out = (
-        rollup.dimension_rollup_days(feed, messages, final[0], final[-1])
-        .where(F.col("event_date").isin(final))
+        rollup.dimension_rollup_days(feed, messages, days[0], days[-1])
+        .where(F.col("event_date").isin(days))
         .select(*tables.DIMENSION_SCHEMA.fieldNames())
     )
     sinks.replace_partitions(out, target, ("event_date",))
-    spark.createDataFrame([(d,) for d in final], "event_date date").write.mode("append").parquet(done)
+    if final:
+        spark.createDataFrame([(d,) for d in final], "event_date date").write.mode("append").parquet(done)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
-    """Per-dimension totals of each day, written once when the day can no longer change.
+    """Per-dimension totals of each day, final once no event of the day can still arrive in either log.
 
-    Both logs stream into one landing table (partitioned by day).  After each
-    micro-batch, days whose end lies more than the lateness bound behind the
-    newest event are final and are rolled up from the landed rows.  With
-    ``finish`` the remaining days are closed once the input has ended.
+    Both logs stream into one landing table (partitioned by day), from which
+    final days are rolled up after each micro-batch.  With ``finish`` the
+    remaining days are written too, as they stand when the input ends; they are
+    not recorded as final, so a later run with more input computes them anew.
     """
     root, ckpt = _paths(spark, data_dir, "daily_rollup")
-    checkpoint_dir(spark)
+    landed = os.path.join(root, "landed")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("time")).withColumn("micro_batch", F.lit(batch_id)).checkpoint()
-        sinks.replace_partitions(rows, os.path.join(root, "landed"), ("day", "micro_batch"))
-        clock = rows.groupBy("micro_batch", "day").agg(F.max("time").alias("newest"))
+        rows = batch.withColumns({"day": F.to_date("time"), "micro_batch": F.lit(batch_id)})
+        sinks.replace_partitions(rows, landed, ("day", "micro_batch"))
+        stored = spark.read.schema(_LANDED + ", day date, micro_batch bigint").parquet(landed)
+        clock = stored.where(F.col("micro_batch") == batch_id).groupBy("log", "micro_batch", "day").agg(F.max("time").alias("newest"))
         sinks.replace_partitions(clock, os.path.join(root, "_clock"), ("micro_batch",))
-        newest = spark.read.parquet(os.path.join(root, "_clock")).agg(F.max("newest").alias("t")).first()["t"]
-        if newest is not None:
-            _close_days(spark, root, newest.replace(tzinfo=None) - LATENESS_DELTA)
+        _roll_up_days(spark, root, ended=False)
 
     both = _common_rows(
         _valid(_stream(spark, data_dir, "feed_actions")), _valid(_stream(spark, data_dir, "message_actions"))
     )
     _run(both.writeStream.foreachBatch(step), ckpt)
     if finish:
-        _close_days(spark, root, None)
+        _roll_up_days(spark, root, ended=True)
     target = os.path.join(root, "dimension_daily")
     if not sinks.table_exists_any(spark, target):
         return spark.createDataFrame([], tables.DIMENSION_SCHEMA)

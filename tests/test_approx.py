@@ -19,7 +19,7 @@ from tests.helpers import duck
 
 # HyperLogLog++ asked for 1% and the 2^14-register day sketch (about 0.8%):
 # five standard errors, plus one user of slack for tiny counts.
-REL_BOUND = 0.05
+REL_BOUND = 0.02
 
 
 def _close(estimate, exact):

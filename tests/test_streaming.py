@@ -6,12 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.functions.labels import is_feed_action, is_like, is_view
 from pulseboard.operators import alerts, buckets, rollup
+from pulseboard.plans import etl
+from pulseboard.plans.defaults import log_span
+from pulseboard.session import output_root
 from pulseboard.sources import export_lines, tables
 from pulseboard.streaming import jobs
 
@@ -76,3 +80,47 @@ def test_stream_export_and_alerts_equal_batch(spark, arriving):
     got = jobs.stream_feed_alerts(spark, arriving)
     assert got.count() == history.count()
     assert got.exceptAll(history).count() == 0
+    messages = alerts.message_alert_history(tables.messages(spark, arriving), "2026-03-02", "2026-03-29")
+    got = jobs.stream_messages_alerts(spark, arriving)
+    assert got.count() == messages.count()
+    assert got.select(*messages.columns).exceptAll(messages).count() == 0
+
+
+def _give(arriving, data, name, parts):
+    """Copy some of a log's three files into another folder, as if they had just arrived."""
+    folder = tables.table_path(data, name)
+    os.makedirs(folder, exist_ok=True)
+    for k in parts:
+        copy = shutil.copy(os.path.join(tables.table_path(arriving, name), f"{k:03d}.parquet"), folder)
+        os.utime(copy, (1_800_000_000 + k, 1_800_000_000 + k))  # streams read files in order of their times
+
+
+def test_results_follow_input_that_keeps_arriving(spark, arriving, tmp_path, monkeypatch):
+    """The feed runs ahead of the messages, the rest comes between two runs, and Python's zone is not UTC."""
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        data = str(tmp_path / "logs")
+        _give(arriving, data, "dimension_daily", range(3))
+        _give(arriving, data, "feed_actions", [0, 1])
+        _give(arriving, data, "message_actions", [0])
+        lo, hi = dt.datetime(2000, 1, 1), dt.datetime(9999, 1, 1)
+        runs = []
+        for _ in range(2):
+            feed, messages = tables.feed(spark, data), tables.messages(spark, data)
+            days = rollup.dimension_rollup_days(feed, messages, "2026-03-02", "2026-03-29")
+            assert _rows(jobs.stream_daily_rollup(spark, data)) == _rows(days)
+            assert _rows(etl.etl_backfill(spark, data, "2026-03-02", "2026-03-29")) == _rows(days)
+            expected = buckets.feed_buckets(feed, lo, hi).select("ts", "users_feed", "views", "likes", "ctr")
+            assert _rows(jobs.stream_feed_15m(spark, data)) == _rows(expected)
+            history = alerts.feed_alert_history(feed, "2026-03-02", "2026-03-29")
+            assert jobs.stream_feed_alerts(spark, data).exceptAll(history).count() == 0
+            sink = spark.read.parquet(os.path.join(output_root(spark, data), "streams", "feed_alerts", "table"))
+            assert _rows(sink.select("metric", "ts")) == _rows(history.where("is_alert = 1").select("metric", "ts"))
+            runs.append(log_span(spark, data).run_date)
+            _give(arriving, data, "feed_actions", [2])
+            _give(arriving, data, "message_actions", [1, 2])
+        assert runs[0] < runs[1] == dt.date(2026, 3, 30)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
