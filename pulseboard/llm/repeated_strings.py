@@ -103,8 +103,12 @@ def by_id(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return texts.join(found, (texts["key"] == found["key"]) & texts["id"].eqNullSafe(found["found_id"]), how).drop(found["key"], found["found_id"])
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``id, from, to`` of repeated strings in ``texts`` (``id, text, key``); spans of one text may overlap."""
+def repeated_spans(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """``id, from, to`` of repeated strings in ``texts`` (``id, text, key``); spans of one text may overlap.
+
+    ``dealt`` has the same rows partitioned by ``key``.  Anchors are found where
+    the texts lie, so only the join with open anchors moves texts.
+    """
     kind = texts.schema["id"].dataType.simpleString()
     anchors = texts.mapInArrow(_anchor_rows, f"gram long, around long, id {kind}, at int")
     # Most anchors occur once.  Part of the hash is enough to leave them out early, and is cheaper to move.
@@ -119,7 +123,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     marks = (
         kinds.join(sizes, "gram").groupBy("first.id").agg(F.collect_list(F.struct("gram", "size", "first.at")).alias("open"))
     )
-    around = by_id(texts, marks, "inner").mapInArrow(
+    around = by_id(dealt, marks, "inner").mapInArrow(
         _surroundings, f"gram long, size long, id {kind}, at int, first int, last int, bytes binary"
     )
     compared = in_blocks(around, ["gram"], ["id", "at"], F.col("size"), BLOCK)
@@ -152,10 +156,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     character, so the rest is bytes, not text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("id")).repartition("key")  # dealt once, for both joins with what is found
-    spans = repeated_spans(texts).where("id IS NOT NULL").groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    texts = texts.withColumn("key", F.xxhash64("id"))
+    dealt = texts.repartition("key")  # once, for both joins with what is found
+    spans = repeated_spans(texts, dealt).where("id IS NOT NULL").groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return by_id(texts, spans, "left").mapInArrow(
+    return by_id(dealt, spans, "left").mapInArrow(
         _cut, f"id {kind}, kept binary, removed array<struct<`from`: long, `to`: long>>"
     ).withColumnRenamed("id", id_col)
 
