@@ -19,11 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.functions.labels import os_label
 from pulseboard.functions.timeparts import (
     BUCKET_SECONDS,
     DAY,
     alert_window,
     as_date,
+    bucket_15m,
     date_lit,
     day_range,
     in_range,
@@ -78,6 +80,18 @@ def segment_alerts(feed: DataFrame, as_of, a: float = FEED_A, n: int = FEED_N) -
     )
 
 
+def message_segment_alerts(messages: DataFrame, as_of, a: float = MESSAGE_A, n: int = MESSAGE_N) -> DataFrame:
+    """Sigma-band alerts per device of the senders and message metric for one run."""
+    lo, hi = alert_window(as_of)
+    per_device = (
+        messages.where(in_range("time", lo, hi))
+        .groupBy(os_label("os").alias("os"), bucket_15m("time").alias("ts"))
+        .agg(F.count_distinct("user_id").alias("users_mess"), F.count("reciever_id").alias("sent_messages"))
+    )
+    series = metrics_long(per_device, MESSAGE_SERIES, keys=("os",))
+    return alert_rows(sigma_bands(series, a=a, n=n, keys=("os",)), keys=("os",)).select("os", *ALERT_COLUMNS)
+
+
 def alert_message(alerts: DataFrame) -> DataFrame:
     """Breaching rows only, with a one-line text: metric, bucket, current value, deviation in %."""
     change = F.when(F.col("deviation").isNull(), "n/a").otherwise(F.format_string("%.2f%%", F.col("deviation") * 100))

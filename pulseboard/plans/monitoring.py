@@ -97,6 +97,11 @@ def segment_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return alerts.segment_alerts(feed, _as_of(spark, data_dir, as_of))
 
 
+def message_segment_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    _, messages = _inputs(spark, data_dir)
+    return alerts.message_segment_alerts(messages, _as_of(spark, data_dir, as_of))
+
+
 def feed_15m_by_segment(spark: SparkSession, data_dir: str, from_ts=None, to_ts=None) -> DataFrame:
     """Segment series over [from_ts, to_ts); by default every day of the logs."""
     feed, _ = _inputs(spark, data_dir)

@@ -14,6 +14,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pulseboard.functions.labels import os_label
 from pulseboard.functions.timeparts import BUCKET
 from pulseboard.operators import alerts
 from pulseboard.plans import monitoring
@@ -73,3 +74,12 @@ def test_job_delivers_the_breaches_of_its_bucket(spark, sf0001, check):
         newest = {r["metric"]: r["y"] for r in charts if r["ts"] == ts and r["series"] == "value"}
         for metric, want in expected.items():
             assert newest[metric] == pytest.approx(float(want["current"]), rel=1e-9)
+
+
+def test_segment_alerts_equal_the_check_of_each_device_alone(spark, sf0001):
+    messages = tables.messages(spark, sf0001)
+    got = {(r["os"], r["metric"]): r[1:] for r in alerts.message_segment_alerts(messages, "2026-03-11 12:00").collect()}
+    assert {os for os, _ in got} >= {"Android", "iOS"}
+    for device in {os for os, _ in got}:
+        alone = alerts.message_alerts(messages.where(os_label("os") == device), "2026-03-11 12:00").collect()
+        assert {r["metric"]: tuple(r) for r in alone} == {m: tuple(r) for (os, m), r in got.items() if os == device}
