@@ -31,7 +31,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str = "local[*]", app_name: str = "pulseboard", **conf) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**SESSION_DEFAULTS, "spark.ui.enabled": "false", **conf}.items():
+    # Checkpoint files go once nothing refers to them any more.
+    own = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    for key, value in {**SESSION_DEFAULTS, **own, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
