@@ -1,4 +1,4 @@
-"""Anchors: places in texts that any two equal strings of a given length have in common."""
+"""Anchors: every string of a given length belongs to one place inside it, which equal strings have in common."""
 
 from __future__ import annotations
 
@@ -8,11 +8,7 @@ from pulseboard.llm.tokens import mix, odd_numbers
 
 #: Bytes of a repeated string, and of an anchor.
 LENGTH = 100
-GRAM = 24
-#: Bytes that windows around an anchor reach to its left.
-LEFT = LENGTH - GRAM
-#: Bytes of all windows around an anchor.
-CONTEXT = LENGTH + LEFT
+GRAM = 40
 
 _BYTES = mix(odd_numbers(256, 97))
 
@@ -39,23 +35,30 @@ def rolling(values: np.ndarray, size: int, seed: int) -> np.ndarray:
     return out
 
 
-def _spread(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """The least (or greatest) of every ``size`` neighbouring values."""
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` neighbouring values."""
     width = 1
     while 2 * width <= size:
-        values = pick(values[:-width], values[width:])
+        values = np.minimum(values[:-width], values[width:])
         width *= 2
-    return pick(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
+    return np.minimum(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
 
 
-def find_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of one text of at least ``LENGTH`` bytes.
+def find_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of one text of at least ``LENGTH`` bytes: ``gram, around, first, count``.
 
-    An anchor is the string of ``GRAM`` bytes with the least hash in some string
-    of ``LENGTH`` bytes, so it depends on that string alone.
+    The anchor of a string of ``LENGTH`` bytes is the first of its strings of
+    ``GRAM`` bytes with the least hash.  The strings of one anchor start at
+    ``count`` neighbouring places from ``first`` on.  ``gram`` is the anchor's
+    hash, ``around`` that of all bytes of its strings.
     """
     grams = mix(rolling(byte_values(data), GRAM, 101))
-    least = _spread(grams, LEFT + 1, np.minimum)
-    edge = np.zeros(LEFT, np.uint64)
-    chosen = np.flatnonzero(_spread(np.concatenate([edge, least, edge]), LEFT + 1, np.maximum) == grams)
-    return chosen, grams[chosen]
+    half = np.uint64(32)
+    ranked = (grams >> half << half) | np.arange(len(grams), dtype=np.uint64)
+    at = (_least(ranked, LENGTH - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    count = np.diff(first, append=len(at))
+    # The first and the last string cover all bytes between them.
+    strings = rolling(byte_values(data), LENGTH, 103)
+    around = mix(strings[first] + mix(strings[first + count - 1] + count.astype(np.uint64)))
+    return grams[at[first]], around, first, count

@@ -1,10 +1,11 @@
 """Removal of repeated strings: every byte inside a 100-byte string that starts earlier elsewhere.
 
-Strings are compared at anchors, places that depend on the strings' bytes alone,
-so equal strings meet wherever they stand.  An anchor's surroundings hold every
-100-byte string that belongs to it.  Surroundings seen before are repeated as a
-whole; only the first of each kind is compared string by string with others
-around the same anchor.
+Equal strings are neighbours in the order of suffixes.  One order over a corpus
+would be one task, so texts are first cut into surroundings of anchors: every
+100-byte string belongs to one anchor, a place that depends on the string's
+bytes alone, and equal strings have equal anchors.  Surroundings seen before are
+repeated as a whole.  The first of each kind meet the others of their anchor in
+one task, which sorts their suffixes by linear grouping and compares neighbours.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.anchors import CONTEXT, LEFT, LENGTH, byte_values, find_anchors, rolling
-from pulseboard.llm.groups import group_numbers, in_blocks, whole_groups
+from pulseboard.llm.anchors import LENGTH, find_anchors
+from pulseboard.llm.groups import in_blocks, whole_groups
+from pulseboard.llm.suffix_groups import equal_strings
 from pulseboard.llm.tables import read, stored
-from pulseboard.llm.tokens import mix, pieces, text_bytes
+from pulseboard.llm.tokens import pieces, text_bytes
 
 #: Different surroundings of one anchor that are compared at a time.
 BLOCK = 8192
+#: An anchor's strings are stored as one number: the place of the first, times this, plus how many there are.
+PLACES = 128
 
 
 def _texts(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -30,69 +34,60 @@ def _texts(part: pa.RecordBatch) -> Iterator[np.ndarray]:
     return (data[a:b] for a, b in zip(at[:-1], at[1:], strict=True))
 
 
-def _padded(text: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.zeros(LEFT, np.uint8), text, np.zeros(LENGTH, np.uint8)])
-
-
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in pieces(batches, "text"):
         rows, empty = [], np.zeros(0, np.uint64)
         for k, text in enumerate(_texts(part)):
             if len(text) >= LENGTH:
-                at, grams = find_anchors(text)
-                # Where a text ends counts too: surroundings that are cut short only equal others cut alike.
-                cut = (np.maximum(LEFT - at, 0) * 1000 + np.maximum(at + LENGTH - len(text), 0)).astype(np.uint64)
-                around = mix(rolling(byte_values(_padded(text)), CONTEXT, 103)[at] + cut)
-                rows.append((np.full(len(at), k), grams, around, at))
-        owner, grams, around, at = map(np.concatenate, zip(*rows, strict=True)) if rows else (empty, empty, empty, empty)
+                gram, around, first, count = find_anchors(text)
+                rows.append((np.full(len(first), k), gram, around, first * PLACES + count))
+        owner, gram, around, at = map(np.concatenate, zip(*rows, strict=True)) if rows else (empty, empty, empty, empty)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), part.column("id").take(pa.array(owner.astype(np.int64))), pa.array(at.astype(np.int32))],
+            [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), part.column("id").take(pa.array(owner.astype(np.int64))), pa.array(at.astype(np.int64))],
             ["gram", "around", "id", "at"],
         )
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each open anchor of a text; ``low`` and ``high`` bound those inside the text."""
+    """The bytes of all strings of each open anchor of a text."""
     for part in pieces(batches, "text"):
         for k, (text, marks) in enumerate(zip(_texts(part), part.column("open"), strict=True)):
-            at = marks.values.field("at").to_numpy().astype(np.int64)
+            first, count = np.divmod(marks.values.field("at").to_numpy(), PLACES)
+            end = first + count + LENGTH - 1
             # A row that only shares the id of the text that was marked may be shorter.
-            inside = np.flatnonzero(at + LENGTH - LEFT <= len(text))
-            at, whole = at[inside], np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(_padded(text), CONTEXT)[at[inside]])
+            inside = np.flatnonzero(end <= len(text))
+            whole = text.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
                     marks.values.field("gram").take(pa.array(inside)), marks.values.field("size").take(pa.array(inside)),
-                    part.column("id").take(pa.array(np.full(len(at), k))), pa.array(at.astype(np.int32)),
-                    pa.array(np.maximum(LEFT - at, 0).astype(np.int32)), pa.array(np.minimum(len(text) + LEFT - at, CONTEXT).astype(np.int32)),
-                    pa.array([row.tobytes() for row in whole], pa.binary()),
+                    part.column("id").take(pa.array(np.full(len(inside), k))), pa.array(first[inside]),
+                    pa.array([whole[a:b] for a, b in zip(first[inside].tolist(), end[inside].tolist(), strict=True)], pa.binary()),
                 ],
-                ["gram", "size", "id", "at", "first", "last", "bytes"],
+                ["gram", "size", "id", "at", "bytes"],
             )
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each of the surroundings, from where to where its strings occur earlier around the same anchor."""
-    for table, _ in whole_groups(batches, "gram", "low", "high"):
-        table = table.combine_chunks()
-        group = group_numbers(table, "gram", "low", "high").astype(np.uint64)
-        data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
-        places = np.arange(LEFT + 1)
-        hashes = rolling(byte_values(data), LENGTH, 107)[(np.arange(len(group)) * CONTEXT)[:, None] + places]
-        valid = (places >= table.column("first").to_numpy()[:, None]) & (places + LENGTH <= table.column("last").to_numpy()[:, None])
-        keys = mix(hashes + mix(group * np.uint64(LEFT + 1) + np.uint64(1))[:, None] + mix(places.astype(np.uint64)))
-        row, place = np.nonzero(valid)
-        key = keys[row, place]
+    for table, group in whole_groups(batches, "gram", "low", "high"):
+        held = table.column("bytes").to_pylist()
+        ends = np.cumsum([len(b) for b in held])
+        count = np.diff(ends, prepend=0) - LENGTH + 1
+        row = np.repeat(np.arange(len(held)), count)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        starts = ends - count - LENGTH + 1
+        key = equal_strings(np.frombuffer(b"".join(held), np.uint8), LENGTH)[starts[row] + place] * len(held) + group[row]
         # Rows are in order of id and place, so the first of equal strings is the earliest.
         order = np.argsort(key, kind="stable")
         later = np.zeros(len(key), bool)
         later[order[1:]] = key[order[1:]] == key[order[:-1]]
-        row, place = row[later], place[later]
-        rows, first = np.unique(row, return_index=True)
-        if len(rows):
-            last = np.append(first[1:], len(row)) - 1
-            start = table.column("at").to_numpy()[rows].astype(np.int64) - LEFT
+        at = table.column("at").to_numpy()[row[later]] + place[later]
+        # Neighbouring places of one row make one span.
+        new = np.flatnonzero((np.diff(row[later], prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
+        if len(new):
+            last = np.append(new[1:], len(at)) - 1
             yield pa.RecordBatch.from_arrays(
-                [table.column("id").combine_chunks().take(pa.array(rows)), pa.array(start + place[first]), pa.array(start + place[last] + LENGTH)],
+                [table.column("id").combine_chunks().take(pa.array(row[later][new])), pa.array(at[new]), pa.array(at[last] + LENGTH)],
                 ["id", "from", "to"],
             )
 
@@ -110,21 +105,22 @@ def repeated_spans(texts: DataFrame, dealt: DataFrame) -> DataFrame:
     the texts lie, so only the join with open anchors moves texts.
     """
     kind = texts.schema["id"].dataType.simpleString()
-    anchors = texts.mapInArrow(_anchor_rows, f"gram long, around long, id {kind}, at int")
+    anchors = texts.mapInArrow(_anchor_rows, f"gram long, around long, id {kind}, at long")
     # Most anchors occur once.  Part of the hash is enough to leave them out early, and is cheaper to move.
     short = F.shiftrightunsigned("gram", 24)
     often = anchors.groupBy(short.alias("short")).count().where("count > 1").select("short")
     repeated = stored(anchors.join(often, short == F.col("short"), "left_semi"))
     kinds = repeated.groupBy("gram", "around").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
     seen = repeated.join(kinds.where("n > 1"), ["gram", "around"]).where(F.struct("id", "at") != F.col("first"))
-    whole = seen.select("id", (F.col("at") - LEFT).cast("long").alias("from"), (F.col("at") + LENGTH).cast("long").alias("to"))
+    first = F.floor(F.col("at") / PLACES)
+    whole = seen.select("id", first.alias("from"), (first + F.col("at") % PLACES + LENGTH - 1).alias("to"))
 
     sizes = kinds.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
     marks = (
         kinds.join(sizes, "gram").groupBy("first.id").agg(F.collect_list(F.struct("gram", "size", "first.at")).alias("open"))
     )
     around = by_id(dealt, marks, "inner").mapInArrow(
-        _surroundings, f"gram long, size long, id {kind}, at int, first int, last int, bytes binary"
+        _surroundings, f"gram long, size long, id {kind}, at long, bytes binary"
     )
     compared = in_blocks(around, ["gram"], ["id", "at"], F.col("size"), BLOCK)
     return whole.unionByName(compared.mapInArrow(_repeats, f"id {kind}, `from` long, `to` long"))
