@@ -9,10 +9,10 @@ map-side, so a hot account adds one pair per task, not one per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.labels import is_feed_action, is_like, is_view, os_label, ratio, source_label
+from pulseboard.functions.labels import age_band, gender_label, is_feed_action, is_like, is_view, os_label, ratio, source_label
 from pulseboard.functions.timeparts import BUCKET_SECONDS, alert_window, as_timestamp, bucket_15m, hm, in_range
 
 EPOCH = as_timestamp("1970-01-01 00:00:00")
@@ -95,6 +95,35 @@ def feed_15m_by_segment(feed: DataFrame, from_ts, to_ts) -> DataFrame:
     return out.select("os", "source", "ts", "users_feed", "views", "likes", "ctr")
 
 
+def alert_breakdown(feed: DataFrame, as_of) -> DataFrame:
+    """Views and likes of the newest closed bucket against the one before, per age, gender, device and channel.
+
+    ``share`` is a group's part of the metric's whole change.  No rows if fewer
+    than two buckets have events.
+    """
+    lo, hi = alert_window(as_of)
+    labels = {"age": age_band("age"), "gender": gender_label("gender"), "os": os_label("os"), "source": source_label("source")}
+    cells = (
+        feed.where(in_range("time", lo, hi) & is_feed_action("action"))
+        .select(bucket_15m("time").alias("bucket"), "action", *[label.alias(name) for name, label in labels.items()])
+        .groupBy("bucket", *labels)
+        .agg(F.count_if(is_view("action")).alias("views"), F.count_if(is_like("action")).alias("likes"))
+    )
+    newest = cells.agg(F.sort_array(F.collect_set("bucket"), asc=False).alias("buckets")).where("size(buckets) > 1")
+    pair = newest.select(F.col("buckets")[0].alias("ts"), F.col("buckets")[1].alias("previous_ts"))
+    pair = pair.withColumn("bucket", F.explode(F.array("ts", "previous_ts")))
+    long = cells.join(F.broadcast(pair), "bucket").unpivot(
+        ["ts", "previous_ts", "bucket", *labels], ["views", "likes"], "metric", "n"
+    ).unpivot(["ts", "previous_ts", "bucket", "metric", "n"], list(labels), "dimension", "dimension_value")
+    rows_in = lambda ts: F.sum(F.when(F.col("bucket") == F.col(ts), F.col("n")).otherwise(0))
+    compared = (
+        long.groupBy("metric", "dimension", "dimension_value", "ts", "previous_ts")
+        .agg(rows_in("ts").alias("current"), rows_in("previous_ts").alias("previous"))
+        .withColumn("change", F.col("current") - F.col("previous"))
+    )
+    return compared.withColumn("share", ratio("change", F.sum("change").over(Window.partitionBy("metric", "dimension"))))
+
+
 def hourly_activity(feed: DataFrame, messages: DataFrame, lo, hi) -> DataFrame:
     """Feed and messenger activity per UTC hour over [lo, hi); absent measures are 0."""
     feed_h = (

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import quality
+from pulseboard.operators import profiles, quality
 from pulseboard.session import checkpoint_dir, configure, output_root
 from pulseboard.sources import export_lines, sinks, tables
 
@@ -14,6 +14,7 @@ FEED_CLEAN = "feed_clean"
 FEED_REJECTS = "feed_rejects"
 MESSAGE_CLEAN = "message_clean"
 MESSAGE_REJECTS = "message_rejects"
+USER_PROFILES = "user_profiles"
 EXPORT_FEED = "feed_from_exports"
 EXPORT_REJECTS = "export_rejects"
 EXPORT_LOADED = "export_loaded_batches"
@@ -47,6 +48,13 @@ def message_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_table(spark, os.path.join(root, MESSAGE_CLEAN), tables.MESSAGE_SCHEMA)
 
 
+def user_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the user table anew; return it as written."""
+    path = os.path.join(output_root(spark, data_dir), USER_PROFILES)
+    sinks.overwrite(profiles.user_profiles(*_inputs(spark, data_dir)), path)
+    return sinks.read_table(spark, path)
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_delivery_report(*_inputs(spark, data_dir))
 

@@ -92,6 +92,11 @@ def alert_chart_series(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return spark.read.parquet(sinks.partition_path(path, **run))
 
 
+def alert_breakdown(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed, _ = _inputs(spark, data_dir)
+    return buckets.alert_breakdown(feed, _as_of(spark, data_dir, as_of))
+
+
 def segment_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     feed, _ = _inputs(spark, data_dir)
     return alerts.segment_alerts(feed, _as_of(spark, data_dir, as_of))
