@@ -11,28 +11,29 @@ LENGTH = 100
 GRAM = 40
 
 _BYTES = mix(odd_numbers(256, 97))
+_BASE = 0x9E3779B97F4A7C15
+#: Bytes of text that are searched at a time, but for longer texts.
+PIECE = 1 << 19
+_SHORT = PIECE + 1
 
 
-def byte_values(data: np.ndarray) -> np.ndarray:
-    """A pseudo-random 64-bit value for each byte."""
-    return _BYTES[data]
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers of 0 to n - 1, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
 
-def rolling(values: np.ndarray, size: int, seed: int) -> np.ndarray:
-    """A hash of every ``size`` neighbouring values, by doubling."""
-    out, done, shift = None, 0, 0
-    power, width = values, 1
-    factors = odd_numbers(2 * size.bit_length(), seed)
-    while size >> shift:
-        if size >> shift & 1:
-            n = len(values) - done - width + 1
-            out = power[:n].copy() if out is None else out[:n] * factors[2 * shift + 1] + power[done : done + n]
-            done += width
-        if size >> (shift + 1):
-            power = power[:-width] * factors[2 * shift] + power[width:]
-            width *= 2
-        shift += 1
-    return out
+_UP, _DOWN = _powers(_BASE, _SHORT), _powers(pow(_BASE, -1, 1 << 64), _SHORT)
+
+
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over the bytes before each place, and the factors that make a difference of two sums a string's hash."""
+    n = len(data) + 1
+    up, down = (_UP, _DOWN) if n <= _SHORT else (_powers(_BASE, n), _powers(int(_DOWN[1]), n))
+    sums = np.zeros(n, np.uint64)
+    np.cumsum(_BYTES[data] * up[: n - 1], out=sums[1:])
+    return sums, down
 
 
 def _least(values: np.ndarray, size: int) -> np.ndarray:
@@ -44,21 +45,26 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
 
 
-def find_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of one text of at least ``LENGTH`` bytes: ``gram, around, first, count``.
+def find_anchors(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of texts that lie end to end between ``edges``: ``gram, around, first, count``.
 
     The anchor of a string of ``LENGTH`` bytes is the first of its strings of
     ``GRAM`` bytes with the least hash.  The strings of one anchor start at
     ``count`` neighbouring places from ``first`` on.  ``gram`` is the anchor's
     hash, ``around`` that of all bytes of its strings.
     """
-    grams = mix(rolling(byte_values(data), GRAM, 101))
+    if len(data) < LENGTH:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    sums, down = _sums(data)
+    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
     half = np.uint64(32)
     ranked = (grams >> half << half) | np.arange(len(grams), dtype=np.uint64)
     at = (_least(ranked, LENGTH - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    count = np.diff(first, append=len(at))
-    # The first and the last string cover all bytes between them.
-    strings = rolling(byte_values(data), LENGTH, 103)
-    around = mix(strings[first] + mix(strings[first + count - 1] + count.astype(np.uint64)))
+    first = np.union1d(np.flatnonzero(np.diff(at, prepend=-1)), edges[edges < len(at)])
+    # Strings that would reach into the next text are none.
+    text_end = edges[np.searchsorted(edges, first, side="right")]
+    count = np.minimum(np.append(first[1:], len(at)), text_end - LENGTH + 1) - first
+    first, count = first[count > 0], count[count > 0]
+    end = first + count + LENGTH - 1
+    around = mix((sums[end] - sums[first]) * down[first] + count.astype(np.uint64))
     return grams[at[first]], around, first, count

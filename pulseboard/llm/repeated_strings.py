@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.anchors import LENGTH, find_anchors
+from pulseboard.llm.anchors import LENGTH, PIECE, find_anchors
 from pulseboard.llm.groups import in_blocks, whole_groups
 from pulseboard.llm.suffix_groups import equal_strings
 from pulseboard.llm.tables import read, stored
@@ -35,15 +35,15 @@ def _texts(part: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in pieces(batches, "text"):
-        rows, empty = [], np.zeros(0, np.uint64)
-        for k, text in enumerate(_texts(part)):
-            if len(text) >= LENGTH:
-                gram, around, first, count = find_anchors(text)
-                rows.append((np.full(len(first), k), gram, around, first * PLACES + count))
-        owner, gram, around, at = map(np.concatenate, zip(*rows, strict=True)) if rows else (empty, empty, empty, empty)
+    for part in pieces(batches, "text", PIECE):
+        data, edges = text_bytes(part.column("text"))
+        gram, around, first, count = find_anchors(data, edges)
+        owner = np.searchsorted(edges, first, side="right") - 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), part.column("id").take(pa.array(owner.astype(np.int64))), pa.array(at.astype(np.int64))],
+            [
+                pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)),
+                part.column("id").take(pa.array(owner)), pa.array((first - edges[owner]) * PLACES + count),
+            ],
             ["gram", "around", "id", "at"],
         )
 
