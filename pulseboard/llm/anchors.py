@@ -12,6 +12,8 @@ GRAM = 40
 
 _BYTES = mix(odd_numbers(256, 97))
 _BASE = 0x9E3779B97F4A7C15
+#: Bytes by which common surroundings of an anchor are widened at a time.
+STEP = 10
 #: Bytes of text that are searched at a time, but for longer texts.
 PIECE = 1 << 19
 _SHORT = PIECE + 1
@@ -68,3 +70,31 @@ def find_anchors(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
     end = first + count + LENGTH - 1
     around = mix((sums[end] - sums[first]) * down[first] + count.astype(np.uint64))
     return grams[at[first]], around, first, count
+
+
+def common_parts(data: np.ndarray, ends: np.ndarray, gram: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From where to where in ``data`` each row may share strings with other rows of its group.
+
+    Rows lie end to end up to ``ends``; those of one group have the anchor
+    ``gram`` in common.  A row is followed from its anchor to both sides while
+    another row goes on alike.  This is tested every ``STEP`` bytes, so a part
+    may be a little too wide, but never leaves out a shared string.
+    """
+    sums, down = _sums(data)
+    begins = np.append(0, ends[:-1])
+    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
+    found = np.flatnonzero(grams == np.repeat(gram, ends - begins)[: len(grams)])
+    anchor = found[np.searchsorted(found, begins)]
+    own, reach = mix(group.astype(np.uint64)), []
+    for left, room in ((1, anchor - begins), (0, ends - anchor - GRAM)):
+        far, alike = np.zeros(len(ends), np.int64), np.arange(len(ends))
+        for width in range(0, LENGTH - GRAM + 1, STEP):
+            alike = alike[room[alike] >= width]
+            start = anchor[alike] - left * width
+            _, kind, times = np.unique(
+                mix((sums[start + GRAM + width] - sums[start]) * down[start] + own[alike]), return_inverse=True, return_counts=True
+            )
+            alike = alike[times[kind] > 1]
+            far[alike] = np.minimum(room[alike], width + STEP - 1)
+        reach.append(far)
+    return anchor - reach[0], anchor + GRAM + reach[1]

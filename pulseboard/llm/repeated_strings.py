@@ -5,7 +5,8 @@ would be one task, so texts are first cut into surroundings of anchors: every
 100-byte string belongs to one anchor, a place that depends on the string's
 bytes alone, and equal strings have equal anchors.  Surroundings seen before are
 repeated as a whole.  The first of each kind meet the others of their anchor in
-one task, which sorts their suffixes by linear grouping and compares neighbours.
+one task, which leaves out what no other goes on alike, sorts the suffixes of the
+rest by linear grouping and compares neighbours.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.anchors import LENGTH, PIECE, find_anchors
+from pulseboard.llm.anchors import LENGTH, PIECE, common_parts, find_anchors
 from pulseboard.llm.groups import in_blocks, whole_groups
 from pulseboard.llm.suffix_groups import equal_strings
 from pulseboard.llm.tables import read, stored
@@ -71,23 +72,30 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each of the surroundings, from where to where its strings occur earlier around the same anchor."""
     for table, group in whole_groups(batches, "gram", "low", "high"):
         held = table.column("bytes").to_pylist()
-        ends = np.cumsum([len(b) for b in held])
-        count = np.diff(ends, prepend=0) - LENGTH + 1
-        row = np.repeat(np.arange(len(held)), count)
+        data, ends = np.frombuffer(b"".join(held), np.uint8), np.cumsum([len(b) for b in held])
+        low, high = common_parts(data, ends, table.column("gram").to_numpy().view(np.uint64), group)
+        wide = np.flatnonzero(high - low >= LENGTH)
+        if not len(wide):
+            continue
+        low, size = low[wide], (high - low)[wide]
+        starts = np.cumsum(size) - size
+        part = data[np.arange(size.sum()) + np.repeat(low - starts, size)]
+        count = size - LENGTH + 1
+        row = np.repeat(np.arange(len(wide)), count)
         place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        starts = ends - count - LENGTH + 1
-        key = equal_strings(np.frombuffer(b"".join(held), np.uint8), LENGTH)[starts[row] + place] * len(held) + group[row]
+        key = equal_strings(part, LENGTH)[starts[row] + place] * len(held) + group[wide][row]
         # Rows are in order of id and place, so the first of equal strings is the earliest.
         order = np.argsort(key, kind="stable")
         later = np.zeros(len(key), bool)
         later[order[1:]] = key[order[1:]] == key[order[:-1]]
-        at = table.column("at").to_numpy()[row[later]] + place[later]
+        first = table.column("at").to_numpy()[wide] + low - np.append(0, ends)[wide]
+        at = first[row[later]] + place[later]
         # Neighbouring places of one row make one span.
         new = np.flatnonzero((np.diff(row[later], prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
         if len(new):
             last = np.append(new[1:], len(at)) - 1
             yield pa.RecordBatch.from_arrays(
-                [table.column("id").combine_chunks().take(pa.array(row[later][new])), pa.array(at[new]), pa.array(at[last] + LENGTH)],
+                [table.column("id").combine_chunks().take(pa.array(wide[row[later][new]])), pa.array(at[new]), pa.array(at[last] + LENGTH)],
                 ["id", "from", "to"],
             )
 
