@@ -16,6 +16,8 @@ parallel, at the price of every bucket row twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ from pulseboard.operators.buckets import (
 FEED_A, FEED_N = 4.0, 5
 MESSAGE_A, MESSAGE_N = 1.0, 2
 
+# Settings that the sweep compares, and how far outside a bound a value still counts as inside there.
+FEED_WIDTHS, FEED_LENGTHS = (2, 3, 4, 5, 6), (3, 5, 8)
+MESSAGE_WIDTHS, MESSAGE_LENGTHS = (1, 2, 3), (2, 4, 8)
+TOUCH = 1e-6
+
 
 def feed_iqr_bands(feed: DataFrame, as_of, a: float = FEED_A, n: int = FEED_N) -> DataFrame:
     return iqr_bands(feed_metrics_long(feed, as_of), a=a, n=n)
@@ -212,3 +219,34 @@ def message_alert_history_from_buckets(
     )
     return _history_alerts(bands, first_day, last_day)
 
+
+# ---------------------------------------------------------------- choice of settings
+
+
+def _fired(history: DataFrame, widths, n: int, upper, lower, per_width) -> DataFrame:
+    """Counts per metric and band width, from the history of one width: bands are linear in it."""
+    a = F.col("a")
+    rows = history.withColumn("a", F.explode(F.array(*[F.lit(w) for w in widths]))).select(
+        "metric", "a", "ts", "current", (upper + a * per_width).alias("up"), (lower - a * per_width).alias("low")
+    )
+    alert = (F.col("current") > F.col("up") + TOUCH) | (F.col("current") < F.col("low") - TOUCH)
+    known = F.col("current").isNotNull() & F.col("up").isNotNull() & F.col("low").isNotNull()
+    return rows.groupBy("metric", "a").agg(
+        F.count(F.lit(1)).alias("buckets"), F.count_if(known).alias("tested"), F.count_if(alert).alias("alerts"),
+        F.count_distinct(F.when(alert, F.to_date("ts"))).alias("alert_days"),
+    ).select("metric", "a", F.lit(n).alias("n"), "buckets", "tested", "alerts", "alert_days")
+
+
+def threshold_sweep(feed: DataFrame, messages: DataFrame, first_day, last_day) -> DataFrame:
+    """How often each metric's check would have fired in first_day..last_day, for each setting of its bands.
+
+    A window length needs one pass over the buckets, whatever the number of band widths.
+    """
+    up, low, parts = F.col("up"), F.col("low"), []
+    for n in FEED_LENGTHS:
+        quartiles = feed_alert_history(feed, first_day, last_day, a=0.0, n=n)
+        parts.append(_fired(quartiles, FEED_WIDTHS, n, up, low, up - low))
+    for n in MESSAGE_LENGTHS:
+        one = message_alert_history(messages, first_day, last_day, a=1.0, n=n)
+        parts.append(_fired(one, MESSAGE_WIDTHS, n, (up + low) / 2, (up + low) / 2, (up - low) / 2))
+    return reduce(DataFrame.unionByName, parts)

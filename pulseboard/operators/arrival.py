@@ -16,11 +16,13 @@ carries share one shuffle on (file, block).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.functions.timeparts import BUCKET_SECONDS, VALID_SINCE, bucket_15m, ts_lit
-
+from pulseboard.functions.labels import is_feed_action
+from pulseboard.functions.timeparts import BUCKET_SECONDS, DAY, VALID_SINCE, bucket_15m, day_start, ts_lit
 
 BLOCK_ROWS = 1 << 17
 
@@ -74,3 +76,11 @@ def late_arrival_report(feed: DataFrame, messages: DataFrame, block_rows: int =
         "max_delay_minutes",
         "median_delay_minutes",
     )
+
+
+def stale_days(feed: DataFrame, messages: DataFrame, since, last_day) -> list[dt.date]:
+    """The days up to ``last_day`` of which a view, a like or a message was received from ``since`` on, in order."""
+    valid = (F.col("time") >= ts_lit(VALID_SINCE)) & (F.col("time") < ts_lit(day_start(last_day) + DAY))
+    late = [df.where((F.col("received_at") >= ts_lit(since)) & valid) for df in (feed.where(is_feed_action("action")), messages)]
+    day = F.to_date("time").alias("day")
+    return sorted(r["day"] for r in late[0].select(day).unionByName(late[1].select(day)).distinct().collect())

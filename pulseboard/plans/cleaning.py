@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseboard.operators import profiles, quality
 from pulseboard.session import checkpoint_dir, configure, output_root
@@ -67,30 +68,27 @@ def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse export batches; add good rows of batches not loaded before, quarantine bad lines.
 
-    The ingested rows, the quarantine and the list of loaded batches are
-    partitioned by groups of batches and merged on their keys, so a batch
-    loaded twice (a retry after a stop) replaces itself instead of doubling.
+    Each load writes its rows, its quarantine and, last, its list of batches
+    into partitions of its own, so what is already stored is never rewritten.
+    A load that was cut short has no list yet; the next one takes its number
+    and replaces what it left.
     """
     configure(spark)
     checkpoint_dir(spark)
     lines = tables.export_lines(spark, data_dir)
     root = output_root(spark, data_dir)
-    loaded_path = os.path.join(root, EXPORT_LOADED)
-    feed_path = os.path.join(root, EXPORT_FEED)
-    group = export_lines.batch_group().alias("batch_group")
-    batches = lines.select("batch_id").distinct()
+    feed_path, rejects_path, loaded_path = (os.path.join(root, t) for t in (EXPORT_FEED, EXPORT_REJECTS, EXPORT_LOADED))
+    batches, load = lines.select("batch_id").distinct(), 0
     new_batches = batches
     if sinks.table_exists_any(spark, loaded_path):
-        new_batches = batches.join(spark.read.parquet(loaded_path).select("batch_id"), "batch_id", "left_anti")
+        loaded = spark.read.parquet(loaded_path)
+        load = (loaded.agg(F.max("load")).first()[0] or 0) + 1
+        new_batches = batches.join(loaded.select("batch_id"), "batch_id", "left_anti")
     new_batches = new_batches.checkpoint()
-    if not new_batches.isEmpty():
-        # Only the new batches' lines are materialised, once, for both outputs.
-        new_lines = lines.join(new_batches, "batch_id", "left_semi").checkpoint()
-        keys, batch = ("batch_id", "line_no"), ("batch_id",)
-        good = export_lines.parse_export(new_lines).withColumn("batch_group", group)
-        rejects = export_lines.export_rejects(new_lines).withColumn("batch_group", group)
-        sinks.merge_partitions(good, feed_path, "batch_group", keys, replace_by=batch)
-        sinks.merge_partitions(rejects, os.path.join(root, EXPORT_REJECTS), "batch_group", keys, replace_by=batch)
-        sinks.merge_partitions(new_batches.withColumn("batch_group", group), loaded_path, "batch_group", batch)
+    if load == 0 or not new_batches.isEmpty():
+        new_lines = lines.join(new_batches, "batch_id", "left_semi")
+        sinks.replace_partition(export_lines.parse_export(new_lines), feed_path, load=load)
+        sinks.replace_partition(export_lines.export_rejects(new_lines), rejects_path, load=load)
+        sinks.replace_partition(new_batches, loaded_path, load=load)
     ingested = spark.read.parquet(feed_path).join(batches, "batch_id", "left_semi")
     return ingested.select("batch_id", "line_no", "user_id", "time", "action", "gender", "age", "os", "source")

@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.timeparts import DAY, as_date, date_lit, day_start
+from pulseboard.functions.timeparts import DAY, VALID_SINCE, as_date, date_lit, day_start, ts_lit
 from pulseboard.operators import rollup, user_day
+from pulseboard.operators.arrival import stale_days
 from pulseboard.plans.defaults import log_span
 from pulseboard.session import checkpoint_dir, configure, output_root
 from pulseboard.sources import sinks, tables
@@ -28,6 +29,9 @@ TSV_EXPORT = "dimension_tsv"
 # Days computed per back-fill job: one scan of the logs serves this many days.
 BACKFILL_CHUNK_DAYS = 7
 
+#: Time of day (UTC) at which the nightly load runs.
+LOAD_TIME = dt.timedelta(hours=11)
+
 
 def _inputs(spark: SparkSession, data_dir: str):
     configure(spark)
@@ -173,6 +177,29 @@ def etl_backfill(spark: SparkSession, data_dir: str, first_day=None, last_day=No
     )
 
 
+def late_day_reload(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Recompute days that the nightly load has finished but whose events kept arriving since its last run.
+
+    Runs with the nightly load, at ``LOAD_TIME`` of ``run_date``, and knows what
+    the collector had received by then.  A day is stale if one of its events
+    came within the 24 hours before.  Only stale days are read in full, and only
+    they are replaced in the target table, so a rerun leaves the same table.
+    """
+    configure(spark)
+    logs = [tables.read_table(spark, data_dir, name) for name in ("feed_deliveries", "message_deliveries")]
+    if run_date is None:
+        run_date = max(as_date(log.agg(F.date_format(F.max("time"), "yyyy-MM-dd")).first()[0] or VALID_SINCE) for log in logs) + DAY
+    now = day_start(run_date) + LOAD_TIME
+    feed, messages = (log.where(F.col("received_at") < ts_lit(now)) for log in logs)
+    days = stale_days(feed, messages, now - DAY, as_date(run_date) - 2 * DAY)
+    path = ensure_target(spark, data_dir)
+    of_days = F.to_date("time").isin([date_lit(d) for d in days])
+    if days:
+        rows = rollup.dimension_rollup_days(feed.where(of_days), messages.where(of_days), days[0], days[-1])
+        sinks.replace_partitions(rows.select(*DIMENSION_SCHEMA.fieldNames()), path, ("event_date",))
+    return read_target(spark, path).where(F.col("event_date").isin([date_lit(d) for d in days]))
+
+
 def dimension_tsv_export(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """Write one day's per-dimension totals as tab-separated text with a header; return what was written."""
     feed, messages = _inputs(spark, data_dir)

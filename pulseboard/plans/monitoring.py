@@ -138,6 +138,11 @@ def message_alert_history(spark: SparkSession, data_dir: str, first_day=None, la
     return alerts.message_alert_history(messages, *_days(spark, data_dir, first_day, last_day))
 
 
+def alert_threshold_sweep(spark: SparkSession, data_dir: str, first_day=None, last_day=None) -> DataFrame:
+    feed, messages = _inputs(spark, data_dir)
+    return alerts.threshold_sweep(feed, messages, *_days(spark, data_dir, first_day, last_day))
+
+
 # ------------------------------------------------------------------ alert jobs
 
 

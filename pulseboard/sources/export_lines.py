@@ -23,14 +23,6 @@ _INT = r"^-?[0-9]+$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 AGE_MIN, AGE_MAX = 0, 150
 
-# Export batches per storage partition of the ingested tables: keeps the number
-# of partition folders small however many batches arrive.
-BATCHES_PER_GROUP = 1024
-
-
-def batch_group(col: str = "batch_id") -> Column:
-    return F.floor(F.col(col) / BATCHES_PER_GROUP).cast("long")
-
 
 def _field(i: int) -> Column:
     return F.col("_fields")[i]
@@ -79,9 +71,11 @@ def _text_or_null(i: int) -> Column:
     return F.when(_field(i) == NULL_MARKER, F.lit(None).cast("string")).otherwise(_field(i))
 
 
-def parse_export(lines: DataFrame) -> DataFrame:
+def parse_export(lines: DataFrame, *keep: str) -> DataFrame:
     """Good lines as typed feed rows; identical good lines of a batch once, at the smallest line_no.
 
+    ``keep`` may name ``text``, the stripped line, which ``merge_parts`` needs.
+
     Duplicates are dropped on the plain text (a string key hashes cheaply);
     the surviving lines are split again afterwards instead of carrying the
     field arrays through the aggregation.
@@ -99,9 +93,17 @@ def parse_export(lines: DataFrame) -> DataFrame:
         _int_or_null(4, "int").alias("age"),
         _text_or_null(5).alias("os"),
         _text_or_null(6).alias("source"),
+        *keep,
     )
 
 
+def merge_parts(rows: DataFrame) -> DataFrame:
+    """Rows of batches that were parsed in parts, with their ``text``: identical lines of a batch once again."""
+    fields = [c for c in rows.columns if c not in ("batch_id", "text")]
+    first = rows.groupBy("batch_id", "text").agg(F.min_by(F.struct(*fields), "line_no").alias("row"))
+    return first.select("batch_id", "row.*")
+
+
 def export_rejects(lines: DataFrame) -> DataFrame:
     """Every line that is not good (repeats each), with the first failing reason and its text."""
     split = split_lines(lines).withColumn("reason", reject_reason())

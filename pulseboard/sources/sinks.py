@@ -62,30 +62,6 @@ def replace_partition(df: DataFrame, path: str, **values) -> None:
     df.drop(*values).write.mode("overwrite").parquet(partition_path(path, **values))
 
 
-def merge_partitions(new_rows: DataFrame, path: str, partition_col: str, key_cols, replace_by=None) -> DataFrame:
-    """Replace the partitions ``new_rows`` touch by their old rows plus ``new_rows``, one row per key.
-
-    With ``replace_by`` (columns), old rows sharing those values with any new
-    row are dropped first: the new rows replace that whole group.
-
-    The old rows are read only from the touched partitions (a semi join on the
-    partition column lets Spark prune the others).  The merged rows are
-    checkpointed before the overwrite, so the table is never read while it is
-    being replaced, and a rerun with the same rows leaves the same table.
-    """
-    spark = new_rows.sparkSession
-    merged = new_rows
-    if table_exists_any(spark, path):
-        touched = new_rows.select(partition_col).distinct()
-        old = spark.read.parquet(path).join(touched, partition_col, "left_semi").select(*new_rows.columns)
-        if replace_by:
-            old = old.join(new_rows.select(*replace_by).distinct(), list(replace_by), "left_anti")
-        merged = old.unionByName(new_rows)
-    merged = merged.dropDuplicates(list(key_cols)).checkpoint()
-    replace_partitions(merged, path, (partition_col,))
-    return merged
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -44,6 +44,10 @@ MESSAGE_SCHEMA = StructType(
     ]
 )
 
+RECEIVED = StructField("received_at", TimestampType(), False)
+FEED_DELIVERIES_SCHEMA = StructType([*FEED_SCHEMA.fields, RECEIVED])
+MESSAGE_DELIVERIES_SCHEMA = StructType([*MESSAGE_SCHEMA.fields, RECEIVED])
+
 EXPORT_LINES_SCHEMA = StructType(
     [
         StructField("batch_id", LongType(), False),
@@ -73,6 +77,8 @@ DIMENSION_SCHEMA = StructType(
 SCHEMAS = {
     "feed_actions": FEED_SCHEMA,
     "message_actions": MESSAGE_SCHEMA,
+    "feed_deliveries": FEED_DELIVERIES_SCHEMA,
+    "message_deliveries": MESSAGE_DELIVERIES_SCHEMA,
     "action_export_lines": EXPORT_LINES_SCHEMA,
     "dimension_daily": DIMENSION_SCHEMA,
 }

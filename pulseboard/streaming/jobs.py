@@ -284,47 +284,28 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ export ingestion
 
 
-def _ingest_export_batches(root: str):
-    """foreachBatch step: land new lines, then re-parse only the export batches they belong to.
-
-    Lines are unique per (batch_id, line_no), so landing de-duplicates on that
-    key and a replayed micro-batch changes nothing.  Parsing a whole export
-    batch at once keeps 'identical lines once, at the smallest line_no' exact
-    even when a batch's lines arrive over several reads.
-    """
-    landed = os.path.join(root, "lines")
-    good = os.path.join(root, "good")
-    rejected = os.path.join(root, "rejects")
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        group = export_lines.batch_group().alias("batch_group")
-        new = batch.select("batch_id", "line_no", "line").withColumn("batch_group", group)
-        if new.isEmpty():
-            return
-        lines = sinks.merge_partitions(new, landed, "batch_group", ("batch_id", "line_no"))
-        touched = new.select("batch_id").distinct()
-        whole = lines.join(touched, "batch_id", "left_semi").select("batch_id", "line_no", "line")
-        parsed = export_lines.parse_export(whole).withColumn("batch_group", group)
-        sinks.merge_partitions(parsed, good, "batch_group", ("batch_id", "line_no"), replace_by=("batch_id",))
-        sinks.merge_partitions(
-            export_lines.export_rejects(whole).withColumn("batch_group", group),
-            rejected,
-            "batch_group",
-            ("batch_id", "line_no"),
-            replace_by=("batch_id",),
-        )
-
-    return ingest
+EXPORT_ROWS = (
+    "batch_id bigint, line_no int, user_id bigint, time timestamp, action string, "
+    "gender int, age int, os string, source string, text string"
+)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest export lines as they arrive; good rows and the quarantine are kept per export batch."""
+    """Ingest export lines as they arrive; each micro-batch adds its good rows and its quarantine.
+
+    A batch's lines may come in several micro-batches.  Good rows keep their
+    text, so identical lines among them are merged on reading and nothing
+    stored is written again.
+    """
     root, ckpt = _paths(spark, data_dir, "export_ingest")
-    checkpoint_dir(spark)
-    lines = _stream(spark, data_dir, "action_export_lines")
-    _run(lines.writeStream.foreachBatch(_ingest_export_batches(root)), ckpt)
-    good = spark.read.parquet(os.path.join(root, "good"))
-    return good.select("batch_id", "line_no", "user_id", "time", "action", "gender", "age", "os", "source")
+    good, rejects = os.path.join(root, "good"), os.path.join(root, "rejects")
+
+    def ingest(lines: DataFrame, batch_id: int) -> None:
+        _batch_folder_writer(good)(export_lines.parse_export(lines, "text"), batch_id)
+        _batch_folder_writer(rejects)(export_lines.export_rejects(lines), batch_id)
+
+    _run(_stream(spark, data_dir, "action_export_lines").writeStream.foreachBatch(ingest), ckpt)
+    return export_lines.merge_parts(_read_batches(spark, good, spark.createDataFrame([], EXPORT_ROWS).schema))
 
 
 # ------------------------------------------------------------------ daily roll-up

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("feed_actions", "message_actions", "action_export_lines", "dimension_daily")
+TABLES = ("feed_actions", "message_actions", "feed_deliveries", "message_deliveries", "action_export_lines", "dimension_daily")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
