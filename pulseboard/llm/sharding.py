@@ -154,9 +154,14 @@ def with_slots(placed: DataFrame) -> DataFrame:
 
 
 def with_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with ``shard`` and ``slot``.  Rows that share an id get the places of that id, one each."""
-    key = F.xxhash64("doc_id")
-    places = kd_shards(docs, shards).groupBy(key.alias("_key")).agg(F.collect_list(F.struct("shard", "slot")).alias("_places"))
+    """``docs`` with ``shard`` and ``slot``.  Rows of equal id and text get the places of these, one each.
+
+    Ids alone would gather all rows without one in a single task.
+    """
+    places = kd_shards(docs, shards).groupBy(F.xxhash64("doc_id", "text_crc32").alias("_key")).agg(
+        F.collect_list(F.struct("shard", "slot")).alias("_places")
+    )
+    key = F.xxhash64("doc_id", F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8")))
     turn = F.row_number().over(W.partitionBy("_key").orderBy("_key"))
     return (
         docs.withColumn("_key", key).join(places, "_key").withColumn("_place", F.get("_places", turn - 1))
