@@ -28,7 +28,8 @@ HEX = re.compile("[0-9a-f]{16,}")
 LEAST_VALUE = 12
 
 SENSITIVE = re.compile("key|token|secret|passw|pwd|auth|bearer|credential|private|signature|session", re.I | re.A)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: An equals sign may stand before a candidate, as in NAME=value, and pad its end.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Characters between a sensitive word and a candidate at most, and characters of text around it that prime the compressor.
 REACH, AROUND = 40, 2000
 #: Part of its own bytes that a candidate must cost.

@@ -47,6 +47,15 @@ def test_random_strings_beside_sensitive_words():
     assert find_secrets(f"{prose(rng, 200)} key {prose(rng, 20)}") == []
 
 
+def test_unquoted_assignments_to_any_name():
+    rng = random.Random(17)
+    for name in ("AWS_SECRET_ACCESS_KEY", "client_private_key", "export SESSION_SIGNATURE", "https://example.org/?page=1&auth"):
+        for padding in ("", "=="):
+            value = "".join(rng.choices(string.ascii_letters, k=36)) + "7Qx9" + padding
+            text = f"{prose(rng, 30)}\n{name}={value}\n{prose(rng, 30)}"
+            assert [(text[a:b], kind) for a, kind, b in find_secrets(text)] == [(value, 3)]
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     got = scan(rows).collect()
