@@ -4,13 +4,16 @@ Three patterns find assignments of secrets, access keys and long hexadecimal
 strings.  Beyond them, a string that stands close to a sensitive word is
 compressed by zstandard, primed with common identifiers and the text around
 the string.  Identifiers and words that the text repeats cost a few bytes then;
-a random key costs nearly all of its own.
+a random key costs about as much as other random text of its alphabet and length.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -32,8 +35,15 @@ SENSITIVE = re.compile("key|token|secret|passw|pwd|auth|bearer|credential|privat
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Characters between a sensitive word and a candidate at most, and characters of text around it that prime the compressor.
 REACH, AROUND = 40, 2000
-#: Part of its own bytes that a candidate must cost.
+#: Part of the cost of random text that a candidate must cost.
 NOVELTY = 0.8
+#: Alphabets of random strings; the first that has all characters of a candidate is its own.
+ALPHABETS = (
+    string.digits, string.digits + "abcdef", string.digits + "ABCDEF", string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase, string.digits + string.ascii_letters + "+/_-=",
+)
+#: Lengths at which the cost of random text is taken: multiples of a step, up to one from where it hardly changes.
+LENGTH_STEP, LONGEST = 16, 4096
 #: Names and phrases that often stand beside secrets without being any.
 IDENTIFIERS = (
     "access_token refresh_token client_id client_secret authorization_code redirect_uri grant_type public_key private_key "
@@ -44,15 +54,28 @@ IDENTIFIERS = (
 ).encode()
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes of a string per byte, given common identifiers and the text on both sides."""
-    around = text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]
-    known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _cost(own: bytes, around: bytes) -> float:
+    """Compressed bytes of a string per byte, given common identifiers and the text around it."""
+    known = zstandard.ZstdCompressionDict(IDENTIFIERS + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
-    own = text[start:end].encode()
     return (len(press.compress(own)) - len(press.compress(b""))) / len(own)
 
 
+@lru_cache(maxsize=None)
+def _random_cost(alphabet: str, length: int) -> float:
+    """What random text of an alphabet costs per byte."""
+    return _cost("".join(random.Random(length).choices(alphabet, k=length)).encode(), b"")
+
+
+def novelty(text: str, start: int, end: int) -> float:
+    """The cost of a string beside the text on both sides, as a part of what random text of its alphabet and length costs."""
+    own = text[start:end]
+    around = text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]
+    alphabet = next(a for a in ALPHABETS if not set(own) - set(a))
+    length = min(max(len(own) // LENGTH_STEP, 1) * LENGTH_STEP, LONGEST)
+    return _cost(own.encode(), around.encode("utf-8", "replace")) / _random_cost(alphabet, length)
+
+
 def _looks_random(value: str) -> bool:
     return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
 
@@ -66,13 +89,13 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known, seen = sorted((start, end) for start, _, end in found), set()
     for word in SENSITIVE.finditer(text):
-        near = CANDIDATE.search(text, word.end(), word.end() + REACH + 20)
-        if not near or near.start() in seen:
-            continue
-        start, end = CANDIDATE.match(text, near.start()).span()
-        seen.add(start)
-        if _looks_random(text[start:end]) and not any(a < end and start < b for a, b in known) and novelty(text, start, end) >= NOVELTY:
-            found.append((start, 3, end))
+        for near in CANDIDATE.finditer(text, word.end(), word.end() + REACH + 20):
+            if near.start() in seen:
+                continue
+            start, end = CANDIDATE.match(text, near.start()).span()
+            seen.add(start)
+            if _looks_random(text[start:end]) and not any(a < end and start < b for a, b in known) and novelty(text, start, end) >= NOVELTY:
+                found.append((start, 3, end))
     return sorted(found)
 
 

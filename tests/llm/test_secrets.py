@@ -5,6 +5,7 @@ All credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 import string
@@ -56,6 +57,25 @@ def test_unquoted_assignments_to_any_name():
             assert [(text[a:b], kind) for a, kind, b in find_secrets(text)] == [(value, 3)]
 
 
+def test_long_keys_and_encoded_key_files():
+    rng = random.Random(18)
+    for size in (100, 600, 1800, 6000):
+        body = base64.encodebytes(rng.randbytes(size)).decode()
+        file = f"-----BEGIN RSA PRIVATE KEY-----\n{body}-----END RSA PRIVATE KEY-----\n"
+        for value in (base64.b64encode(rng.randbytes(size)).decode(), base64.b64encode(file.encode()).decode()):
+            text = f"{prose(rng, 30)}\n    client-key-data: {value}\n{prose(rng, 30)}"
+            assert [(text[a:b], kind) for a, kind, b in find_secrets(text)] == [(value, 3)]
+    slug = "-".join(prose(rng, 60).split()) + "-2024"
+    assert find_secrets(f"the key is at {slug}") == []
+
+
+def test_every_string_near_a_sensitive_word():
+    rng = random.Random(19)
+    value = "".join(rng.choices(string.ascii_letters, k=36)) + "7Qx9"
+    text = f"{prose(rng, 30)} credential customer_address_line_number {value} {prose(rng, 30)}"
+    assert [text[a:b] for a, _, b in find_secrets(text)] == [value]
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     got = scan(rows).collect()
