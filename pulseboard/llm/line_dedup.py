@@ -6,6 +6,11 @@ lines, with one distributed sort of the distinct pairs of ranks.  Suffixes with
 a common prefix are an interval of that order; the earliest keeps its lines,
 the others lose theirs.  Lines that occur once leave the work at the start, and
 longer prefixes follow only where shorter ones repeat.
+
+A repeated run of any length is covered by short ones: from each of its lines
+the shortest run with enough words, and up to each of its lines the shortest
+such run.  These occur earlier wherever the whole run does, so only they are
+compared, and together they delete all of it.
 """
 
 from __future__ import annotations
@@ -20,12 +25,15 @@ from pyspark.sql import functions as F
 from pulseboard.llm.tables import read, stored
 from pulseboard.llm.tokens import SPACE, pieces, span_hashes, text_bytes
 
-#: Words that a repeated run of lines must have.  A run has as many lines at most.
+#: Words that a repeated run of lines must have.  The shortest runs that have them are of as many lines at most.
 LEAST_WORDS = 10
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with a word: its text, place among these lines, ID, and how many lines make a run from here."""
+    """Every line with a word: its text, place among these lines, ID, and the lines of the shortest run from here and up to here.
+
+    The run up to a line is 0 if it is also the run from its own first line.
+    """
     for part in pieces(batches, "text"):
         data, at = text_bytes(part.column("text"))
         word = ~SPACE[data]
@@ -44,13 +52,18 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.searchsorted(at, starts, side="right") - 1
         # The run from a line ends with the line that completes the least number of words.
         last = np.searchsorted(words[ends], words[starts] + LEAST_WORDS)
-        need = np.where(last < first[owner + 1], last - np.arange(len(starts)) + 1, 0)
+        line = np.arange(len(starts))
+        need = np.where(last < first[owner + 1], last - line + 1, 0)
+        # The run up to a line begins with the last line from which the words are enough.
+        begin = np.searchsorted(words[starts], words[ends] - LEAST_WORDS, side="right") - 1
+        back = np.where(begin >= first[owner], line - begin + 1, 0)
+        back[(back > 0) & (need[begin] == back)] = 0
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("id").take(pa.array(owner)), pa.array(np.arange(len(starts)) - first[owner]),
-                pa.array(span_hashes(data, starts, ends).view(np.int64)), pa.array(need),
+                pa.array(span_hashes(data, starts, ends).view(np.int64)), pa.array(need), pa.array(back),
             ],
-            ["id", "at", "line", "need"],
+            ["id", "at", "line", "need", "back"],
         )
 
 
@@ -67,14 +80,16 @@ def _beside(ranks: DataFrame, offset) -> DataFrame:
 
 
 def repeated_lines(texts: DataFrame) -> DataFrame:
-    """``id, from, to``: runs of lines (places among the lines with a word) that occur earlier; they may overlap."""
+    """``id, from, to``: runs of lines (places among the lines with a word) that occur earlier; they overlap, and cover all that do."""
     kind = texts.schema["id"].dataType.simpleString()
-    lines = texts.mapInArrow(_line_rows, f"id {kind}, at long, line long, need long")
+    lines = texts.mapInArrow(_line_rows, f"id {kind}, at long, line long, need long, back long")
     repeated = stored(lines.join(lines.groupBy("line").count().where("count > 1").select("line"), "line"))
+    up_to = repeated.where("back > 0").select("id", (F.col("at") - F.col("back") + 1).alias("at"), F.col("back").alias("need"))
+    shortest = repeated.where("need > 0").select("id", "at", "need").unionByName(up_to)
     ranks, runs, length = _ranked(repeated, "line"), None, 1
     while length <= LEAST_WORDS:
         # Two prefixes of this length, the second ending with the run, cover any run of up to twice the length.
-        heads = repeated.where((F.col("need") >= length) & (F.col("need") < 2 * length)).select("id", "at", "need").join(ranks, ["id", "at"])
+        heads = shortest.where((F.col("need") >= length) & (F.col("need") < 2 * length)).join(ranks, ["id", "at"])
         tails = ranks.select("id", F.col("at").alias("tail"), F.col("rank").alias("next_rank"))
         found = heads.withColumn("tail", F.col("at") + F.col("need") - length).join(tails, ["id", "tail"]).drop("tail")
         runs = found if runs is None else runs.unionByName(found)
@@ -108,8 +123,8 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_lines, n_removed, n_runs and the remaining text.
 
-    A run of lines with at least ten words goes if it also starts earlier: in a
-    text with a smaller id, or in the same one.  Lines without a word are not
+    A run of lines with at least ten words goes, as far as it is the same, if it
+    also starts earlier: in a text with a smaller id, or in the same one.  Lines without a word are not
     counted and stay.  Null texts are empty; texts without an id stay whole.
     Ids must be unique: rows that share one are cut alike.
     """

@@ -63,26 +63,34 @@ def test_odd_rows_of_strings(spark):
 
 
 def _lines_left(texts: list[str]) -> list[str]:
-    """Direct version of the rule: the run from each line to its tenth word goes if an equal run starts earlier."""
-    seen, out = set(), []
+    """Direct version of the rule: from each line, the longest run that starts earlier goes if it has ten words."""
+    earlier, out = {}, []
     for text in texts:
         lines = text.split("\n")
         full = [k for k, line in enumerate(lines) if line.split()]
+        own = [lines[k] for k in full]
         gone = set()
-        for k in range(len(full)):
-            words, end = 0, k
-            while end < len(full) and words < LEAST_WORDS:
-                words += len(lines[full[end]].split())
-                end += 1
-            if words >= LEAST_WORDS:
-                run = tuple(lines[i] for i in full[k:end])
-                if run in seen:
-                    gone |= set(full[k:end])
-                seen.add(run)
+        for k, line in enumerate(own):
+            for other, at in earlier.get(line, ()):
+                n = 0
+                while k + n < len(own) and at + n < len(other) and own[k + n] == other[at + n]:
+                    n += 1
+                if sum(len(x.split()) for x in own[k : k + n]) >= LEAST_WORDS:
+                    gone |= set(full[k : k + n])
+            earlier.setdefault(line, []).append((own, k))
         out.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
     return out
 
 
+def test_short_lines_at_the_end_of_a_repeated_passage_go(spark):
+    rng = random.Random(6)
+    footer = f"{prose(rng, 13)}\nTerms of use\nContact us"
+    own = [prose(rng, 12) for _ in range(4)]
+    texts = [f"{own[0]}\n{footer}", f"{own[1]}\n{footer}", f"{own[2]}\n{footer}\n{own[3]}", "Terms of use\nContact us"]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: own[1], 2: f"{own[2]}\n{own[3]}", 3: texts[3]}
+
+
 def test_lines_equal_a_direct_search(spark):
     rng = random.Random(4)
     shared = [prose(rng, n) for n in (1, 1, 2, 3, 3, 5, 9, 10, 12, 30)]
