@@ -19,7 +19,8 @@ from pyspark.sql import Window as W
 from pulseboard.llm.tables import read, small, stored
 
 REPEATS = 2.0
-BLOCK_TOKENS = 1_000_000
+#: Tokens of a block at most, and blocks of a source at least, so that small sources too are spread over the whole mix.
+BLOCK_TOKENS, BLOCKS = 1_000_000, 1000
 #: A pass of the bisection tests this many exponents inside the interval at once.
 PROBES = 15
 PASSES = 9
@@ -77,7 +78,7 @@ def plan(rows: DataFrame, budget: int | None = None, repeats: float | None = REP
     # A pass that is full but for rounding is full.
     sources = weighted.select(
         "source", "tokens", (F.col("power") / F.lit(r["z"] or 1.0)).alias("weight"), F.round(passes, 9).alias("passes"),
-        F.ceil(F.col("tokens") / BLOCK_TOKENS).alias("n_blocks"),
+        F.greatest(F.ceil(F.col("tokens") / BLOCK_TOKENS), F.lit(BLOCKS)).alias("n_blocks"),
     ).withColumn("epoch", F.floor("passes").cast("int")).withColumn("left", (F.col("passes") - F.col("epoch")) * F.col("tokens"))
     sources = stored(sources)
 

@@ -40,6 +40,15 @@ def test_repetition_limit(sources):
         assert tokens[source] / sum(tokens.values()) == pytest.approx(weight, abs=0.01)
 
 
+def test_every_stretch_has_the_target_weights(sources):
+    rows = sorted(draw(sources).collect(), key=lambda r: r["_mix"]["position"])
+    weights = {r["source"]: r["_mix"]["weight"] for r in rows}
+    for k in range(4):
+        tokens = _tokens(r for r in rows if k / 4 <= r["_mix"]["position"] < (k + 1) / 4)
+        for source, weight in weights.items():
+            assert tokens[source] / max(sum(tokens.values()), 1) == pytest.approx(weight, abs=0.1)
+
+
 def test_entropy_and_budget(sources):
     rows = draw(sources, budget=20_000, repeats=None, entropy=0.9).collect()
     weights = {r["source"]: r["_mix"]["weight"] for r in rows}
