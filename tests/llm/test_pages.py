@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pulseboard.llm import html_extraction
 from pulseboard.llm.html_extraction import common_lines, extract
 from pulseboard.llm.page_text import page_lines
 from pulseboard.llm.urls import judge_urls
@@ -69,6 +70,19 @@ def test_lines_that_neighbours_share_go(spark):
     assert extract(_pages(spark, [])).count() == 0
 
 
+def test_large_sites_are_compared_in_one_order(spark, monkeypatch):
+    """Pages alone in their folders, with runs of copies longer than a range."""
+    rng = random.Random(21)
+    own = [f"{prose(rng, 20)}." if k % 40 > 12 else "Not found." for k in range(300)]
+    html = {k: f"<div>Welcome to the site</div><div>{own[k]}</div><div>Part {k // 7}</div>" if k % 40 > 12 else "<div>Not found.</div>" for k in range(300)}
+    pages = _pages(spark, [f"https://site{k // 290}.net/2024/{k:03}/title/" for k in range(300)], html).repartition(3)
+    texts = lambda: {r["page_id"]: r["text"] for r in extract(pages).collect()}
+    whole = texts()
+    assert len(whole) == 300 and not any("Welcome" in text for text in whole.values())
+    monkeypatch.setattr(html_extraction, "RANGE", 8)
+    assert texts() == whole
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(11)
     for _ in range(200):
