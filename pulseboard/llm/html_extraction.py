@@ -3,8 +3,8 @@
 Pages of a host are put in order of their URL paths, and the lines of each are
 aligned with those of the pages before and after it by longest common
 subsequence.  Lines that most of these neighbours share are the site's, and are
-deleted.  Markup decides first where it is clear: marked surroundings go, and
-the lines of a marked article stay even if another page repeats them.
+deleted, inside articles too.  Markup checks the outcome: marked surroundings
+go even if no neighbour has them, and a marked article is never deleted whole.
 
 The order is cut into ranges of pages.  Each range also gets the pages beyond
 its ends that its own may be compared with, so the cuts change no text.
@@ -62,7 +62,8 @@ def without_shared(pages: list[list[str]], marked: list[bool], asked: list[bool]
 
     Each is compared with the nearest pages that differ from it and from each
     other, two on each side; a line goes if more than half of them share it.  A
-    page without such neighbours keeps its lines, and so does a marked article.
+    page without such neighbours keeps its lines, and so does a marked article
+    of which nothing would be left.
     """
     numbers: dict[tuple[str, ...], int] = {}
     content = [numbers.setdefault(tuple(lines), len(numbers)) for lines in pages]
@@ -70,9 +71,6 @@ def without_shared(pages: list[list[str]], marked: list[bool], asked: list[bool]
     for i, own in enumerate(pages):
         if not asked[i]:
             continue
-        if marked[i]:
-            out.append(own)
-            continue
         near = []
         for step in (-1, 1) if own else ():
             j, found = i + step, {content[i]: i}
@@ -83,7 +81,8 @@ def without_shared(pages: list[list[str]], marked: list[bool], asked: list[bool]
         votes = np.zeros(len(own), int)
         for other in near:
             votes[list(common_lines(own, other))] += 1
-        out.append([line for line, n in zip(own, votes, strict=True) if 2 * n <= len(near) or not near])
+        left = [line for line, n in zip(own, votes, strict=True) if 2 * n <= len(near) or not near]
+        out.append(left if left or not marked[i] else own)
     return out
 
 

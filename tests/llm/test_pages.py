@@ -70,6 +70,14 @@ def test_lines_that_neighbours_share_go(spark):
     assert extract(_pages(spark, [])).count() == 0
 
 
+def test_lines_that_articles_share_go(spark):
+    rng = random.Random(20)
+    own = [f"{prose(rng, 20)}." for _ in range(6)]
+    html = {k: f"<article><p>{own[k]}</p><p>Read more on our site</p></article>" for k in range(6)}
+    got = {r["page_id"]: r["text"] for r in extract(_pages(spark, [f"https://site.net/news/{k}" for k in range(6)], html)).collect()}
+    assert got == dict(enumerate(own))
+
+
 def test_large_sites_are_compared_in_one_order(spark, monkeypatch):
     """Pages alone in their folders, with runs of copies longer than a range."""
     rng = random.Random(21)
