@@ -1,80 +1,33 @@
-"""Late arrivals: events that reached the log after their 15-minute bucket had been reported.
+"""Late arrivals, from the logs of deliveries that carry the time of arrival.
 
-The logs carry no arrival time, but rows are stored in arrival order: a file's
-rows in ``_metadata.row_index`` order, files in name order.  The live check
-reports a bucket once an event of a later bucket has arrived, so an event is
-late when the newest event time seen before it (in arrival order) already lies
-in a later bucket; its delay is how far that newest time is ahead of it.
-
-The running maximum is computed per block of ``block_rows`` consecutive rows
-of a file (a window over one block), plus a carry from the earlier blocks of
-the same file (a window over one row per block) and a carry from all earlier
-files (a window over one row per file).  No step orders a whole file, let
-alone the whole log, in one task, and the block windows and the join of their
-carries share one shuffle on (file, block).
+A 15-minute bucket is reported at the moment it ends.  What is received from
+then on is missing in that report, however little it is late.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.labels import is_feed_action
 from pulseboard.functions.timeparts import BUCKET_SECONDS, DAY, VALID_SINCE, bucket_15m, day_start, ts_lit
 
-BLOCK_ROWS = 1 << 17
-
-
-def _arrival_lateness(df: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    rows = df.select(
-        "time",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_pos"),
-    ).where(F.col("time") >= ts_lit(VALID_SINCE))
-    rows = rows.withColumn("_block", F.floor(F.col("_pos") / F.lit(block_rows)))
-    per_block = rows.groupBy("_file", "_block").agg(F.max("time").alias("_block_max"))
-    earlier_blocks = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = per_block.groupBy("_file").agg(F.max("_block_max").alias("_file_max"))
-    # One row per file: the running maximum over earlier files is small to compute.
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(
-        "_file", "_block", F.max("_block_max").over(earlier_blocks).alias("_block_carry")
-    ).join(per_file.select("_file", F.max("_file_max").over(earlier_files).alias("_file_carry")), "_file")
-    in_block = Window.partitionBy("_file", "_block").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_seen", F.max("time").over(in_block)).join(carry, ["_file", "_block"], "left")
-    newest_before = F.greatest("_seen", "_block_carry", "_file_carry")
-    bucket_end = bucket_15m("time") + F.expr(f"INTERVAL {BUCKET_SECONDS} SECONDS")
-    return seen.select(
-        F.to_date("time").alias("event_day"),
-        (newest_before >= bucket_end).alias("late"),
-        ((F.unix_seconds(newest_before) - F.unix_seconds("time")) / 60.0).alias("delay_minutes"),
-    )
-
-
-def late_arrival_report(feed: DataFrame, messages: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per log and event day: events, late events, their share and delay (minutes)."""
 
-    def per_log(df: DataFrame, log: str) -> DataFrame:
-        late = _arrival_lateness(df, block_rows)
-        return late.groupBy("event_day").agg(
-            F.lit(log).alias("log"),
-            F.count(F.lit(1)).alias("events"),
-            F.count(F.when(F.col("late"), 1)).alias("late_events"),
-            F.max(F.when(F.col("late"), F.col("delay_minutes"))).alias("max_delay_minutes"),
-            F.percentile_approx(F.when(F.col("late"), F.col("delay_minutes")), 0.5).alias("median_delay_minutes"),
-        )
+def late_arrival_report(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per log and event day: deliveries, those received after their bucket's end, and how late these were in seconds.
 
-    both = per_log(feed, "feed").unionByName(per_log(messages, "messages"))
-    return both.select(
-        "log",
-        "event_day",
-        "events",
-        "late_events",
-        F.try_divide(F.col("late_events").cast("double"), F.col("events").cast("double")).alias("late_share"),
-        "max_delay_minutes",
-        "median_delay_minutes",
+    Only views and likes of the feed count; events before 2000 are clock errors.
+    Both logs go through one aggregation; the median is exact.
+    """
+    common = lambda df, log: df.select(F.lit(log).alias("log"), "time", "received_at")
+    both = common(feed.where(is_feed_action("action")), "feed").unionByName(common(messages, "messages"))
+    after = (F.unix_micros("received_at") - F.unix_micros(bucket_15m("time"))) / 1e6 - BUCKET_SECONDS
+    rows = both.where(F.col("time") >= ts_lit(VALID_SINCE)).select("log", F.to_date("time").alias("event_date"), F.when(after >= 0, after).alias("delay"))
+    return rows.groupBy("log", "event_date").agg(
+        F.count("*").alias("events"), F.count("delay").alias("late_events"),
+        F.percentile("delay", 0.5).alias("median_delay"), F.max("delay").alias("max_delay"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators import profiles, quality
 from pulseboard.session import checkpoint_dir, configure, output_root
-from pulseboard.sources import export_lines, sinks, tables
+from pulseboard.sources import export_lines, extract_files, sinks, tables
 
 FEED_CLEAN = "feed_clean"
 FEED_REJECTS = "feed_rejects"
@@ -19,6 +19,8 @@ USER_PROFILES = "user_profiles"
 EXPORT_FEED = "feed_from_exports"
 EXPORT_REJECTS = "export_rejects"
 EXPORT_LOADED = "export_loaded_batches"
+EXTRACT_FEED = "feed_from_extracts"
+EXTRACT_REJECTS = "extract_rejects"
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -92,3 +94,13 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         sinks.replace_partition(new_batches, loaded_path, load=load)
     ingested = spark.read.parquet(feed_path).join(batches, "batch_id", "left_semi")
     return ingested.select("batch_id", "line_no", "user_id", "time", "action", "gender", "age", "os", "source")
+
+
+def extract_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of tab-separated text files into a feed table, bad lines into a quarantine; return the table as written."""
+    configure(spark)
+    root = output_root(spark, folder)
+    lines = extract_files.extract_lines(spark, folder)
+    sinks.overwrite(extract_files.extract_rejects(lines), os.path.join(root, EXTRACT_REJECTS))
+    sinks.overwrite(extract_files.extract_rows(lines), os.path.join(root, EXTRACT_FEED))
+    return sinks.read_table(spark, os.path.join(root, EXTRACT_FEED))

@@ -19,6 +19,7 @@ from pulseboard.sources import sinks, tables
 ALERT_SINK = "alerts"
 ALERT_CHARTS = "alert_charts"
 CHART_SERIES = "alert_chart_series"
+DELIVERIES = ("feed_deliveries", "message_deliveries")
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -26,6 +27,11 @@ def _inputs(spark: SparkSession, data_dir: str):
     return tables.feed(spark, data_dir), tables.messages(spark, data_dir)
 
 
+def _deliveries(spark: SparkSession, data_dir: str):
+    configure(spark)
+    return tuple(tables.read_table(spark, data_dir, name) for name in DELIVERIES)
+
+
 def _as_of(spark, data_dir, as_of):
     return as_timestamp(as_of) if as_of is not None else log_span(spark, data_dir).as_of
 
@@ -189,4 +195,4 @@ def approx_feed_15m(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival.late_arrival_report(*_inputs(spark, data_dir))
+    return arrival.late_arrival_report(*_deliveries(spark, data_dir))

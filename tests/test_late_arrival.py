@@ -1,112 +1,30 @@
-"""Late arrivals equal a row-by-row replay of the stored order, for any block size."""
+"""Late arrivals on the edge of a bucket, twice delivered, or with a clock that runs ahead."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import random
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
-import pytest
 
 from pulseboard.operators import arrival
 from pulseboard.sources import tables
 
-START = dt.datetime(2024, 1, 29, 23, 0)
-
-
-def _times(rng: random.Random, n: int) -> list[dt.datetime]:
-    """Mostly rising event times with stragglers, clock errors and repeats."""
-    out, clock = [], START
-    for i in range(n):
-        clock += dt.timedelta(seconds=rng.randint(0, 240))
-        roll = rng.random()
-        if roll < 0.15:
-            out.append(clock - dt.timedelta(minutes=rng.randint(1, 90)))
-        elif roll < 0.18:
-            out.append(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=i))
-        elif roll < 0.22 and out:
-            out.append(out[-1])
-        else:
-            out.append(clock)
-    return out
-
-
-def _write(folder: str, name: str, frames: list[pd.DataFrame]) -> None:
-    path = tables.table_path(folder, name)
-    os.makedirs(path)
-    types = {"time": pa.timestamp("us"), "gender": pa.int32(), "age": pa.int32()}
-    schema = pa.schema(
-        [(f.name, types.get(f.name, pa.int64() if f.name.endswith("_id") else pa.string()))
-         for f in tables.SCHEMAS[name]]
-    )
-    for i, frame in enumerate(frames):
-        table = pa.Table.from_pandas(frame, schema=schema, preserve_index=False)
-        pq.write_table(table, os.path.join(path, f"{i:03d}.parquet"), row_group_size=23)
-
-
-@pytest.fixture(scope="module")
-def logs(tmp_path_factory):
-    rng = random.Random(7)
-    root = str(tmp_path_factory.mktemp("arrivals"))
-    feed_parts, message_parts = [], []
-    times = _times(rng, 420)
-    for lo, hi in ((0, 130), (130, 131), (131, 420)):
-        chunk = times[lo:hi]
-        feed_parts.append(pd.DataFrame({
-            "user_id": [rng.randint(1, 9) for _ in chunk], "time": chunk, "action": ["view"] * len(chunk),
-            "gender": [1] * len(chunk), "age": [20] * len(chunk), "os": ["iOS"] * len(chunk),
-            "source": ["ads"] * len(chunk),
-        }))
-    mtimes = _times(rng, 150)
-    message_parts.append(pd.DataFrame({
-        "user_id": [rng.randint(1, 9) for _ in mtimes], "reciever_id": [rng.randint(1, 9) for _ in mtimes],
-        "time": mtimes, "gender": [0] * len(mtimes), "age": [40] * len(mtimes), "os": [None] * len(mtimes),
-    }))
-    _write(root, "feed_actions", feed_parts)
-    _write(root, "message_actions", message_parts)
-    return root, feed_parts, message_parts
+DAY = dt.datetime(2026, 3, 2)
 
 
-def _replay(log: str, parts: list[pd.DataFrame]) -> dict:
-    """Walk the rows in stored order, remembering the newest valid time seen so far."""
-    newest, per_day = None, {}
-    for frame in parts:
-        for t in frame["time"]:
-            t = t.to_pydatetime()
-            if t < dt.datetime(2000, 1, 1):
-                continue
-            day = per_day.setdefault(t.date(), {"events": 0, "delays": []})
-            day["events"] += 1
-            bucket_end = t.replace(minute=t.minute - t.minute % 15, second=0, microsecond=0) + dt.timedelta(minutes=15)
-            if newest is not None and newest >= bucket_end:
-                day["delays"].append((newest - t).total_seconds() / 60.0)
-            newest = t if newest is None else max(newest, t)
-    rows = {}
-    for day, v in per_day.items():
-        d = sorted(v["delays"])
-        median = next((x for x in d if sum(y <= x for y in d) >= 0.5 * len(d)), None)
-        rows[(log, day)] = (v["events"], len(d), len(d) / v["events"], max(d) if d else None, median)
-    return rows
+def _at(*clock: int) -> dt.datetime:
+    return DAY + dt.timedelta(hours=clock[0], minutes=clock[1], seconds=clock[2] if len(clock) > 2 else 0)
 
 
-@pytest.mark.parametrize("block_rows", [5, 64, arrival.BLOCK_ROWS])
-def test_late_arrivals_equal_replay(spark, logs, block_rows):
-    root, feed_parts, message_parts = logs
-    got = arrival.late_arrival_report(tables.feed(spark, root), tables.messages(spark, root), block_rows)
-    actual = {
-        (r["log"], r["event_day"]): (
-            r["events"], r["late_events"], r["late_share"], r["max_delay_minutes"], r["median_delay_minutes"]
-        )
-        for r in got.collect()
-    }
-    expected = {**_replay("feed", feed_parts), **_replay("messages", message_parts)}
-    assert actual.keys() == expected.keys()
-    for key, want in expected.items():
-        have = actual[key]
-        assert have[:2] == want[:2], key
-        for h, w in zip(have[2:], want[2:]):
-            assert (h is None and w is None) or abs(h - w) < 1e-9, (key, have, want)
-    assert sum(v[1] for v in expected.values()) > 20
+def test_delays_count_from_the_end_of_the_bucket(spark):
+    feed = [
+        (_at(10, 5), _at(10, 14, 59), "view"), (_at(10, 5), _at(10, 15), " Like"), (_at(10, 5), _at(10, 16), "view"),
+        (_at(10, 5), _at(11, 15), "view"), (_at(10, 20), _at(10, 14), "view"), (_at(10, 5), _at(23, 0), "share"),
+        (dt.datetime(1970, 1, 1), _at(10, 0), "view"), (_at(23, 59), _at(24, 0, 30), "view"), (_at(30, 0), _at(30, 1), "view"),
+    ]
+    rows = [(1, time, action, 1, 20, "iOS", "ads", received) for time, received, action in feed]
+    messages = spark.createDataFrame([(1, None, _at(0, 0), 1, 20, "iOS", _at(72, 15))] * 2, tables.SCHEMAS["message_deliveries"])
+    got = arrival.late_arrival_report(spark.createDataFrame(rows, tables.SCHEMAS["feed_deliveries"]), messages)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("feed", DAY.date(), 6, 4, 45.0, 3600.0),
+        ("feed", DAY.date() + dt.timedelta(days=1), 1, 0, None, None),
+        ("messages", DAY.date(), 2, 2, 259200.0, 259200.0),
+    ]
