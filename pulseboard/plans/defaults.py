@@ -52,7 +52,7 @@ class LogSpan:
 _SPANS: dict[tuple, LogSpan] = {}
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+def fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     """Identifies the logs' current content without reading it: paths, file counts, bytes and modification times."""
     stamps = []
     for name in LOGS:
@@ -68,7 +68,7 @@ def log_span(spark: SparkSession, data_dir: str) -> LogSpan:
     Remembered per session while the logs have the same files, so a series of
     jobs over the same logs computes it once.
     """
-    key = _fingerprint(spark, data_dir)
+    key = fingerprint(spark, data_dir)
     if key not in _SPANS:
         _SPANS[key] = _scan_span(spark, data_dir)
     return _SPANS[key]

@@ -249,11 +249,14 @@ USER_DAY_SCHEMA = "user_id bigint, event_date date, views bigint, likes bigint"
 def stream_feed_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and likes per user and day, kept up to date as feed events stream in.
 
-    Each micro-batch stores the new totals of the keys that changed.  Totals
-    only grow, so a key's greatest are its newest, and reading merges them.
+    Each micro-batch stores the new totals of the keys that changed, then
+    replaces the days it touched in the table, which has one row per key.
+    Totals only grow, so a key's greatest are its newest.  The table is always
+    made from the stored changes, so a repeated micro-batch leaves it the same.
     Days leave the state once no event of theirs can still arrive.
     """
     table, ckpt = _paths(spark, data_dir, "feed_user_day")
+    changes = os.path.join(os.path.dirname(table), "changes")
     rows = _valid(_stream(spark, data_dir, "feed_actions")).where(is_feed_action("action"))
     totals = (
         rows.withWatermark("time", LATENESS)
@@ -264,9 +267,16 @@ def stream_feed_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("user_id", F.to_date("w.start").alias("event_date"), "views", "likes")
     )
-    _run(totals.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(table)), ckpt)
-    changes = _read_batches(spark, table, spark.createDataFrame([], USER_DAY_SCHEMA).schema)
-    return changes.groupBy("user_id", "event_date").agg(F.max("views").alias("views"), F.max("likes").alias("likes"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        sinks.replace_partitions(batch.withColumn("micro_batch", F.lit(batch_id)), changes, ("event_date", "micro_batch"))
+        stored = batch.sparkSession.read.schema(f"{USER_DAY_SCHEMA}, micro_batch bigint").parquet(changes)
+        days = [r[0] for r in stored.where(F.col("micro_batch") == batch_id).select("event_date").distinct().collect()]
+        newest = stored.where(F.col("event_date").isin(days)).groupBy("user_id", "event_date").agg(F.max("views").alias("views"), F.max("likes").alias("likes"))
+        sinks.replace_partitions(newest, table, ("event_date",))
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), ckpt)
+    return _read_batches(spark, table, spark.createDataFrame([], USER_DAY_SCHEMA).schema)
 
 
 # ------------------------------------------------------------------ de-duplication
@@ -335,6 +345,47 @@ def _split_logs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feed, messages
 
 
+def _clock(spark: SparkSession, root: str) -> DataFrame:
+    """``log, day, micro_batch, newest``: what each micro-batch has landed."""
+    return spark.read.schema("log string, day date, newest timestamp, micro_batch bigint").parquet(os.path.join(root, "_clock"))
+
+
+def _complete_until(seen: DataFrame) -> dt.datetime:
+    """No log is expected to bring events from before this time."""
+    slower = seen.groupBy("log").agg(F.max("newest").alias("t")).agg(
+        F.count("*").alias("logs"), F.date_format(F.min("t"), "yyyy-MM-dd HH:mm:ss").alias("t")
+    ).first()
+    return as_timestamp(slower["t"]) - LATENESS_DELTA if slower["logs"] == 2 else VALID_SINCE
+
+
+def _landed_days(spark: SparkSession, root: str, days: list[dt.date]) -> tuple[DataFrame, DataFrame]:
+    """The feed events and messages of some days, as far as they have arrived."""
+    rows = spark.read.schema(_LANDED + ", day date").parquet(os.path.join(root, "landed"))
+    return _split_logs(rows.where(F.col("day").isin(days)))
+
+
+def _land(spark: SparkSession, data_dir: str, job: str, write_days, finish: bool) -> str:
+    """Stream both logs into one table by day; call ``write_days(root, ended)`` after each micro-batch and at the end."""
+    root, ckpt = _paths(spark, data_dir, job)
+    landed = os.path.join(root, "landed")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"day": F.to_date("time"), "micro_batch": F.lit(batch_id)})
+        sinks.replace_partitions(rows, landed, ("day", "micro_batch"))
+        stored = spark.read.schema(_LANDED + ", day date, micro_batch bigint").parquet(landed)
+        clock = stored.where(F.col("micro_batch") == batch_id).groupBy("log", "micro_batch", "day").agg(F.max("time").alias("newest"))
+        sinks.replace_partitions(clock, os.path.join(root, "_clock"), ("micro_batch",))
+        write_days(root, False)
+
+    both = _common_rows(
+        _valid(_stream(spark, data_dir, "feed_actions")), _valid(_stream(spark, data_dir, "message_actions"))
+    )
+    _run(both.writeStream.foreachBatch(step), ckpt)
+    if finish and sinks.table_exists_any(spark, os.path.join(root, "_clock")):
+        write_days(root, True)
+    return root
+
+
 def _roll_up_days(spark: SparkSession, root: str, ended: bool) -> None:
     """Write the roll-up of every landed day that is final, and record it; with ``ended`` also that of all other days.
 
@@ -342,15 +393,9 @@ def _roll_up_days(spark: SparkSession, root: str, ended: bool) -> None:
     lateness bound.  Days and the newest events come from the small clock table
     (one row per log, micro-batch and day); only the days to write are read.
     """
-    clock, landed, target, done = (os.path.join(root, p) for p in ("_clock", "landed", "dimension_daily", "_closed_days"))
-    if not sinks.table_exists_any(spark, clock):
-        return
-    seen = spark.read.parquet(clock)
-    slower = seen.groupBy("log").agg(F.max("newest").alias("t")).agg(
-        F.count("*").alias("logs"), F.date_format(F.min("t"), "yyyy-MM-dd HH:mm:ss").alias("t")
-    ).first()
-    complete_until = as_timestamp(slower["t"]) - LATENESS_DELTA if slower["logs"] == 2 else VALID_SINCE
-    written = set()
+    target, done = os.path.join(root, "dimension_daily"), os.path.join(root, "_closed_days")
+    seen = _clock(spark, root)
+    complete_until, written = _complete_until(seen), set()
     if sinks.table_exists_any(spark, done):
         written = {r["event_date"] for r in spark.read.parquet(done).collect()}
     todo = sorted({r["day"] for r in seen.select("day").distinct().collect()} - written)
@@ -358,10 +403,8 @@ def _roll_up_days(spark: SparkSession, root: str, ended: bool) -> None:
     days = todo if ended else final
     if not days:
         return
-    rows = spark.read.schema(_LANDED + ", day date").parquet(landed).where(F.col("day").isin(days))
-    feed, messages = _split_logs(rows)
     out = (
-        rollup.dimension_rollup_days(feed, messages, days[0], days[-1])
+        rollup.dimension_rollup_days(*_landed_days(spark, root, days), days[0], days[-1])
         .where(F.col("event_date").isin(days))
         .select(*tables.DIMENSION_SCHEMA.fieldNames())
     )
@@ -378,24 +421,50 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, finish: bool = True)
     remaining days are written too, as they stand when the input ends; they are
     not recorded as final, so a later run with more input computes them anew.
     """
-    root, ckpt = _paths(spark, data_dir, "daily_rollup")
-    landed = os.path.join(root, "landed")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns({"day": F.to_date("time"), "micro_batch": F.lit(batch_id)})
-        sinks.replace_partitions(rows, landed, ("day", "micro_batch"))
-        stored = spark.read.schema(_LANDED + ", day date, micro_batch bigint").parquet(landed)
-        clock = stored.where(F.col("micro_batch") == batch_id).groupBy("log", "micro_batch", "day").agg(F.max("time").alias("newest"))
-        sinks.replace_partitions(clock, os.path.join(root, "_clock"), ("micro_batch",))
-        _roll_up_days(spark, root, ended=False)
-
-    both = _common_rows(
-        _valid(_stream(spark, data_dir, "feed_actions")), _valid(_stream(spark, data_dir, "message_actions"))
-    )
-    _run(both.writeStream.foreachBatch(step), ckpt)
-    if finish:
-        _roll_up_days(spark, root, ended=True)
+    root = _land(spark, data_dir, "daily_rollup", lambda folder, ended: _roll_up_days(spark, folder, ended), finish)
     target = os.path.join(root, "dimension_daily")
     if not sinks.table_exists_any(spark, target):
         return spark.createDataFrame([], tables.DIMENSION_SCHEMA)
     return spark.read.schema(tables.DIMENSION_SCHEMA).parquet(target).select(*tables.DIMENSION_SCHEMA.fieldNames())
+
+
+# ------------------------------------------------------------------ merged user-day table
+
+
+CUBE_SCHEMA = (
+    "user_id bigint, event_date date, gender_label string, age_band string, os string, views bigint, likes bigint, "
+    "messages_received bigint, messages_sent bigint, users_received bigint, users_sent bigint"
+)
+
+
+def _merge_days(spark: SparkSession, root: str, ended: bool) -> None:
+    """Write the merged user rows of each closed day that has new events since it was last written.
+
+    ``_written`` has the newest micro-batch that a day was written with, so
+    events that come after a day has closed replace that day.  It is written
+    after the rows: a run that was cut short writes its days again.
+    """
+    target, written = os.path.join(root, "user_day_cube"), os.path.join(root, "_written")
+    seen = _clock(spark, root)
+    newest = seen.groupBy(F.col("day").alias("event_date")).agg(F.max("micro_batch").cast("long").alias("micro_batch"))
+    if sinks.table_exists_any(spark, written):
+        newest = newest.join(spark.read.schema("micro_batch bigint, event_date date").parquet(written), ["event_date", "micro_batch"], "left_anti")
+    until = _complete_until(seen)
+    todo = {r["event_date"]: r["micro_batch"] for r in newest.collect() if ended or day_start(r["event_date"]) + DAY <= until}
+    if todo:
+        days = sorted(todo)
+        cube = rollup.user_day_cubes(*_landed_days(spark, root, days), days[0], days[-1])
+        # A day whose events are neither views, likes nor messages has no rows; it cannot have had any before.
+        sinks.replace_partitions(cube, target, ("event_date",))
+        sinks.replace_partitions(spark.createDataFrame(list(todo.items()), "event_date date, micro_batch bigint"), written, ("event_date",))
+
+
+def stream_user_day_cube(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
+    """Feed and message metrics per user, day and profile, with one row per key, whichever log lags.
+
+    A day is written once neither log is expected to bring events of it, and
+    again if one does.  ``finish`` says that both inputs have ended, which
+    closes all days.
+    """
+    root = _land(spark, data_dir, "user_day_cube", lambda folder, ended: _merge_days(spark, folder, ended), finish)
+    return _read_batches(spark, os.path.join(root, "user_day_cube"), spark.createDataFrame([], CUBE_SCHEMA).schema)

@@ -69,6 +69,8 @@ def test_stream_user_day_dedup_and_rollup_equal_batch(spark, arriving):
     for _ in range(2):
         assert _rows(jobs.stream_feed_user_day(spark, arriving)) == _rows(user_days)
         assert _rows(jobs.stream_feed_dedup(spark, arriving)) == _rows(valid.distinct())
+    table = spark.read.parquet(os.path.join(output_root(spark, arriving), "streams", "feed_user_day", "table"))
+    assert _rows(table.select(*user_days.columns)) == _rows(user_days)
     expected = rollup.dimension_rollup_days(feed, messages, "2026-03-02", "2026-03-29")
     assert _rows(jobs.stream_daily_rollup(spark, arriving)) == _rows(expected)
 
@@ -124,3 +126,27 @@ def test_results_follow_input_that_keeps_arriving(spark, arriving, tmp_path, mon
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_user_day_cube_whichever_log_lags(spark, arriving, tmp_path):
+    """One log is ahead, then the other; a closed day gets another event; runs without new input change nothing."""
+    data = str(tmp_path / "logs")
+    steps = [("feed_actions", [0, 1]), ("message_actions", [0]), ("message_actions", [1, 2]), ("feed_actions", [2])]
+    for k, (name, parts) in enumerate(steps):
+        _give(arriving, data, name, parts)
+        if k == 0:
+            continue
+        expected = rollup.user_day_cubes(tables.feed(spark, data), tables.messages(spark, data), "2026-03-02", "2026-03-29")
+        for finish in (False, True, True):
+            got = jobs.stream_user_day_cube(spark, data, finish)
+            if finish:
+                assert _rows(got.select(*expected.columns)) == _rows(expected)
+    table = os.path.join(output_root(spark, data), "streams", "user_day_cube", "table", "user_day_cube")
+    assert spark.read.parquet(table).groupBy("user_id", "event_date", "gender_label", "age_band", "os").count().where("count > 1").isEmpty()
+
+    late = tables.feed(spark, data).where("time >= '2026-03-03' AND time < '2026-03-04' AND action = 'view'").limit(1)
+    late.coalesce(1).write.parquet(str(tmp_path / "late"))
+    part = next(f for f in os.listdir(tmp_path / "late") if f.endswith(".parquet"))
+    shutil.copy(tmp_path / "late" / part, os.path.join(tables.table_path(data, "feed_actions"), "late.parquet"))
+    again = rollup.user_day_cubes(tables.feed(spark, data), tables.messages(spark, data), "2026-03-02", "2026-03-29")
+    assert _rows(jobs.stream_user_day_cube(spark, data, finish=False).select(*again.columns)) == _rows(again)
