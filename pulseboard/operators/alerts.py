@@ -130,14 +130,14 @@ def alert_chart_series(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame
 # ---------------------------------------------------------------- history
 
 
-def _by_series_day(series: DataFrame) -> DataFrame:
+def by_series_day(series: DataFrame) -> DataFrame:
     """Copy each bucket row to its own date and the next: the two runs' series it belongs to."""
     return series.withColumn(
         "series_day", F.explode(F.array(F.to_date("ts"), F.date_add(F.to_date("ts"), 1)))
     )
 
 
-def _own_run(df: DataFrame, first_day, last_day) -> DataFrame:
+def own_run(df: DataFrame, first_day, last_day) -> DataFrame:
     """Keep, for each bucket, the copy in the series of the run just after it closed."""
     run_day = F.to_date(F.col("ts") + F.expr(f"INTERVAL {BUCKET_SECONDS} SECONDS"))
     day = F.to_date("ts")
@@ -146,7 +146,7 @@ def _own_run(df: DataFrame, first_day, last_day) -> DataFrame:
     )
 
 
-def _history_range(first_day, last_day):
+def history_range(first_day, last_day):
     lo, hi = day_range(as_date(first_day) - DAY, last_day)
     return lo, hi
 
@@ -155,7 +155,7 @@ def _history_alerts(bands: DataFrame, first_day, last_day) -> DataFrame:
     keys = ("series_day",)
     w = Window.partitionBy(*keys, "metric").orderBy("ts")
     rows = bands.withColumn("previous", F.lag("value").over(w))
-    return _own_run(rows, first_day, last_day).select(
+    return own_run(rows, first_day, last_day).select(
         "metric",
         "ts",
         breach().cast("int").alias("is_alert"),
@@ -175,14 +175,14 @@ def feed_alert_history_from_buckets(
     Buckets of first_day - 1 must be present too: they are the start of the
     first day's series.
     """
-    series = _by_series_day(metrics_long(bucket_rows, FEED_SERIES))
+    series = by_series_day(metrics_long(bucket_rows, FEED_SERIES))
     bands = iqr_bands(series, a=a, n=n, keys=("series_day",), centred=False)
     return _history_alerts(bands, first_day, last_day)
 
 
 def feed_alert_history(feed: DataFrame, first_day, last_day, a: float = FEED_A, n: int = FEED_N) -> DataFrame:
     """For every feed bucket of first_day..last_day: the alert row of the run just after it closed."""
-    lo, hi = _history_range(first_day, last_day)
+    lo, hi = history_range(first_day, last_day)
     return feed_alert_history_from_buckets(feed_buckets(feed, lo, hi), first_day, last_day, a, n)
 
 
@@ -190,7 +190,7 @@ def message_alert_history(
     messages: DataFrame, first_day, last_day, a: float = MESSAGE_A, n: int = MESSAGE_N
 ) -> DataFrame:
     """For every message bucket of first_day..last_day: the alert row of the run just after it closed."""
-    lo, hi = _history_range(first_day, last_day)
+    lo, hi = history_range(first_day, last_day)
     return message_alert_history_from_buckets(message_buckets(messages, lo, hi), first_day, last_day, a, n)
 
 
@@ -202,7 +202,7 @@ def message_alert_history_from_buckets(
     A run's standard deviation covers its own series only: all rows before
     the bucket since 00:00 of the previous day.
     """
-    series = _by_series_day(metrics_long(bucket_rows, MESSAGE_SERIES))
+    series = by_series_day(metrics_long(bucket_rows, MESSAGE_SERIES))
     w = Window.partitionBy("series_day", "metric").orderBy("ts")
     previous_n = w.rowsBetween(-n, -1)
     rolling = F.when(F.count("value").over(previous_n) == n, F.avg("value").over(previous_n))

@@ -52,30 +52,30 @@ class LogSpan:
 _SPANS: dict[tuple, LogSpan] = {}
 
 
-def fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+def fingerprint(spark: SparkSession, data_dir: str, logs=LOGS) -> tuple:
     """Identifies the logs' current content without reading it: paths, file counts, bytes and modification times."""
     stamps = []
-    for name in LOGS:
+    for name in logs:
         p, fs = sinks._hadoop_path(spark, tables.table_path(data_dir, name))
         files = fs.getContentSummary(p)
         stamps.append((p.toString(), files.getFileCount(), files.getLength(), fs.getFileStatus(p).getModificationTime()))
     return (spark.sparkContext.applicationId, *stamps)
 
 
-def log_span(spark: SparkSession, data_dir: str) -> LogSpan:
-    """Earliest and latest valid event time over the feed and message logs.
+def log_span(spark: SparkSession, data_dir: str, logs=LOGS) -> LogSpan:
+    """Earliest and latest valid event time over a feed and a message log.
 
     Remembered per session while the logs have the same files, so a series of
     jobs over the same logs computes it once.
     """
-    key = fingerprint(spark, data_dir)
+    key = fingerprint(spark, data_dir, logs)
     if key not in _SPANS:
-        _SPANS[key] = _scan_span(spark, data_dir)
+        _SPANS[key] = _scan_span(spark, data_dir, logs)
     return _SPANS[key]
 
 
-def _scan_span(spark: SparkSession, data_dir: str) -> LogSpan:
-    logs = [tables.read_table(spark, data_dir, name).select(F.lit(name).alias("log"), "time") for name in LOGS]
+def _scan_span(spark: SparkSession, data_dir: str, names) -> LogSpan:
+    logs = [tables.read_table(spark, data_dir, name).select(F.lit(name).alias("log"), "time") for name in names]
     text = lambda time: F.date_format(time, "yyyy-MM-dd HH:mm:ss")
     rows = (
         logs[0].unionByName(logs[1]).where(F.col("time") >= ts_lit(VALID_SINCE))
@@ -84,4 +84,4 @@ def _scan_span(spark: SparkSession, data_dir: str) -> LogSpan:
     lows, highs = ([dt.datetime.fromisoformat(r[c]) for r in rows] for c in ("lo", "hi"))
     if not rows:
         raise ValueError(f"No events in the logs of {data_dir}.")
-    return LogSpan(min(lows), max(highs), min(highs) - LATENESS if len(rows) == len(LOGS) else VALID_SINCE)
+    return LogSpan(min(lows), max(highs), min(highs) - LATENESS if len(rows) == len(names) else VALID_SINCE)

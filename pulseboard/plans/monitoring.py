@@ -9,16 +9,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseboard.functions.timeparts import as_timestamp, day_range
+from pulseboard.operators import alert_causes as causes
+from pulseboard.operators import alert_revisions as revisions
 from pulseboard.operators import alerts, approx, arrival, bands, buckets
-from pulseboard.plans.defaults import log_span
+from pulseboard.plans.defaults import LOGS, log_span
 from pulseboard.session import checkpoint_dir, configure, output_root
 from pulseboard.sources import sinks, tables
 
 ALERT_SINK = "alerts"
 ALERT_CHARTS = "alert_charts"
 CHART_SERIES = "alert_chart_series"
+REVISIONS = "alert_revisions"
+REVISED_ALERTS = "revised_alerts"
 DELIVERIES = ("feed_deliveries", "message_deliveries")
 
 
@@ -40,9 +45,9 @@ def _run_of(as_of) -> dict[str, str]:
     return {"as_of": as_timestamp(as_of).strftime("%Y%m%dT%H%M")}
 
 
-def _days(spark, data_dir, first_day, last_day):
+def _days(spark, data_dir, first_day, last_day, logs=LOGS):
     if first_day is None or last_day is None:
-        span = log_span(spark, data_dir)
+        span = log_span(spark, data_dir, logs)
         return first_day or span.first_day, last_day or span.last_day
     return first_day, last_day
 
@@ -196,3 +201,22 @@ def approx_feed_15m(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival.late_arrival_report(*_deliveries(spark, data_dir))
+
+
+def alert_revisions(spark: SparkSession, data_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """Write what each check saw beside what all deliveries give, and a list of the alerts that differ; return the former."""
+    days = _days(spark, data_dir, first_day, last_day, DELIVERIES)
+    root = output_root(spark, data_dir)
+    sinks.overwrite(revisions.alert_revisions(*_deliveries(spark, data_dir), *days), os.path.join(root, REVISIONS))
+    rows = sinks.read_table(spark, os.path.join(root, REVISIONS))
+    kind = F.when(F.col("alert_full") == 1, "missed").otherwise("false alarm")
+    sinks.overwrite(rows.where("alert_seen != alert_full").withColumn("revision", kind), os.path.join(root, REVISED_ALERTS))
+    return rows
+
+
+def alert_causes(spark: SparkSession, data_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """The combinations of age, gender, device and channel behind each alert on views or likes."""
+    feed, _ = _inputs(spark, data_dir)
+    days = _days(spark, data_dir, first_day, last_day)
+    checkpoint_dir(spark)
+    return causes.alert_causes(causes.bucket_groups(feed, *days).checkpoint(), *days)
