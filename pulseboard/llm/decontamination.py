@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tables import read, small, stored, without
+from pulseboard.llm.tables import read, row_key, small, stored, without
 from pulseboard.llm.tokens import mix, odd_numbers, pieces, span_hashes, text_bytes
 
 WINDOW = 8
@@ -168,8 +168,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark question; rows without an id stay."""
-    leaks = find_leaks(docs, benchmark).where("doc_id IS NOT NULL").select("doc_id").distinct()
+    """The documents that hold no benchmark question.  Each row is searched by itself, whatever its id."""
+    leaks = find_leaks(docs.select(row_key().alias("row"), "text"), benchmark, "row").select("row").distinct()
     return without(docs, stored(leaks))
 
 

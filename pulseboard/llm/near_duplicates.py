@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.components import components, local_labels
 from pulseboard.llm.groups import in_blocks, whole_groups
-from pulseboard.llm.tables import read, stored, without
+from pulseboard.llm.tables import read, row_key, stored, without
 from pulseboard.llm.tokens import Words, mix, odd_numbers, pieces, shingles, sums, words
 
 WORDS = 5
@@ -265,17 +265,20 @@ def _same_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each class, the one with the smallest id stays.
 
-    Documents that match nothing stay, as do rows without an id.  If an id
-    occurs in several rows, one of its rows stays.
+    Documents that match nothing stay.  Rows are told apart by id and text: a
+    row without an id stays only if its class has no row with one, and of rows
+    that repeat both, one stays.
     """
-    found = stored(jaccard_join(docs))
-    copies = found.where("id != class_id").select(F.col("id").alias("doc_id")).distinct()
-    left = without(docs, stored(copies))
-    repeated = stored(found.where("id = class_id AND n_copies > 1").groupBy(F.col("id").alias("doc_id")).count().where("count > 1"))
+    found = stored(jaccard_join(docs.withColumn("row", row_key()), "row"))
+    left = without(docs, stored(found.where("id != class_id").select(F.col("id").alias("row")).distinct()))
+    chosen = found.where("id = class_id AND n_copies > 1").groupBy(F.col("id").alias("row")).count()
+    repeated = stored(chosen.where("count > 1").select("row"))
     if repeated.isEmpty():
         return left
-    once = left.join(repeated.drop("count"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return without(left, repeated.drop("count")).unionByName(once.select(docs.columns))
+    rest = without(left, repeated)
+    key = row_key("docs.doc_id", "docs.text") == F.col("again.row")
+    once = left.alias("docs").join(repeated.alias("again"), key, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.unionByName(once)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tables import read, small, stored, without
+from pulseboard.llm.tables import read, row_key, small, stored, without
 
 SPACES = "[ \\t-\\r]"
 SYMBOLS = "#*$%&|<>"
@@ -29,7 +29,7 @@ CONSISTENCY = 1.41
 REJECT = 25.7
 #: Texts of n words count with n / (n + SHORT) of their squared distance: averages of few words vary more.
 SHORT = 100
-#: Groups of fewer texts share the estimate of their language, or of all texts.
+#: Smaller groups are judged by the estimate of all texts of their language, or of all texts if these are few too.
 LEAST_GROUP = 200
 STEPS = 3
 
@@ -157,12 +157,22 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     return estimate
 
 
+def _cohorts(sizes: DataFrame) -> DataFrame:
+    """For each language and source: the ``cohort`` that its texts are judged by, and those that they count in."""
+    own, language, every = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang")), F.lit("all")
+    totals = sizes.groupBy("lang").agg(F.sum("count").alias("of_lang"))
+    return sizes.join(totals, "lang").select(
+        "lang", "source", F.array(own, language, every).alias("member_of"),
+        F.when(F.col("count") >= LEAST_GROUP, own).when(F.col("of_lang") >= LEAST_GROUP, language).otherwise(every).alias("cohort"),
+    )
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, statistics, base_failed, distance and kept.
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words repeated.
     ``kept`` is false for these and for outliers among the texts of the same
-    language and source.  Null or missing texts have no words and fail; a null
+    language and source; a source with few texts is compared with its language.  Null or missing texts have no words and fail; a null
     language or source forms a group of its own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -173,16 +183,12 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         counted.withColumns(_vector(F.col("text"))).drop("text")
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     )
-    sizes = measured.where("NOT base_failed").groupBy("lang", "source").count()
-    totals = sizes.groupBy("lang").agg(F.sum("count").alias("of_lang"))
-    cohorts = sizes.join(totals, "lang").select(
-        "lang", "source",
-        F.when(F.col("count") >= LEAST_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(F.col("of_lang") >= LEAST_GROUP, F.to_json(F.struct("lang")))
-        .otherwise("all").alias("cohort"),
-    )
-    placed = measured.join(small(stored(cohorts)), ["lang", "source"], "left")
-    vectors = placed.where("NOT base_failed").select("cohort", *VECTOR)
+    cohorts = stored(_cohorts(measured.where("NOT base_failed").groupBy("lang", "source").count()))
+    judged_by = cohorts.select("lang", "source", "cohort")
+    placed = measured.join(small(judged_by), ["lang", "source"], "left")
+    # A text counts in the estimates of its group, its language and all texts, as far as some group is judged by them.
+    counts_in = cohorts.select("lang", "source", F.explode("member_of").alias("cohort")).join(judged_by.select("cohort").distinct(), "cohort", "left_semi")
+    vectors = measured.where("NOT base_failed").join(small(counts_in), ["lang", "source"]).select("cohort", *VECTOR)
     estimates = small(stored(robust_estimates(vectors)))
     far = _distance() * F.col("n_words") / (F.col("n_words") + SHORT)
     return placed.join(estimates, "cohort", "left").select(
@@ -194,8 +200,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules.  An id with a rejected row goes as a whole; rows without an id stay."""
-    rejected = judge(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    """The documents that pass the quality rules.  Each row is judged by its own text, whatever its id."""
+    rejected = judge(docs.withColumn("row", row_key()), "row").where("NOT kept").select("row").distinct()
     return without(docs, stored(rejected))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.session import checkpoint_dir
@@ -33,6 +33,12 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is not in the stored table ``ids`` (one column, named as the id)."""
-    return docs.join(small(ids), id_col, "left_anti").select(docs.columns)
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Tells the rows of a table apart by id and text, since ids may be null or occur twice; rows without an id come last."""
+    text = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    return F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), text.alias("text"))
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is not in the stored table ``rows`` (one column, ``row``)."""
+    return docs.alias("docs").join(small(rows).alias("gone"), row_key("docs.doc_id", "docs.text") == F.col("gone.row"), "left_anti")

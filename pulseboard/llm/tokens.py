@@ -31,7 +31,7 @@ def odd_numbers(n: int, seed: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)) | np.uint64(1)
 
 
-_BYTE_VALUE = odd_numbers(256, 11)
+_BYTE_VALUE = mix(odd_numbers(256, 11))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,15 +58,17 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = PIECE_BYTES
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes; spans are non-empty, ordered and do not overlap."""
+    """A 64-bit hash of each span's bytes; spans are non-empty, ordered and do not overlap.
+
+    Each byte's value is multiplied by a random number for its place.  Powers of
+    one number would give some long regular texts the same hash.
+    """
     lengths = ends - starts
     if not len(lengths):
         return np.zeros(0, np.uint64)
     first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     inside = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    powers = np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64)
-    powers[0] = 1
-    terms = _BYTE_VALUE[data[inside + np.repeat(starts, lengths)]] * np.multiply.accumulate(powers)[inside]
+    terms = _BYTE_VALUE[data[inside + np.repeat(starts, lengths)]] * odd_numbers(int(lengths.max()), 13)[inside]
     return mix(np.add.reduceat(terms, first) + lengths.astype(np.uint64))
 
 

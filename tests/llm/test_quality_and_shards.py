@@ -7,9 +7,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pulseboard.llm.quality import judge, keep_good
+from pulseboard.llm.quality import CONSISTENCY, CORE, STEPS, VECTOR, judge, keep_good, robust_estimates
 from pulseboard.llm.sharding import kd_shards, with_shards
 from tests.llm.tables import documents, odd_documents, prose
 
@@ -47,6 +49,45 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert keep_good(documents(spark, good + junk)).count() == sum(kept.values())
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    """A source of junk alone has no good texts to compare with, nor does one of a few good ones."""
+    rng = random.Random(9)
+    good = lambda n: [". ".join(prose(rng, 12).capitalize() for _ in range(rng.randrange(4, 40))) for _ in range(n)]
+    junk = [" ".join(rng.choice(["$$$", "###", "<<>>", "|*|", "WIN", "NOW!!!"]) + str(rng.random()) for _ in range(80)) for _ in range(50)]
+    groups = [("web", good(600)), ("spam", junk), ("notes", good(50)), ("mixed", good(25) + junk[:25])]
+    docs = documents(spark, [])
+    for k, (source, texts) in enumerate(groups):
+        docs = docs.unionByName(documents(spark, texts, 1000 * k, source=source))
+    kept = Counter((r["doc_id"] // 1000, r["doc_id"] % 1000 >= 25) for r in judge(docs).where("kept").collect())
+    assert kept[1, False] == kept[1, True] == kept[3, True] == 0
+    assert kept[2, False] + kept[2, True] >= 49 and kept[3, False] >= 24
+
+
+def test_estimate_equals_a_plain_one(spark):
+    """Centre and covariance of the core, against the same steps in NumPy."""
+    rng = np.random.default_rng(3)
+    names = list(VECTOR)
+    rows = rng.normal(size=(4000, 5)) @ rng.normal(size=(5, 5)) + 3
+    rows[:400] += 40
+    frame = spark.createDataFrame([("a", *map(float, row)) for row in rows], ["cohort", *names])
+    got = robust_estimates(frame).first()
+    centre, spread = np.median(rows, axis=0), np.diag(np.subtract(*np.percentile(rows, [75, 25], axis=0)) / 1.349)
+    for _ in range(STEPS):
+        distance = (np.linalg.solve(spread, (rows - centre).T) ** 2).sum(axis=0)
+        core = rows[distance <= np.quantile(distance, CORE)]
+        centre = core.mean(axis=0)
+        spread = np.linalg.cholesky(np.cov(core.T, bias=True) * CONSISTENCY + np.diag([v**2 for v in VECTOR.values()]))
+    assert [got[f"mean_{n}"] for n in names] == pytest.approx(centre, abs=0.05)
+    assert [got[f"l_{i}_{j}"] for i in range(5) for j in range(i + 1)] == pytest.approx([spread[i, j] for i in range(5) for j in range(i + 1)], abs=0.05)
+
+
+def test_rows_are_judged_by_their_text_not_their_id(spark):
+    rng = random.Random(10)
+    good = [prose(rng, 60) for _ in range(5)]
+    rows = documents(spark, [(1, good[0]), (1, "too short"), (None, "short"), (None, good[1]), (2, None), (3, good[2])])
+    assert sorted(r["text"] for r in keep_good(rows).collect()) == sorted(good[:3])
+
+
 def test_odd_rows_of_quality_rules(spark):
     rows = odd_documents(spark)
     assert judge(rows).count() == rows.count()
