@@ -6,6 +6,9 @@ again, until every leaf holds its share of the bytes.  A median is found by
 narrowing: bytes are summed in bins of the node's range, the bin that holds the
 median becomes the range, and so on, so a pass returns one row per node
 whatever the number of documents.
+
+Equal texts stay together.  Large groups of them are placed first, each whole in
+the emptiest shard, and the tree deals the other documents by the room that is left.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ DIMENSIONS = ("lang", "source", "length")
 VALUE_BITS = 20
 BINS = 1 << 10
 PASSES = 7
-#: A group of equal texts stays together up to this part of a shard.
+#: Groups of equal texts from this part of a shard on are placed before the others; there are at most SHARDS / GROUP_SHARE.
 GROUP_SHARE = 0.05
 #: Documents numbered by one task at a time.
 SLOT_BLOCK = 50_000
@@ -33,28 +36,36 @@ def _coordinate(value: Column, tie: Column) -> Column:
     return F.shiftleft(value, 62 - VALUE_BITS).bitwiseOR(F.shiftrightunsigned(tie, VALUE_BITS + 2))
 
 
-def _points(rows: DataFrame, shard_bytes: float) -> DataFrame:
-    """Rows with one long per dimension.  Equal texts have equal coordinates unless the group is large."""
-    groups = rows.groupBy("text_hash", "text_crc32").agg(
-        F.sum("size").alias("group_bytes"), F.min("lang").alias("lang"), F.min("source").alias("source")
-    )
+def _large_groups(groups: DataFrame, total: int, shards: int) -> tuple[dict[tuple, int], list[float]]:
+    """The shard of each large group that fits into one, and the room that is left in each shard."""
+    room = [total / shards] * shards
+    large = groups.where((F.col("group_bytes") > GROUP_SHARE * total / shards) & (F.col("group_bytes") <= total / shards))
+    placed = {}
+    for r in sorted(large.select("text_hash", "text_crc32", "group_bytes").collect(), key=lambda r: (-r["group_bytes"], r["text_hash"])):
+        emptiest = max(range(shards), key=room.__getitem__)
+        placed[r["text_hash"], r["text_crc32"]] = emptiest
+        room[emptiest] -= r["group_bytes"]
+    return placed, [max(x, 0.0) for x in room]
+
+
+def _points(rows: DataFrame, groups: DataFrame, shard_bytes: float) -> DataFrame:
+    """Rows with one long per dimension.  Equal texts have equal coordinates unless they fill more than a shard."""
     name = lambda c: F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(c), F.lit(""))), 64 - VALUE_BITS)
     length = F.least(F.lit((1 << VALUE_BITS) - 1), (F.log2("size") * (1 << (VALUE_BITS - 6))).cast("long"))
-    together = F.col("group_bytes") <= GROUP_SHARE * shard_bytes
-    tie = F.when(together, F.xxhash64("text_hash", "text_crc32")).otherwise(F.xxhash64("text_hash", "row"))
+    tie = F.when(F.col("group_bytes") <= shard_bytes, F.xxhash64("text_hash", "text_crc32")).otherwise(F.xxhash64("text_hash", "row"))
     return (
         rows.drop("lang", "source").join(groups, ["text_hash", "text_crc32"])
         .withColumn("tie", tie)
         .select(
-            "row", "id", "size", "text_crc32",
+            "row", "id", "size", "text_crc32", "text_hash",
             *[_coordinate(v, F.col("tie")).alias(d) for d, v in (("lang", name("lang")), ("source", name("source")), ("length", length))],
         )
     )
 
 
-def _split(points: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[str, int]]:
+def _split(points: DataFrame, leaves: dict[int, range], room: list[float]) -> dict[int, tuple[str, int]]:
     """For each node that must be split: its widest dimension, and the first coordinate of its right half."""
-    nodes = [n for n, k in leaves.items() if k > 1]
+    nodes = [n for n, shards in leaves.items() if len(shards) > 1]
     inside = points.where(F.col("node").isin(nodes))
     spread = inside.groupBy("node").agg(
         F.sum("size").alias("bytes"), *[F.min(d).alias(f"min_{d}") for d in DIMENSIONS], *[F.max(d).alias(f"max_{d}") for d in DIMENSIONS]
@@ -63,7 +74,9 @@ def _split(points: DataFrame, leaves: dict[int, int]) -> dict[int, tuple[str, in
     for r in spread:
         # Ties of one value are no width: only the value bits count.
         wide = max(DIMENSIONS, key=lambda d: (r[f"max_{d}"] >> (62 - VALUE_BITS)) - (r[f"min_{d}"] >> (62 - VALUE_BITS)))
-        goal = r["bytes"] * (leaves[r["node"]] // 2) / leaves[r["node"]]
+        shards = leaves[r["node"]]
+        left, both = (sum(room[k] for k in part) for part in (shards[: len(shards) // 2], shards))
+        goal = r["bytes"] * (left / both if both else 0.5)
         state[r["node"]] = {"by": wide, "low": r[f"min_{wide}"], "high": r[f"max_{wide}"] + 1, "goal": goal, "before": 0, "cut": None}
     for _ in range(PASSES):
         open_nodes = {n: s for n, s in state.items() if s["cut"] is None}
@@ -102,9 +115,10 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", tex
     """One row per row of ``docs``: id, size, text_crc32, shard (from 0) and slot (place in the shard, from 0).
 
     Size is the text's UTF-8 bytes plus 16; a null text has none.  Shards have
-    nearly equal sizes.  Equal texts share a shard as long as their group is a
-    small part of one.  Null ids, languages and sources are values like others,
-    and repeated rows are placed one by one.
+    nearly equal sizes.  Equal texts share a shard; only a group that is larger
+    than a shard is split.  (If most bytes are in groups of nearly a shard's size,
+    shards can't be equal.)  Null ids, languages and sources are values like
+    others, and repeated rows are placed one by one.
     """
     keys = [F.col(k) if k in docs.columns else F.lit(None).cast("string").alias(k) for k in ("lang", "source")]
     text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "utf-8")
@@ -116,23 +130,29 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", tex
         )
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
-    points = stored(_points(rows, total / shards).withColumn("node", F.lit(0)))
-    leaves, first = {0: shards}, {0: 0}
-    while total and any(k > 1 for k in leaves.values()):
-        cuts, node, next_leaves, next_first = _split(points, leaves), F.lit(None).cast("int"), {}, {}
+    groups = rows.groupBy("text_hash", "text_crc32").agg(
+        F.sum("size").alias("group_bytes"), F.min("lang").alias("lang"), F.min("source").alias("source")
+    )
+    chosen, room = _large_groups(groups, total, shards)
+    placed = docs.sparkSession.createDataFrame([(*k, n) for k, n in chosen.items()], "text_hash long, text_crc32 long, fixed int")
+    points = _points(rows, groups, total / shards).join(F.broadcast(placed), ["text_hash", "text_crc32"], "left").drop("text_hash")
+    # Node -1 holds what is placed already.
+    points = stored(points.withColumn("node", F.when(F.col("fixed").isNull(), 0).otherwise(-1)))
+    leaves = {0: range(shards)}
+    while total and any(len(k) > 1 for k in leaves.values()):
+        cuts, node, below = _split(points, leaves, room), F.lit(-1), {}
         for n, k in leaves.items():
-            if k > 1 and n in cuts:
+            if len(k) > 1 and n in cuts:
                 by, cut = cuts[n]
                 node = F.when(F.col("node") == n, F.when(F.col(by) < cut, 2 * n + 1).otherwise(2 * n + 2)).otherwise(node)
-                next_leaves |= {2 * n + 1: k // 2, 2 * n + 2: k - k // 2}
-                next_first |= {2 * n + 1: first[n], 2 * n + 2: first[n] + k // 2}
-            elif k == 1:
+                below |= {2 * n + 1: k[: len(k) // 2], 2 * n + 2: k[len(k) // 2 :]}
+            elif len(k) == 1:
                 node = F.when(F.col("node") == n, F.lit(n)).otherwise(node)
-                next_leaves[n], next_first[n] = k, first[n]
-        points, leaves, first = stored(points.withColumn("node", node)), next_leaves, next_first
-    shard = F.lit(0)
-    for n, k in first.items():
-        shard = F.when(F.col("node") == n, F.lit(k)).otherwise(shard)
+                below[n] = k
+        points, leaves = stored(points.withColumn("node", node)), below
+    shard = F.coalesce("fixed", F.lit(0))
+    for n, k in leaves.items():
+        shard = F.when(F.col("node") == n, F.lit(k[0])).otherwise(shard)
     return with_slots(points.select("row", F.col("id").alias(id_col), "size", "text_crc32", shard.alias("shard"))).drop("row")
 
 

@@ -112,6 +112,20 @@ def test_shards_are_of_equal_bytes_with_gapless_slots(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Groups from two copies to nearly a shard stay whole, one that is larger than a shard is split, and sizes stay near equal."""
+    rng = random.Random(11)
+    texts = [prose(rng, 30) for _ in range(3000)]
+    for copies in (2, 5, 20, 100, 300, 560, 2500):
+        texts += [prose(rng, 30)] * copies
+    shards, sizes = {}, Counter()
+    for r in kd_shards(documents(spark, texts), 10).collect():
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert [len(s) for s in shards.values()].count(1) == len(shards) - 1 and len(shards[texts[-1]]) > 1
+    assert len(sizes) == 10 and max(sizes.values()) - min(sizes.values()) < 0.05 * sum(sizes.values()) / 10
+
+
 def test_odd_rows_of_shards(spark):
     rows = odd_documents(spark)
     placed = with_shards(rows.drop("shard", "slot"), 4)
