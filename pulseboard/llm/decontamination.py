@@ -3,12 +3,15 @@
 Numbers, units and names are replaced by typed placeholders, so a question with
 other numbers or names has the same template.  Windows of the template are
 joined to those of the benchmark by hash; the values behind the placeholders
-must then map one to one between the question and the document.
+must then map one to one between the question and the document.  Questions
+shorter than a window have one window of their whole length and are found word
+for word only: their templates would fit too much.  Chinese and Japanese
+characters are words of their own, as these scripts don't part words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,7 @@ UNITS = (
     "week weeks month months year years percent degree degrees dollar dollars cent cents euro euros kmh mph"
 ).split()
 
-_SEPARATOR, _LETTER, _DIGIT = 0, 1, 2
+_SEPARATOR, _LETTER, _DIGIT, _CHARACTER = 0, 1, 2, 3
 _KIND = np.zeros(256, np.uint8)
 _KIND[[*range(65, 91), *range(97, 123), *range(0x80, 0x100)]] = _LETTER
 _KIND[48:58] = _DIGIT
@@ -54,14 +57,25 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     sign = data == 0xC2
     for shift, found in ((0, mark), (1, mark), (2, mark), (0, sign), (1, sign)):
         kind[np.minimum(np.flatnonzero(found) + shift, max(len(data) - 1, 0))] = _SEPARATOR
+    # Chinese and Japanese characters are U+3040 to U+9FFF, after a block of punctuation; wide forms of ASCII punctuation follow much later.
+    third = np.append(after[1:], 0)
+    begins_wide = (data >= 0xE3) & (data <= 0xE9)
+    wide_mark = ((data == 0xE3) & (after == 0x80)) | (
+        (data == 0xEF) & (((after == 0xBC) & ((third <= 0x8F) | ((third >= 0x9A) & (third <= 0xA0)) | (third >= 0xBB))) | ((after == 0xBD) & (third >= 0x9B)))
+    )
+    begins_wide &= ~wide_mark
+    for found, what in ((begins_wide, _CHARACTER), (wide_mark, _SEPARATOR)):
+        for shift in range(3):
+            kind[np.minimum(np.flatnonzero(found) + shift, max(len(data) - 1, 0))] = what
     digit = _KIND == _DIGIT
     kind[((data == 44) | (data == 46)) & digit[before] & digit[after]] = _DIGIT
     begins = kind != _SEPARATOR
-    begins[1:] &= kind[1:] != kind[:-1]
+    breaks = (kind[1:] != kind[:-1]) | begins_wide[1:]
+    begins[1:] &= breaks
     heads = at[:-1][at[:-1] < at[1:]]
     begins[heads] = kind[heads] != _SEPARATOR
     starts = np.flatnonzero(begins)
-    change = np.append(np.flatnonzero(kind[1:] != kind[:-1]) + 1, len(data)) if len(data) else np.zeros(0, np.int64)
+    change = np.append(np.flatnonzero(breaks) + 1, len(data))
     if not len(starts):
         none = np.zeros(0, np.uint64)
         return none, none, none, np.zeros(len(column) + 1, np.int64)
@@ -81,29 +95,43 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return hashes, template, np.where(number | unit | name, hashes, 0).astype(np.uint64), first
 
 
-def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Twice, for words as they are and for their template: hash, text, place, and the values behind the placeholders."""
+def _windows(column: pa.Array, short: Iterable[int] | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Hash, text, place and the values behind the placeholders, for words as they are and for their template.
+
+    ``short`` lists lengths below ``WINDOW`` whose windows are wanted as well;
+    with None, each text that is shorter than a window gives its whole length.
+    """
     plain, template, values, first = templates(column)
-    n = np.maximum(np.diff(first) - WINDOW + 1, 0)
-    text = np.repeat(np.arange(len(n)), n)
-    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    at = place + first[text]
-    literals = sum(((values[at + k] == 0).astype(np.int8) for k in range(WINDOW)), np.zeros(len(at), np.int8))
-    for words, keep, slots in ((plain, None, None), (template, literals >= LITERALS, values)):
-        total = np.zeros(len(at), np.uint64)
-        for k, factor in enumerate(odd_numbers(WINDOW, 83)):
+    counts = np.diff(first)
+
+    def places(n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        text = np.repeat(np.arange(len(n)), n)
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        return text, place, place + first[text]
+
+    def hashed(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        total = np.full(len(at), length, np.uint64)
+        for k, factor in enumerate(odd_numbers(length, 83)):
             total += words[at + k] * factor
-        behind = np.stack([slots[at + k] for k in range(WINDOW)], axis=1) if slots is not None else np.zeros((len(at), WINDOW), np.uint64)
-        keep = np.arange(len(at)) if keep is None else np.flatnonzero(keep)
-        yield mix(total)[keep], text[keep], place[keep], behind[keep]
+        return mix(total)
+
+    text, place, at = places(np.maximum(counts - WINDOW + 1, 0))
+    none = np.zeros((len(at), WINDOW), np.uint64)
+    yield hashed(plain, at, WINDOW), text, place, none
+    behind = np.stack([values[at + k] for k in range(WINDOW)], axis=1) if len(at) else none
+    keep = (behind == 0).sum(axis=1) >= LITERALS
+    yield hashed(template, at[keep], WINDOW), text[keep], place[keep], behind[keep]
+    for length in range(1, WINDOW) if short is None else short:
+        text, place, at = places((counts == length).astype(np.int64) if short is None else np.maximum(counts - length + 1, 0))
+        yield hashed(plain, at, length), text, place, np.zeros((len(at), WINDOW), np.uint64)
 
 
-def _window_rows(bits=None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _window_rows(bits=None, short: Iterable[int] | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows ``id, hash, at, behind`` of all windows, or of those whose bit is set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
-            for hashes, text, place, behind in _windows(part.column("text")):
+            for hashes, text, place, behind in _windows(part.column("text"), short):
                 if bits is not None:
                     known = bits.value
                     low = (hashes & np.uint64(len(known) * 8 - 1)).astype(np.int64)
@@ -135,19 +163,30 @@ def _known_bits(windows: DataFrame) -> np.ndarray:
     return bits
 
 
+def _short_lengths(questions: DataFrame) -> set[int]:
+    """The numbers of words below ``WINDOW`` that questions have."""
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in pieces(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(np.diff(templates(part.column("text"))[3]))], ["n"])
+
+    return {r["n"] for r in questions.mapInArrow(lengths, "n long").where(F.col("n").between(1, WINDOW - 1)).distinct().collect()}
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """``id, item, share, changed`` for each document that holds at least half of a benchmark question.
 
     ``share`` is the part of the question's windows that the document has,
     ``changed`` is true if numbers, units or names differ.  Questions of fewer
-    than eight words have no window and are not searched for.  Null or empty
-    texts match nothing; rows of one id count as one document.
+    than eight words are found word for word, whatever punctuation stands between.
+    Null or empty texts match nothing; rows of one id count as one document.
     """
     rows = lambda df, key: df.select(F.col(key).alias("id"), F.col(text_col).alias("text"))
     schema = lambda df, key: f"id {df.schema[key].dataType.simpleString()}, hash long, at long, behind array<bigint>"
     asked = stored(rows(benchmark, item_col).mapInArrow(_window_rows(), schema(benchmark, item_col)))
     bits = docs.sparkSession.sparkContext.broadcast(_known_bits(asked))
-    held = rows(docs, id_col).mapInArrow(_window_rows(bits), schema(docs, id_col))
+    short = sorted(_short_lengths(rows(benchmark, item_col)))
+    held = rows(docs, id_col).mapInArrow(_window_rows(bits, short), schema(docs, id_col))
     questions = asked.select("hash", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("behind").alias("item_behind"))
     sizes = asked.groupBy(F.col("id").alias("item")).agg(F.countDistinct("at").alias("windows"))
     pairs = F.filter(F.arrays_zip("item_behind", "behind"), lambda p: p["item_behind"] != 0)

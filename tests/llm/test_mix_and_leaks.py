@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -84,6 +85,24 @@ def test_leaks_with_changed_numbers_and_names(spark):
     assert find_leaks(documents(spark, []), asked).count() == 0 and find_leaks(docs, asked.limit(0)).count() == 0
 
 
+def test_questions_of_any_length_and_script(spark):
+    """Every question is found where a direct search for its words finds it, and nowhere else."""
+    rng = random.Random(17)
+    chinese, kana = "一列火车从北京开往上海行驶多少公里需要几个小时", "あいうえおかきくけこさしすせそたちつてと"
+    questions = ["Why?", "What is 12 times 15?", "Name the capital of Peru", "多少公里？", "从北京开往上海，需要几个小时？", "きょうはなんようびですか。", *(prose(rng, n) for n in range(1, 12))]
+    texts = []
+    for _ in range(150):
+        parts = [rng.choice([prose(rng, rng.randrange(6)), "".join(rng.choices(chinese + kana, k=9)), "12 times", "the capital"]) for _ in range(4)]
+        parts.insert(rng.randrange(5), rng.choice(questions))
+        texts.append(rng.choice([" ", "\n", "。", ", "]).join(parts))
+    words = lambda text: [w.lower() for w in re.findall("[\u3040-\u9fff]|[0-9]+|[a-zA-Z]+", text)]
+    held = lambda q, t: any(t[k : k + len(q)] == q for k in range(len(t) - len(q) + 1))
+    expected = {(d, i) for d, t in enumerate(texts) for i, q in enumerate(questions) if held(words(q), words(t))}
+    got = find_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(questions)), QUESTIONS)).collect()
+    assert expected <= {(r["doc_id"], r["item_id"]) for r in got}
+    assert {(r["doc_id"], r["item_id"]) for r in got if len(words(questions[r["item_id"]])) < 8} == {p for p in expected if len(words(questions[p[1]])) < 8}
+
+
 def test_odd_rows_of_leaks(spark):
     rows = odd_documents(spark)
     asked = spark.createDataFrame([(1, QUESTION)], QUESTIONS)
