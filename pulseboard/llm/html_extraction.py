@@ -2,9 +2,10 @@
 
 Pages of a host are put in order of their URL paths, and the lines of each are
 aligned with those of the pages before and after it by longest common
-subsequence.  Lines that most of these neighbours share are the site's, and are
-deleted, inside articles too.  Markup checks the outcome: marked surroundings
-go even if no neighbour has them, and a marked article is never deleted whole.
+subsequence.  Lines that most of these neighbours share are the site's and are
+deleted.  Markup checks the outcome: marked surroundings go even if no neighbour
+has them, and a marked article loses a line only if most pages of its site have
+that line, since articles that stand side by side may share a sentence.
 
 The order is cut into ranges of pages.  Each range also gets the pages beyond
 its ends that its own may be compared with, so the cuts change no text.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.groups import whole_groups
 from pulseboard.llm.page_text import page_lines
-from pulseboard.llm.tables import read, stored
+from pulseboard.llm.tables import read, small, stored
 from pulseboard.llm.tokens import pieces
 from pulseboard.llm.urls import with_address
 
@@ -57,13 +58,14 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return out
 
 
-def without_shared(pages: list[list[str]], marked: list[bool], asked: list[bool]) -> list[list[str]]:
+def without_shared(pages: list[list[str]], marked: list[bool], asked: list[bool], common: list[list[bool]]) -> list[list[str]]:
     """The own lines of the pages that are asked for; pages are in order of their paths.
 
     Each is compared with the nearest pages that differ from it and from each
-    other, two on each side; a line goes if more than half of them share it.  A
-    page without such neighbours keeps its lines, and so does a marked article
-    of which nothing would be left.
+    other, two on each side; a line goes if more than half of them share it and,
+    in a marked article, if it is ``common`` on the site.  A page without such
+    neighbours keeps its lines, and so does a marked article of which nothing
+    would be left.
     """
     numbers: dict[tuple[str, ...], int] = {}
     content = [numbers.setdefault(tuple(lines), len(numbers)) for lines in pages]
@@ -81,7 +83,7 @@ def without_shared(pages: list[list[str]], marked: list[bool], asked: list[bool]
         votes = np.zeros(len(own), int)
         for other in near:
             votes[list(common_lines(own, other))] += 1
-        left = [line for line, n in zip(own, votes, strict=True) if 2 * n <= len(near) or not near]
+        left = [line for line, n, known in zip(own, votes, common[i], strict=True) if 2 * n <= len(near) or not near or (marked[i] and not known)]
         out.append(left if left or not marked[i] else own)
     return out
 
@@ -160,17 +162,27 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero(np.diff(group, prepend=-1, append=group[-1] + 1))
         for start, stop in zip(edges[:-1], edges[1:], strict=True):
             rows = table.slice(start, stop - start).combine_chunks()
-            texts = [" ".join(x) for x in without_shared(*[rows.column(c).to_pylist() for c in ("lines", "marked", "asked")])]
+            texts = [" ".join(x) for x in without_shared(*[rows.column(c).to_pylist() for c in ("lines", "marked", "asked", "common")])]
             rows = rows.filter(rows.column("asked")).combine_chunks()
             if len(rows):
                 yield pa.RecordBatch.from_arrays([rows.column("id").combine_chunks(), rows.column("url").combine_chunks(), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
+def _site_lines(places: DataFrame) -> DataFrame:
+    """``host, site_lines``: hashes of the lines that most different pages of a host have; at most twice as many as a page has on average."""
+    pages = places.dropDuplicates(["host", "content"])
+    lines = pages.select("host", F.explode(F.array_distinct("hashes")).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    # Lines of one page only are no site's, whatever the number of its pages.
+    return lines.where("n > 1").join(sizes, "host").where("2 * n > pages").groupBy("host").agg(F.collect_list("line").alias("site_lines"))
+
+
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of ``pages``: id, url and ``text``, the main text (empty if there is none).
 
     A null page is empty.  Pages without a host are neighbours of each other.
-    Repeated pages are no evidence against each other's lines.
+    Repeated pages are no evidence against each other's lines, and each has its
+    own row, as have rows that repeat an id.  Other columns are ignored.
     """
     named = with_address(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))).select(
         "id", F.col("url").cast("string").alias("url"), F.coalesce("host", F.lit("")).alias("host"),
@@ -178,10 +190,13 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     )
     kind = pages.schema[id_col].dataType.simpleString()
     lines = f"id {kind}, url string, host string, path string, tie long, lines array<string>, marked boolean"
-    places = stored(named.mapInArrow(_lines, lines).select(*PLACE, F.xxhash64("lines").alias("content")))
+    hashes = F.transform("lines", lambda line: F.xxhash64(line))
+    places = stored(named.mapInArrow(_lines, lines).select(*PLACE, F.xxhash64("lines").alias("content"), hashes.alias("hashes")))
+    common = F.transform("lines", lambda line: F.coalesce(F.array_contains("site_lines", F.xxhash64(line)), F.lit(False)))
     ranges = pages.sparkSession.sparkContext.broadcast(_ranges(places))
     return (
         named.mapInArrow(_dealt(ranges), f"{lines}, range long, asked boolean")
+        .join(small(stored(_site_lines(places))), "host", "left").withColumn("common", common).drop("site_lines")
         .repartition("range").sortWithinPartitions("range", *PLACE)
         .mapInArrow(_texts, f"id {kind}, url string, text string")
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

@@ -15,7 +15,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = set("script style textarea title noframes xmp".split())
-DROPPED = set("head nav footer aside form button select dialog menu template noscript iframe object svg canvas audio video math".split())
+DROPPED = set("head nav footer aside button select label legend datalist dialog menu template noscript iframe object svg canvas audio video math".split())
 ROLES = set("navigation banner complementary contentinfo search dialog alertdialog alert form menu menubar toolbar".split())
 #: Parts of class names and ids that mark what surrounds an article.
 SURROUNDINGS = set(
@@ -27,6 +27,8 @@ SURROUNDINGS = set(
 #: Those that also hold for an article element: teasers and readers' comments.
 NO_ARTICLE = set("ad ads advert sponsored promo related recommended comment comments reply replies teaser".split())
 LAYOUT = set("has with no without".split())
+#: Why text is left out.  A form is left out with all it holds, but for an article: some sites wrap the whole page in one.
+SHOWN, IN_FORM, HIDDEN = 0, 1, 2
 
 
 def _dropped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -50,25 +52,27 @@ def page_lines(page: str) -> tuple[list[str], bool]:
 
     A line is the text of a block: character references are decoded, white
     space becomes one space.  If the page has an ``article`` or ``main``
-    element with text, only its lines are returned.
+    element with text, only its lines are returned.  Lines inside a form count
+    only if the page has no others.
     """
     inside: list[str] = []
     outside: list[str] = []
+    in_form: list[str] = []
     pending: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in surroundings, in an article
-    dropped = article = False
+    open_tags: list[tuple[str, int, bool]] = []  # name, why its text is left out, in an article
+    dropped, article = SHOWN, False
     at = 0
 
     def end_line() -> None:
         if pending:
             line = " ".join(html.unescape("".join(pending)).split())
             if line:
-                (inside if article else outside).append(line)
+                (in_form if dropped else inside if article else outside).append(line)
             pending.clear()
 
     while True:
         m = TAG.search(page, at)
-        if not dropped:
+        if dropped != HIDDEN:
             pending.append(page[at : m.start() if m else len(page)])
         if not m:
             break
@@ -83,17 +87,21 @@ def page_lines(page: str) -> tuple[list[str], bool]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == tag:
                     del open_tags[k:]
-                    _, dropped, article = open_tags[-1] if open_tags else ("", False, False)
+                    _, dropped, article = open_tags[-1] if open_tags else ("", SHOWN, False)
                     break
         elif tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
-            hides = not dropped and _dropped(tag, attributes, article)
+            hides = dropped != HIDDEN and _dropped(tag, attributes, article)
             if tag in INLINE and not hides:
                 continue
-            dropped = dropped or hides
-            article = article or (not dropped and tag in ("article", "main"))
+            if hides:
+                dropped = HIDDEN
+            elif dropped != HIDDEN and tag in ("article", "main"):
+                dropped, article = SHOWN, True
+            elif dropped == SHOWN and tag == "form":
+                dropped = IN_FORM
             open_tags.append((tag, dropped, article))
     end_line()
-    return (inside, True) if inside else (outside, False)
+    return (inside, True) if inside else (outside or in_form, False)

@@ -60,6 +60,33 @@ def test_marked_article_without_its_surroundings():
     assert page_lines("")[0] == [] and page_lines("a < b <p")[0] and page_lines("<p>x</p><!-- y")[0] == ["x"]
 
 
+def test_forms_go_but_not_the_article_in_them():
+    search, article = "<form><label>Find</label><p>Search our site</p><button>Go</button></form>", "<article><p>Text</p></article>"
+    assert page_lines(f"<form id=page>{search}<p>Menu</p>{article}<p>End</p></form>") == (["Text"], True)
+    assert page_lines(f"<div>{search}<p>Text</p></div>") == (["Text"], False)
+    assert page_lines("<article><p>Text</p><form><p>Write to us</p></form></article>") == (["Text"], True)
+    assert page_lines("<form><h1>Title</h1><p>Text</p><label>Name</label><input></form>") == (["Title", "Text"], False)
+
+
+def test_sentences_that_some_articles_share_stay(spark):
+    """A third of a site's articles, side by side, have a sentence in common; its slogan is in all of them."""
+    rng = random.Random(22)
+    own = [f"{prose(rng, 20)}." for _ in range(30)]
+    shared = lambda k: ["The match ended in a draw."] if k < 10 else []
+    html = {k: "<article>" + "".join(f"<p>{x}</p>" for x in [own[k], *shared(k), "Read more on our site"]) + "</article>" for k in range(30)}
+    got = {r["page_id"]: r["text"] for r in extract(_pages(spark, [f"https://site.net/news/{k:02}" for k in range(30)], html)).collect()}
+    assert got == {k: " ".join([own[k], *shared(k)]) for k in range(30)}
+
+
+def test_odd_pages(spark):
+    """Repeated rows, a very long page, null ids and columns whose names are used inside."""
+    long = " ".join(f"w{k}" for k in range(200_000))
+    rows = [(1, "https://a.net/1", "<p>x</p>")] * 3 + [(2, "https://a.net/2", f"<p>{long}</p>"), (None, None, "<p>y</p>"), (3, "https://a.net/3", " ")]
+    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", *[f"'z' AS {c}" for c in ("id", "host", "path", "text", "lines", "range", "common")])
+    got = sorted(((r["page_id"] or 0), r["text"]) for r in extract(pages).collect())
+    assert got == [(0, "y"), (1, "x"), (1, "x"), (1, "x"), (2, long), (3, "")]
+
+
 def test_lines_that_neighbours_share_go(spark):
     rng = random.Random(10)
     own = [f"{prose(rng, 20)}." for _ in range(6)]
