@@ -53,7 +53,9 @@ def _exponent(shares: DataFrame, budget_share: float | None, repeats: float | No
 
 
 def _keys(text: Column, id_column: Column) -> dict[str, Column]:
-    return {"_key": F.xxhash64(id_column, text), "_tokens": F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), ""))}
+    # Chinese and Japanese have no spaces between words, so each character counts.
+    apart = F.regexp_replace(F.coalesce(text, F.lit("")), "([\u3040-\u9fff])", " $1 ")
+    return {"_key": F.xxhash64(id_column, text), "_tokens": F.size(F.array_remove(F.split(apart, "[ \\t-\\r]+"), ""))}
 
 
 def _block_order() -> Column:
@@ -65,10 +67,13 @@ def plan(rows: DataFrame, budget: int | None = None, repeats: float | None = REP
     """One row per source: its weight, number of passes, and where the last pass ends.
 
     ``rows`` has ``source, _key, _tokens``.  Without a budget, the mix is the
-    smallest that holds every document at least once.
+    smallest that holds every document at least once.  A budget that no mix can
+    fill within the repetition limit is an error.
     """
     totals = stored(rows.groupBy("source").agg(F.greatest(F.sum("_tokens"), F.lit(1)).cast("double").alias("tokens")))
     whole = totals.agg(F.sum("tokens")).first()[0] or 1.0
+    if budget and repeats and entropy is None and budget > repeats * whole:
+        raise ValueError(f"{budget} tokens need more than {repeats} passes over the {whole:.0f} there are.")
     shares = totals.withColumn("share", F.col("tokens") / whole)
     exponent = _exponent(shares, budget / whole if budget else None, repeats, entropy)
     weighted = shares.withColumn("power", F.pow("share", F.lit(exponent)))
@@ -104,7 +109,7 @@ def draw(
     """The rows of ``docs``, each as often as the mix takes it, with ``_mix``: weight, epoch, block, position, n_tokens.
 
     Read in order of ``position`` (0 to 1), every stretch of the mix has the
-    target weights.  Tokens are words.  A null source is a source of its own;
+    target weights.  Tokens are words, and Chinese and Japanese characters.  A null source is a source of its own;
     texts without words cost nothing and are drawn with their block; repeated
     rows are drawn together.  Only the plan, one row per source, is joined to
     the documents, so texts are never shuffled.

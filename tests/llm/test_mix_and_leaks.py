@@ -59,6 +59,13 @@ def test_entropy_and_budget(sources):
         assert tokens[source] == pytest.approx(20_000 * weight, abs=101)
 
 
+def test_impossible_limit_and_characters_as_tokens(spark, sources):
+    with pytest.raises(ValueError):
+        draw(sources, budget=200_000)
+    row = draw(documents(spark, ["火车从北京 to Tokyo きょう, end"])).first()
+    assert row["_mix"]["n_tokens"] == 12
+
+
 def test_odd_rows_of_the_mix(spark):
     rows = odd_documents(spark)
     out = mixed(rows)
