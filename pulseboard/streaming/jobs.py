@@ -7,12 +7,11 @@ progress in a checkpoint folder beside its output, and is run with the
 micro-batches, and stops.  Re-running it later (or after a crash) resumes from
 the checkpoint, so nothing is lost or counted twice.
 
-Event time is ``time``; events may arrive up to three days late, so the
-watermark trails the newest event by three days.  A bucket or day is final
-once the watermark has passed its end.  When the input has ended (the last
-``availableNow`` run finished), nothing more can arrive, so ``finish=True``
-also gives what the watermark still holds open: those buckets or days are
-computed from the same input in one batch step, and anew if more input follows.
+Event time is ``time``; events are expected up to three days late, so a bucket
+or day closes once the newest event is three days past its end.  When the input
+has ended (the last ``availableNow`` run finished), nothing more can arrive, so
+``finish=True`` also gives what is still open; it is computed anew if more
+input follows.
 """
 
 from __future__ import annotations
@@ -24,15 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.labels import is_feed_action, is_like, is_view, ratio
-from pulseboard.functions.timeparts import BUCKET_SECONDS, DAY, VALID_SINCE, as_timestamp, date_lit, day_start, ts_lit
-from pulseboard.operators import alerts, buckets, rollup
+from pulseboard.functions.timeparts import BUCKET_SECONDS, DAY, VALID_SINCE, as_timestamp, bucket_15m, date_lit, day_start, ts_lit
+from pulseboard.operators import alerts, rollup
 from pulseboard.operators.quality import FEED_COLUMNS
 from pulseboard.session import checkpoint_dir, configure, output_root
 from pulseboard.sources import export_lines, sinks, tables
 
 LATENESS = "3 days"
 LATENESS_DELTA = dt.timedelta(days=3)
-BUCKET = f"{BUCKET_SECONDS // 60} minutes"
 
 
 # ------------------------------------------------------------------ plumbing
@@ -95,149 +93,176 @@ def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 FEED_15M_SCHEMA = "ts timestamp, users_feed bigint, views bigint, likes bigint, ctr double"
+FEED_PART = "ts timestamp, user_id bigint, views bigint, likes bigint"
 MESSAGES_15M_SCHEMA = "ts timestamp, users_mess bigint, sent_messages bigint"
+MESSAGES_PART = "ts timestamp, user_id bigint, sent bigint"
 
 
-def _feed_bucket_stream(events: DataFrame) -> DataFrame:
-    """Closed feed buckets: exact distinct users through two chained aggregations.
-
-    The first keeps one row per (bucket, user) with that user's views and
-    likes; the second counts those rows per bucket.  Both are bounded by the
-    watermark, so state holds only buckets that can still change.
-    """
-    rows = _valid(events).where(is_feed_action("action")).withWatermark("time", LATENESS)
-    per_user = rows.groupBy(F.window("time", BUCKET).alias("w"), "user_id").agg(
-        F.count(F.when(is_view("action"), 1)).alias("views"),
-        F.count(F.when(is_like("action"), 1)).alias("likes"),
-    )
-    return (
-        per_user.groupBy("w")
-        .agg(F.count("user_id").alias("users_feed"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
-        .select(
-            F.col("w.start").alias("ts"),
-            "users_feed",
-            F.col("views").cast("long").alias("views"),
-            F.col("likes").cast("long").alias("likes"),
-            ratio("likes", "views").alias("ctr"),
-        )
+def _feed_part(events: DataFrame) -> DataFrame:
+    """One row per bucket and user: what a micro-batch adds to the feed buckets."""
+    return events.where(is_feed_action("action")).groupBy(bucket_15m("time").alias("ts"), "user_id").agg(
+        F.count(F.when(is_view("action"), 1)).alias("views"), F.count(F.when(is_like("action"), 1)).alias("likes")
     )
 
 
-def _message_bucket_stream(events: DataFrame) -> DataFrame:
-    rows = _valid(events).withWatermark("time", LATENESS)
-    per_user = rows.groupBy(F.window("time", BUCKET).alias("w"), "user_id").agg(
-        F.count("reciever_id").alias("sent")
+def _feed_totals(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy("ts", "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes")).groupBy("ts").agg(
+        F.count("user_id").alias("users_feed"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
     )
-    return per_user.groupBy("w").agg(
+    return totals.withColumn("ctr", ratio("likes", "views"))
+
+
+def _messages_part(events: DataFrame) -> DataFrame:
+    """One row per bucket and user: what a micro-batch adds to the message buckets."""
+    return events.groupBy(bucket_15m("time").alias("ts"), "user_id").agg(F.count("reciever_id").alias("sent"))
+
+
+def _messages_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("ts", "user_id").agg(F.sum("sent").alias("sent")).groupBy("ts").agg(
         F.count("user_id").alias("users_mess"), F.sum("sent").alias("sent_messages")
-    ).select(F.col("w.start").alias("ts"), "users_mess", F.col("sent_messages").cast("long").alias("sent_messages"))
+    )
 
 
-def _after_closed(closed: DataFrame) -> dt.datetime:
-    """Start of the first bucket the stream has not emitted yet.
+def _arrived_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """``ts, micro_batch, closed`` of every bucket that has events: the last micro-batch that brought some."""
+    seen = spark.read.schema("ts timestamp, micro_batch bigint").parquet(os.path.join(root, "_clock"))
+    newest = seen.agg(F.date_format(F.max("ts"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    last_closed = as_timestamp(newest) - LATENESS_DELTA - dt.timedelta(seconds=BUCKET_SECONDS) if newest else VALID_SINCE
+    buckets = seen.groupBy("ts").agg(F.max("micro_batch").alias("micro_batch"))
+    return buckets.withColumn("closed", F.col("ts") <= ts_lit(last_closed))
 
-    Every bucket with rows that the watermark passed has been emitted, so all
-    unemitted buckets start after the newest emitted one.
-    """
-    newest = closed.agg(F.date_format(F.max("ts"), "yyyy-MM-dd HH:mm:ss")).first()[0]
-    return as_timestamp(newest) + dt.timedelta(seconds=BUCKET_SECONDS) if newest else VALID_SINCE
 
+def _emit_buckets(spark: SparkSession, root: str, totals, schema: str, part: str, ended: bool) -> None:
+    """Write the buckets that have closed, and those already written that have got more events since.
 
-# Part of a bucket table that holds the buckets still open when the last run ended.
-OPEN_PART = -1
+    Each written row keeps the micro-batch it is up to date with, so a run that
+    was cut short writes what it missed.  Only the changed buckets are computed;
+    the other rows of their days, at most 96 each, are carried over.
+    """
+    table = os.path.join(root, "table")
+    written = spark.createDataFrame([], f"{schema}, micro_batch bigint, event_date date")
+    if sinks.table_exists_any(spark, table):
+        written = spark.read.schema(written.schema).parquet(table)
+    before = written.select("ts", F.col("micro_batch").alias("written_with"))
+    due = F.lit(ended) | F.col("closed") | F.col("written_with").isNotNull()
+    todo = (
+        _arrived_buckets(spark, root).join(before, "ts", "left")
+        .where(due & ~F.col("micro_batch").eqNullSafe(F.col("written_with")))
+        .select("ts", "micro_batch").checkpoint()
+    )
+    days = [r[0] for r in todo.select(F.to_date("ts")).distinct().collect()]
+    if not days:
+        return
+    parts = spark.read.schema(f"{part}, event_date date").parquet(os.path.join(root, "parts"))
+    # One row per bucket: small however many events there are.
+    changed = parts.where(F.col("event_date").isin(days)).join(F.broadcast(todo.select("ts")), "ts", "left_semi")
+    new = totals(changed).join(todo, "ts").withColumn("event_date", F.to_date("ts"))
+    rest = written.where(F.col("event_date").isin(days)).join(todo, "ts", "left_anti")
+    sinks.replace_partitions(rest.unionByName(new.select(*rest.columns)).coalesce(1).checkpoint(), table, ("event_date",))
 
 
-def _stream_buckets(spark: SparkSession, data_dir: str, job: str, log: str, schema: str, closing, batch, finish: bool) -> DataFrame:
-    """Append each closed bucket once to the job's table; return the table with ``closed``.
+def _stream_buckets(spark: SparkSession, data_dir: str, job: str, log: str, schema: str, part: str, add, totals, finish: bool) -> DataFrame:
+    """Keep the job's bucket table up to date; return it with ``micro_batch`` and ``closed``.
 
-    With ``finish``, the buckets that the watermark still holds open are
-    computed from the ended input.  They have a part of their own that every run
-    replaces, so the table holds each bucket once even if more input follows.
+    Each micro-batch stores what it adds per bucket and user.  Such parts merge
+    exactly, so an event counts however late it comes, and nothing is held in
+    memory between micro-batches.  ``finish`` writes the open buckets too.
     """
+    checkpoint_dir(spark)
     table, ckpt = _paths(spark, data_dir, job)
-    open_part = os.path.join(table, f"micro_batch={OPEN_PART}")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(open_part)
-    stream = closing(_stream(spark, data_dir, log)).writeStream.outputMode("append")
-    _run(stream.foreachBatch(_batch_folder_writer(table)), ckpt)
-    stored = spark.read.schema(f"{schema}, micro_batch bigint").parquet(table)
+    root = os.path.dirname(table)
+    parts, clock = os.path.join(root, "parts"), os.path.join(root, "_clock")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = add(batch).withColumns({"event_date": F.to_date("ts"), "micro_batch": F.lit(batch_id)})
+        sinks.replace_partitions(rows, parts, ("event_date", "micro_batch"))
+        stored = spark.read.schema("ts timestamp, event_date date, micro_batch bigint").parquet(parts)
+        sinks.replace_partitions(stored.where(F.col("micro_batch") == batch_id).select("ts", "micro_batch").distinct().coalesce(1), clock, ("micro_batch",))
+        _emit_buckets(spark, root, totals, schema, part, False)
+
+    _run(_valid(_stream(spark, data_dir, log)).writeStream.foreachBatch(step), ckpt)
+    if not sinks.table_exists_any(spark, clock):
+        return spark.createDataFrame([], f"{schema}, micro_batch bigint, closed boolean")
     if finish:
-        start = _after_closed(stored.where(F.col("micro_batch") != OPEN_PART))
-        rows = batch(_valid(tables.read_table(spark, data_dir, log)), start, dt.datetime(9999, 1, 1))
-        rows.select(*[c for c in stored.columns if c != "micro_batch"]).write.mode("overwrite").parquet(open_part)
-        stored = spark.read.schema(f"{schema}, micro_batch bigint").parquet(table)
-    return stored.withColumn("closed", F.col("micro_batch") != OPEN_PART).drop("micro_batch")
+        _emit_buckets(spark, root, totals, schema, part, True)
+    stored = _read_batches(spark, table, spark.createDataFrame([], f"{schema}, micro_batch bigint").schema)
+    return stored.join(F.broadcast(_arrived_buckets(spark, root).select("ts", "closed")), "ts")
 
 
 def _feed_bucket_table(spark: SparkSession, data_dir: str, finish: bool) -> DataFrame:
-    return _stream_buckets(
-        spark, data_dir, "feed_15m", "feed_actions", FEED_15M_SCHEMA, _feed_bucket_stream, buckets.feed_buckets, finish
-    )
+    return _stream_buckets(spark, data_dir, "feed_15m", "feed_actions", FEED_15M_SCHEMA, FEED_PART, _feed_part, _feed_totals, finish)
 
 
 def _message_bucket_table(spark: SparkSession, data_dir: str, finish: bool) -> DataFrame:
     return _stream_buckets(
-        spark, data_dir, "messages_15m", "message_actions", MESSAGES_15M_SCHEMA, _message_bucket_stream, buckets.message_buckets, finish
+        spark, data_dir, "messages_15m", "message_actions", MESSAGES_15M_SCHEMA, MESSAGES_PART, _messages_part, _messages_totals, finish
     )
 
 
+def _final(rows: DataFrame, finish: bool) -> DataFrame:
+    return (rows if finish else rows.where("closed")).drop("closed", "micro_batch")
+
+
 def stream_feed_15m(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
-    """Feed users, views, likes and CTR per bucket; ``finish`` says that the input has ended, which closes all buckets."""
-    return _feed_bucket_table(spark, data_dir, finish).drop("closed")
+    """Feed users, views, likes and CTR per closed bucket; ``finish`` says that the input has ended, which closes all buckets.
+
+    An event that comes after its bucket has closed replaces that bucket's row.
+    """
+    return _final(_feed_bucket_table(spark, data_dir, finish), finish)
 
 
 def stream_messages_15m(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
-    """Senders and sent messages per bucket; ``finish`` says that the input has ended, which closes all buckets."""
-    return _message_bucket_table(spark, data_dir, finish).drop("closed")
+    """Senders and sent messages per closed bucket; ``finish`` says that the input has ended, which closes all buckets.
+
+    A message that comes after its bucket has closed replaces that bucket's row.
+    """
+    return _final(_message_bucket_table(spark, data_dir, finish), finish)
 
 
 # ------------------------------------------------------------------ alerts on closed buckets
 
 
 def _stream_alerts(spark: SparkSession, data_dir: str, job: str, bucket_rows: DataFrame, history) -> DataFrame:
-    """Test the buckets that have closed since the last run; return all tests so far.
+    """Test the buckets that are new or have changed since the last run; return all tests so far.
 
     A bucket's test depends on the buckets up to it since 00:00 of the previous
-    day, so only the days with new buckets and the day before them are read.
+    day, so all days from the first change on are tested, with the day before them.
     Alerts and tests replace those days, alerts first: a run that was cut short
     delivers them again in the same place.
     """
-    checkpoint_dir(spark)
     table, _ = _paths(spark, data_dir, job)
     tested = os.path.join(os.path.dirname(table), "tested")
-    first, rows = None, bucket_rows
+    changed = bucket_rows = bucket_rows.drop("closed").checkpoint()
     if sinks.table_exists_any(spark, tested):
-        unsettled = F.coalesce(F.min(F.when(~F.col("closed"), F.col("event_date"))), F.max("event_date"))
-        first = spark.read.parquet(tested).agg(unsettled.cast("string")).first()[0]
-        rows = rows.where(F.col("ts") >= ts_lit(day_start(first) - DAY))
-    rows = rows.checkpoint()
-    span = rows.agg(F.min(F.to_date("ts")).cast("string"), F.max(F.to_date("ts")).cast("string")).first()
-    if span[1] is None:
-        return history(rows.drop("closed"), "2000-01-01", "2000-01-01")
-    first = first or span[0]
-    new = history(rows.drop("closed"), first, span[1]).join(rows.select("ts", "closed"), "ts")
-    new = new.withColumn("event_date", F.to_date("ts")).checkpoint()
-    raised = alerts.alert_message(new).withColumn("event_date", F.to_date("ts"))
-    if sinks.table_exists_any(spark, table):
-        before = spark.read.parquet(table).where(F.col("event_date") >= date_lit(first)).select("event_date").distinct()
-        for r in before.join(raised, "event_date", "left_anti").collect():
-            sinks.replace_partition(raised.limit(0), table, event_date=r["event_date"].isoformat())
-    sinks.replace_partitions(raised, table, ("event_date",))
-    sinks.replace_partitions(new, tested, ("event_date",))
+        changed = bucket_rows.join(spark.read.parquet(tested).select("ts", "micro_batch"), ["ts", "micro_batch"], "left_anti")
+    first = changed.agg(F.min(F.to_date("ts")).cast("string")).first()[0]
+    if first:
+        last = bucket_rows.agg(F.max(F.to_date("ts")).cast("string")).first()[0]
+        rows = bucket_rows.where(F.col("ts") >= ts_lit(day_start(first) - DAY))
+        new = history(rows.drop("micro_batch"), first, last).join(rows.select("ts", "micro_batch"), "ts")
+        new = new.withColumn("event_date", F.to_date("ts")).checkpoint()
+        raised = alerts.alert_message(new).withColumn("event_date", F.to_date("ts"))
+        if sinks.table_exists_any(spark, table):
+            before = spark.read.parquet(table).where(F.col("event_date") >= date_lit(first)).select("event_date").distinct()
+            for r in before.join(raised, "event_date", "left_anti").collect():
+                sinks.replace_partition(raised.limit(0), table, event_date=r["event_date"].isoformat())
+        sinks.replace_partitions(raised, table, ("event_date",))
+        sinks.replace_partitions(new, tested, ("event_date",))
+    elif not sinks.table_exists_any(spark, tested):
+        return history(bucket_rows.drop("micro_batch"), "2000-01-01", "2000-01-01")
     return spark.read.parquet(tested).select("metric", "ts", "is_alert", "current", "previous", "deviation", "up", "low")
 
 
 def stream_feed_alerts(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
     """Test each closed feed bucket against its interquartile band and deliver the alerts."""
     rows = _feed_bucket_table(spark, data_dir, finish)
-    return _stream_alerts(spark, data_dir, "feed_alerts", rows if finish else rows.where("closed"), alerts.feed_alert_history_from_buckets)
+    return _stream_alerts(spark, data_dir, "feed_alerts", rows, alerts.feed_alert_history_from_buckets)
 
 
 def stream_messages_alerts(spark: SparkSession, data_dir: str, finish: bool = True) -> DataFrame:
     """Test each closed message bucket against its sigma band and deliver the alerts."""
     rows = _message_bucket_table(spark, data_dir, finish)
-    return _stream_alerts(
-        spark, data_dir, "messages_alerts", rows if finish else rows.where("closed"), alerts.message_alert_history_from_buckets
-    )
+    return _stream_alerts(spark, data_dir, "messages_alerts", rows, alerts.message_alert_history_from_buckets)
 
 
 # ------------------------------------------------------------------ per user and day

@@ -150,3 +150,27 @@ def test_user_day_cube_whichever_log_lags(spark, arriving, tmp_path):
     shutil.copy(tmp_path / "late" / part, os.path.join(tables.table_path(data, "feed_actions"), "late.parquet"))
     again = rollup.user_day_cubes(tables.feed(spark, data), tables.messages(spark, data), "2026-03-02", "2026-03-29")
     assert _rows(jobs.stream_user_day_cube(spark, data, finish=False).select(*again.columns)) == _rows(again)
+
+
+def test_events_after_their_bucket_has_closed_still_count(spark, arriving, tmp_path):
+    """Weeks-late events replace their buckets, and the tests that depend on them."""
+    data = str(tmp_path / "logs")
+    _give(arriving, data, "feed_actions", range(3))
+    _give(arriving, data, "message_actions", range(3))
+    first = jobs.stream_feed_alerts(spark, data, finish=False).count()
+    jobs.stream_messages_alerts(spark, data)
+    for name, read in (("feed_actions", tables.feed), ("message_actions", tables.messages)):
+        late = read(spark, data).where("time >= '2026-03-05 10:00' AND time < '2026-03-05 10:20'").withColumn("user_id", F.col("user_id") + 10**9)
+        late.coalesce(1).write.parquet(str(tmp_path / name))
+        part = next(f for f in os.listdir(tmp_path / name) if f.endswith(".parquet"))
+        shutil.copy(tmp_path / name / part, os.path.join(tables.table_path(data, name), "late.parquet"))
+    feed, messages = tables.feed(spark, data), tables.messages(spark, data)
+    lo, hi = dt.datetime(2000, 1, 1), dt.datetime(9999, 1, 1)
+    closed = jobs.stream_feed_15m(spark, data, finish=False)
+    expected = buckets.feed_buckets(feed, lo, hi).select(*closed.columns)
+    assert _rows(closed) == _rows(expected.join(closed.select("ts"), "ts", "left_semi"))
+    assert first == 4 * closed.count() < 4 * expected.count()
+    history = alerts.feed_alert_history(feed, "2026-03-02", "2026-03-29")
+    assert _rows(jobs.stream_feed_alerts(spark, data)) == _rows(history)
+    history = alerts.message_alert_history(messages, "2026-03-02", "2026-03-29")
+    assert _rows(jobs.stream_messages_alerts(spark, data)) == _rows(history)
