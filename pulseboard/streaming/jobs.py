@@ -123,9 +123,14 @@ def _messages_totals(parts: DataFrame) -> DataFrame:
     )
 
 
+def _bucket_clock(spark: SparkSession, root: str) -> DataFrame:
+    """``ts, micro_batch``: which micro-batches brought events of which buckets."""
+    return spark.read.schema("ts timestamp, micro_batch bigint").parquet(os.path.join(root, "_clock"))
+
+
 def _arrived_buckets(spark: SparkSession, root: str) -> DataFrame:
     """``ts, micro_batch, closed`` of every bucket that has events: the last micro-batch that brought some."""
-    seen = spark.read.schema("ts timestamp, micro_batch bigint").parquet(os.path.join(root, "_clock"))
+    seen = _bucket_clock(spark, root)
     newest = seen.agg(F.date_format(F.max("ts"), "yyyy-MM-dd HH:mm:ss")).first()[0]
     last_closed = as_timestamp(newest) - LATENESS_DELTA - dt.timedelta(seconds=BUCKET_SECONDS) if newest else VALID_SINCE
     buckets = seen.groupBy("ts").agg(F.max("micro_batch").alias("micro_batch"))
@@ -153,9 +158,12 @@ def _emit_buckets(spark: SparkSession, root: str, totals, schema: str, part: str
     days = [r[0] for r in todo.select(F.to_date("ts")).distinct().collect()]
     if not days:
         return
-    parts = spark.read.schema(f"{part}, event_date date").parquet(os.path.join(root, "parts"))
     # One row per bucket: small however many events there are.
-    changed = parts.where(F.col("event_date").isin(days)).join(F.broadcast(todo.select("ts")), "ts", "left_semi")
+    wanted = F.broadcast(todo.select("ts"))
+    sources = [r[0] for r in _bucket_clock(spark, root).join(wanted, "ts", "left_semi").select("micro_batch").distinct().collect()]
+    parts = spark.read.schema(f"{part}, micro_batch bigint").parquet(os.path.join(root, "parts"))
+    within = F.col("micro_batch").isin(sources) & (F.col("ts") >= ts_lit(day_start(min(days)))) & (F.col("ts") < ts_lit(day_start(max(days)) + DAY))
+    changed = parts.where(within).drop("micro_batch").join(wanted, "ts", "left_semi")
     new = totals(changed).join(todo, "ts").withColumn("event_date", F.to_date("ts"))
     rest = written.where(F.col("event_date").isin(days)).join(todo, "ts", "left_anti")
     sinks.replace_partitions(rest.unionByName(new.select(*rest.columns)).coalesce(1).checkpoint(), table, ("event_date",))
@@ -174,9 +182,9 @@ def _stream_buckets(spark: SparkSession, data_dir: str, job: str, log: str, sche
     parts, clock = os.path.join(root, "parts"), os.path.join(root, "_clock")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = add(batch).withColumns({"event_date": F.to_date("ts"), "micro_batch": F.lit(batch_id)})
-        sinks.replace_partitions(rows, parts, ("event_date", "micro_batch"))
-        stored = spark.read.schema("ts timestamp, event_date date, micro_batch bigint").parquet(parts)
+        rows = add(batch).sortWithinPartitions("ts").withColumn("micro_batch", F.lit(batch_id))
+        sinks.replace_partitions(rows, parts, ("micro_batch",))
+        stored = spark.read.schema("ts timestamp, micro_batch bigint").parquet(parts)
         sinks.replace_partitions(stored.where(F.col("micro_batch") == batch_id).select("ts", "micro_batch").distinct().coalesce(1), clock, ("micro_batch",))
         _emit_buckets(spark, root, totals, schema, part, False)
 
