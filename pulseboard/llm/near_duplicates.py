@@ -9,12 +9,18 @@ Texts are sets of five-word shingles.  The join
    pair as soon as the posterior probability that its similarity reaches the
    threshold falls below a tolerance (Bayesian pruning); the pairs that remain
    tie texts into candidate groups;
-4. computes the exact similarity of every pair inside a candidate group.
-
-Large buckets and groups are cut into blocks, and each pair of blocks is a
-piece of work of its own, so no task holds a whole hot group.  Pairs are never
-written out: a task returns each text's number of links and the links that
-hold its groups together.
+4. finds the exact links inside each candidate group.
+
+A group that fits into one task is compared there.  The texts of a larger one
+are first compared with one text of the group, its leader, and go on as what
+they differ in.  Two texts that both differ little from the leader are similar
+whatever the differences are, so such links are counted from a histogram; only
+the others need their differences compared.
+
+Large buckets, and the texts of a group that are left to compare, are cut into
+blocks, and each pair of blocks is a piece of work of its own, so no task holds
+a whole hot group.  Pairs are never written out: a task returns each text's
+number of links and the links that hold its groups together.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import components, local_labels
@@ -41,6 +47,9 @@ STEP = 16
 TOLERANCE = 1e-6
 BUCKET_BLOCK = 1024
 GROUP_BLOCK = 256
+DIFFERENCE_BLOCK = 1024
+#: Two texts are similar if their shingles together number at least this many times those that only one of them has.
+APART = round((1 + THRESHOLD) / (1 - THRESHOLD))
 
 
 def _identity(found: Words) -> np.ndarray:
@@ -165,30 +174,89 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact similarities inside each piece of a candidate group: links per text, and what ties them."""
-    for table, group in whole_groups(batches, "root", "low", "high"):
+def _link_rows(names: list[bytes], similar: np.ndarray) -> dict[str, pa.Array]:
+    """Each text's number of links in a matrix of similar texts, and a text that they tie it to."""
+    label = local_labels(len(names), *np.nonzero(similar))
+    return {"a": pa.array(names, pa.binary()), "b": pa.array([names[k] for k in label], pa.binary()), "links": pa.array(similar.sum(axis=1))}
+
+
+LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("links", pa.int64())])
+COMPARED = pa.schema([*LINKS, ("root", pa.int64()), ("slack", pa.int64()), ("apart", pa.binary())])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of small groups, and for each text of a large one its differences from the leader.
+
+    ``slack`` is ``APART`` times the number of differences, less the text's
+    shingles.  Texts x and y differ in what only one of their differences has,
+    so they are similar if slack(x) + slack(y) <= 2 * APART * (common differences).
+    """
+    for table, group in whole_groups(batches, "root", "block"):
         edges = np.flatnonzero(np.diff(group, prepend=-1, append=group[-1] + 1))
         for start, stop in zip(edges[:-1], edges[1:], strict=True):
             rows = table.slice(start, stop - start).combine_chunks()
-            names = rows.column("node").to_pylist()
-            once = sorted({name: k for k, name in enumerate(names)}.values())
-            if len(once) < 2:
-                continue
-            rows, names = rows.take(once), [names[k] for k in once]
+            once = sorted({name: k for k, name in enumerate(rows.column("node").to_pylist())}.values())
+            rows = rows.take(once)
             values, first = shingles(words(rows.column("text").combine_chunks()), WORDS)
             sets = [np.unique(values[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-            sizes, common = np.array([len(s) for s in sets]), shared_counts(sets)
-            similar = common >= THRESHOLD * (sizes[:, None] + sizes[None, :] - common) - 1e-9
-            similar &= (common > 0) & ~np.eye(len(sets), dtype=bool)
+            sizes, names = np.array([len(s) for s in sets]), rows.column("node").to_pylist()
+            if rows.column("size")[0].as_py() <= GROUP_BLOCK:
+                common = shared_counts(sets)
+                similar = common >= THRESHOLD * (sizes[:, None] + sizes[None, :] - common) - 1e-9
+                similar &= (common > 0) & ~np.eye(len(sets), dtype=bool)
+                found = _link_rows(names, similar)
+            else:
+                leader = sets[rows.column("leads").to_pylist().index(True)]
+                own = np.flatnonzero(rows.column("own").to_numpy())
+                apart = [np.setxor1d(sets[k], leader, assume_unique=True) for k in own]
+                found = {
+                    "a": pa.array([names[k] for k in own], pa.binary()),
+                    "root": rows.column("root").combine_chunks().take(pa.array(own)),
+                    "slack": pa.array(APART * np.array([len(d) for d in apart], np.int64) - sizes[own]),
+                    "apart": pa.array([d.tobytes() for d in apart], pa.binary()),
+                }
+            n = len(found["a"])
+            yield pa.RecordBatch.from_arrays([found.get(f.name, pa.nulls(n, f.type)) for f in COMPARED], schema=COMPARED)
+
+
+def _links_by_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between texts whose slacks alone don't make them similar."""
+    for table, group in whole_groups(batches, "root", "low", "high"):
+        edges = np.flatnonzero(np.diff(group, prepend=-1, append=group[-1] + 1))
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            rows = table.slice(start, stop - start)
+            slack, block = rows.column("slack").to_numpy(), rows.column("block").to_numpy()
+            common = shared_counts([np.frombuffer(d, np.uint64) for d in rows.column("apart").to_pylist()])
+            both = slack[:, None] + slack[None, :]
+            similar = (both > 0) & (both <= 2 * APART * common) & ~np.eye(len(rows), dtype=bool)
             if rows.column("low")[0] != rows.column("high")[0]:
-                block = rows.column("block").to_numpy()
                 similar &= block[:, None] != block[None, :]
-            label = local_labels(len(sets), *np.nonzero(similar))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.binary()), pa.array([names[k] for k in label], pa.binary()), pa.array(similar.sum(axis=1))],
-                ["a", "b", "links"],
-            )
+            found = _link_rows(rows.column("a").to_pylist(), similar)
+            yield pa.RecordBatch.from_arrays(list(found.values()), schema=LINKS)
+
+
+def _large_group_links(texts: DataFrame) -> DataFrame:
+    """``a, b, links`` for the texts of large groups (``a, root, slack, apart``)."""
+    # One row per group and slack: slacks depend on the lengths of texts, not on how many there are.
+    counts = texts.groupBy("root", "slack").agg(F.count("*").alias("n"))
+    asked = counts.select("root", (-F.col("slack")).alias("at"), F.lit(0).cast("long").alias("n"), "slack")
+    points = counts.select("root", F.col("slack").alias("at"), "n", F.lit(None).cast("long").alias("slack"))
+    up_to = F.sum("n").over(Window.partitionBy("root").orderBy("at"))
+    certain = points.unionByName(asked).withColumn("certain", up_to).where("slack IS NOT NULL").select("root", "slack", "certain")
+    ends = texts.groupBy("root").agg(F.min(F.struct("slack", "a")).alias("nearest"), F.max("slack").alias("widest"))
+    by_slack = texts.select("root", "slack", "a").join(certain, ["root", "slack"]).join(ends, "root").select(
+        "a",
+        # Whatever a text is certain to be similar to, the text with the least slack is too.
+        F.when(F.col("slack") + F.col("nearest.slack") <= 0, F.col("nearest.a")).otherwise(F.col("a")).alias("b"),
+        (F.col("certain") - (F.col("slack") <= 0).cast("long")).alias("links"),
+    )
+    open_texts = texts.join(ends, "root").where("slack + widest > 0").select("root", "a", "slack", "apart")
+    sizes = open_texts.groupBy("root").agg(F.count("*").alias("size"))
+    compared = in_blocks(open_texts.join(sizes, "root"), ["root"], ["a"], F.col("size"), DIFFERENCE_BLOCK)
+    by_differences = compared.select("root", "low", "high", "block", "a", "slack", "apart").mapInArrow(
+        _links_by_differences, "a binary, b binary, links long"
+    )
+    return by_slack.unionByName(by_differences)
 
 
 def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -227,12 +295,17 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     wanted = groups.join(sizes, "root").join(texts, "node").select("root", "size", "node", F.col("first_id").alias("id"))
     again = source.join(wanted, "id").mapInArrow(_same_text, "root binary, size long, node binary, text string")
-    again = again.withColumn("root", F.xxhash64("root"))
-    linked = stored(
-        in_blocks(again, ["root"], ["node"], F.col("size"), GROUP_BLOCK)
-        .select("root", "low", "high", "block", "node", "text")
-        .mapInArrow(_links, "a binary, b binary, links long")
+    blocks = F.ceil(F.col("size") / F.lit(GROUP_BLOCK)).cast("int")
+    dealt = (
+        again.withColumns({"leads": F.col("node") == F.col("root"), "home": F.pmod(F.xxhash64("node"), blocks).cast("int")})
+        .withColumn("block", F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
+        .select(F.xxhash64("root").alias("root"), "block", "size", "node", "leads", (F.col("home") == F.col("block")).alias("own"), "text")
+        .repartition("root", "block").sortWithinPartitions("root", "block", "node")
     )
+    compared = stored(dealt.mapInArrow(_compare, "a binary, b binary, links long, root long, slack long, apart binary"))
+    linked, large = compared.where("b IS NOT NULL").select("a", "b", "links"), compared.where("b IS NULL").select("a", "root", "slack", "apart")
+    if not large.isEmpty():
+        linked = stored(linked.unionByName(_large_group_links(large)))
     classes = components(linked)
     links = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     named = (

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from pulseboard.llm import near_duplicates
 from pulseboard.llm.near_duplicates import jaccard_join, least_matches, likely_pairs, one_of_each_class
 from tests.llm.tables import documents, odd_documents, prose
 
@@ -63,6 +64,28 @@ def test_large_groups_are_cut_into_blocks_without_losing_links(spark):
     assert [r["n_links"] for r in sorted(got, key=lambda r: r["id"])] == links
 
 
+def test_links_of_large_groups_with_many_differences(spark, monkeypatch):
+    """Pairs on both sides of the threshold, in groups that need several blocks of texts and of differences."""
+    monkeypatch.setattr(near_duplicates, "DIFFERENCE_BLOCK", 100)
+    rng = random.Random(3)
+    texts = []
+    for length, copies in ((200, 420), (90, 300)):
+        own = prose(rng, length).split()
+        common = [(rng.randrange(length), f"edit{k}") for k in range(6)]
+        for k in range(copies):
+            changed = list(own)
+            for at, word in rng.sample(common, rng.choice([0, 1, 3])):
+                changed[at] = word
+            for _ in range(rng.choice([0, 1, 2, 4])):
+                changed[rng.randrange(length)] = f"word{rng.randrange(1000)}"
+            texts.append(" ".join(changed[: length - rng.choice([0, 0, 5])]))
+    links, label = _brute_force(texts)
+    assert len(set(links)) > 100
+    got = {r["id"]: r for r in jaccard_join(documents(spark, texts)).collect()}
+    assert [got[k]["n_links"] for k in range(len(texts))] == links
+    assert [got[k]["class_id"] for k in range(len(texts))] == label
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     got = jaccard_join(rows).collect()
