@@ -1,7 +1,8 @@
 """From raw documents to training shards, in five stages.
 
 Each stage takes the documents that the stage before it kept, and is written
-out before the next one starts, so a failed run costs one stage at most.
+out before the next one starts, so lost executors cost one stage at most.  A
+stage's input is deleted once its result is complete.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pulseboard.llm.quality import keep_good
 from pulseboard.llm.sharding import with_shards
 from pulseboard.llm.tables import read
 from pulseboard.session import checkpoint_dir
+from pulseboard.sources import sinks
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
+    """Apply all stages to the documents of a folder of tables; the result lies in the shared checkpoint folder."""
     docs, folder = read(spark, sf_dir, "documents"), f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            done, files = sinks._hadoop_path(spark, f"{folder}/{number - 1}")
+            files.delete(done, True)
     return docs
