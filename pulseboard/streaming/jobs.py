@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pulseboard.functions.labels import is_feed_action, is_like, is_view, ratio
 from pulseboard.functions.timeparts import BUCKET_SECONDS, DAY, VALID_SINCE, as_timestamp, bucket_15m, date_lit, day_start, ts_lit
 from pulseboard.operators import alerts, rollup
+from pulseboard.operators.bands import ALERT_COLUMNS, breach, deviation
+from pulseboard.operators.buckets import FEED_SERIES, metrics_long
 from pulseboard.operators.quality import FEED_COLUMNS
 from pulseboard.session import checkpoint_dir, configure, output_root
 from pulseboard.sources import export_lines, sinks, tables
+from pulseboard.streaming.band_state import TESTED, BandTest
 
 LATENESS = "3 days"
 LATENESS_DELTA = dt.timedelta(days=3)
@@ -273,6 +276,47 @@ def stream_messages_alerts(spark: SparkSession, data_dir: str, finish: bool = Tr
     return _stream_alerts(spark, data_dir, "messages_alerts", rows, alerts.message_alert_history_from_buckets)
 
 
+def _run_with_state_store(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a stream that keeps state of its own, which needs the store on disk; other streams keep their setting."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _run(writer, checkpoint)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stream_feed_band_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every feed bucket against its interquartile band inside the stream, at the moment it closes.
+
+    Everything a test needs is in the stream's state: the users of the open
+    buckets, and each metric's last few values.  Tests are appended once and
+    never change, so events later than the lateness bound don't count, and
+    buckets that are still open have no test yet; ``stream_feed_alerts`` revises
+    its tests and can close all buckets.
+    """
+    table, ckpt = _paths(spark, data_dir, "feed_band_tests")
+    rows = _valid(_stream(spark, data_dir, "feed_actions")).where(is_feed_action("action")).withWatermark("time", LATENESS)
+    width = f"{BUCKET_SECONDS} seconds"
+    users = rows.groupBy(F.window("time", width).alias("bucket"), "user_id").agg(
+        F.count(F.when(is_view("action"), 1)).alias("views"), F.count(F.when(is_like("action"), 1)).alias("likes")
+    )
+    closed = users.groupBy(F.window("bucket", width).alias("bucket")).agg(
+        F.count("user_id").alias("users_feed"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
+    )
+    series = metrics_long(closed.withColumns({"ts": F.col("bucket.start"), "ctr": ratio("likes", "views")}), FEED_SERIES)
+    tested = series.select("metric", F.unix_timestamp("ts").alias("at"), "value").groupBy("metric").transformWithState(
+        BandTest(alerts.FEED_A, alerts.FEED_N), TESTED, "append", "none"
+    )
+    found = tested.select(
+        "metric", F.timestamp_seconds("at").alias("ts"), breach("current").cast("int").alias("is_alert"), "current", "previous",
+        deviation().alias("deviation"), "up", "low",
+    )
+    _run_with_state_store(spark, found.writeStream.outputMode("append").format("parquet").option("path", table), ckpt)
+    return spark.read.schema(found.schema).parquet(table).select(*ALERT_COLUMNS)
+
+
 # ------------------------------------------------------------------ per user and day
 
 

@@ -18,6 +18,7 @@ from pulseboard.plans.defaults import log_span
 from pulseboard.session import output_root
 from pulseboard.sources import export_lines, tables
 from pulseboard.streaming import jobs
+from pulseboard.streaming.band_state import newest_band
 
 
 def _rows(df):
@@ -174,3 +175,26 @@ def test_events_after_their_bucket_has_closed_still_count(spark, arriving, tmp_p
     assert _rows(jobs.stream_feed_alerts(spark, data)) == _rows(history)
     history = alerts.message_alert_history(messages, "2026-03-02", "2026-03-29")
     assert _rows(jobs.stream_messages_alerts(spark, data)) == _rows(history)
+
+
+def test_bands_in_stream_state_equal_the_history(spark, arriving, tmp_path):
+    """Buckets are tested as they close, over two runs; each test equals the one computed from the whole log."""
+    data, counts = str(tmp_path / "logs"), []
+    for parts in ([0, 1], [2]):
+        _give(arriving, data, "feed_actions", parts)
+        got = jobs.stream_feed_band_tests(spark, data)
+        counts.append(got.count())
+    history = alerts.feed_alert_history(tables.feed(spark, data), "2026-03-02", "2026-03-29")
+    closed = history.join(got.select("metric", "ts"), ["metric", "ts"], "left_semi").select(*got.columns)
+    assert 0 < counts[0] < counts[1] == closed.count()
+    assert _rows(got) == _rows(closed)
+    newest = tables.feed(spark, data).agg(F.max("time")).first()[0]
+    last = got.agg(F.max("ts")).first()[0]
+    assert dt.timedelta(days=3) <= newest - last <= dt.timedelta(days=3, minutes=45)
+
+
+def test_band_of_few_or_missing_values():
+    assert newest_band([1.0] * 5, 4.0, 5) == (None, None)
+    assert newest_band([1.0, 2.0, 3.0, 4.0, 5.0, 9.0], 4.0, 5) == (12.0, -6.0)
+    assert newest_band([1.0, None, 3.0, 4.0, 5.0, 9.0], 4.0, 5) == (None, None)
+    assert newest_band([1.0, 2.0, 2.0], 1.0, 2) == (2.25, 0.75)
