@@ -276,15 +276,26 @@ def stream_messages_alerts(spark: SparkSession, data_dir: str, finish: bool = Tr
     return _stream_alerts(spark, data_dir, "messages_alerts", rows, alerts.message_alert_history_from_buckets)
 
 
+#: The store that keyed state of one's own needs, saving what changed in a micro-batch instead of whole files.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _run_with_state_store(spark: SparkSession, writer, checkpoint: str) -> None:
-    """Run a stream that keeps state of its own, which needs the store on disk; other streams keep their setting."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Run one stream with ``STATE_STORE``; other streams of the session keep their settings."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         _run(writer, checkpoint)
     finally:
-        spark.conf.set(setting, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def stream_feed_band_tests(spark: SparkSession, data_dir: str) -> DataFrame:
