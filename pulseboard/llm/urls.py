@@ -1,7 +1,7 @@
 """URL filter: site rules first, then a character language-model ratio.
 
 URLs that a rule allows are examples of accepted URLs, and those whose host has
-a listed word are examples of rejected ones.  Two smoothed variable-order Markov
+a listed word are examples of rejected ones; callers may give their own words.  Two smoothed variable-order Markov
 models of characters are estimated from them, and every URL is scored by the
 difference of its mean log-likelihoods under the two.  The limit is calibrated
 on hosts that the models have not seen.
@@ -140,17 +140,20 @@ def calibrated_limit(examples: DataFrame) -> float:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url",
+    rejected_words: Sequence[str] = REJECTED_WORDS,
 ) -> DataFrame:
     """One row per page: id, host, path, rule, verdict (``allow`` or ``block``) and score.
 
     A rule decides alone; without one, a page is blocked if its score is below
     the calibrated limit.  A page without a host and path scores 0 and is
     allowed, and so is every other page if there are no examples of one kind.
+    ``rejected_words`` (letters and digits) only choose examples: hosts without
+    any of them are blocked too if their URLs read like those of the examples.
     """
     found = with_address(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))).withColumn("found", rule_of(rules))
     judged = found.select("id", "host", "path", _address().alias("address"), "found.rule", "found.verdict")
-    listed = F.col("host").rlike(rf"(^|[.-])({'|'.join(REJECTED_WORDS)})([.-]|$)")
+    listed = F.col("host").rlike(rf"(^|[.-])({'|'.join(rejected_words)})([.-]|$)") if rejected_words else F.lit(False)
     accepted = F.when(listed, 0).when(F.col("verdict") == "allow", 1)
     addresses = stored(judged.where("address != ''").groupBy("address").agg(F.min(accepted).alias("accepted")))
     examples = addresses.where("accepted IS NOT NULL")

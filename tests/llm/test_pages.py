@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pulseboard.llm import html_extraction
 from pulseboard.llm.html_extraction import common_lines, extract
 from pulseboard.llm.page_text import page_lines
@@ -38,19 +40,25 @@ def test_addresses_and_rules(spark):
     assert judge_urls(_pages(spark, [])).count() == 0
 
 
-def test_model_tells_unseen_hosts_apart(spark):
+@pytest.mark.parametrize("word, given", [("casino", {}), ("kasyno", {"rejected_words": ["kasyno"]})])
+def test_model_tells_unseen_hosts_apart(spark, word, given):
     """Made-up sites: the models learn from ruled URLs and are tested on hosts that no rule or word decides."""
     rng = random.Random(9)
     good = lambda site: f"https://{site}/articles/{'-'.join(prose(rng, 4).split())}"
     bad = lambda site: f"http://{site}/win{rng.randrange(10**6)}/free-bonus-{rng.randrange(10**4)}?id=1"
-    urls = [good(f"{prose(rng, 1)}{k % 50}.org") for k in range(600)] + [bad(f"casino-{prose(rng, 1)}{k % 50}.net") for k in range(600)]
+    urls = [good(f"{prose(rng, 1)}{k % 50}.org") for k in range(600)] + [bad(f"{word}-{prose(rng, 1)}{k % 50}.net") for k in range(600)]
     held_good = [good(f"{prose(rng, 1)}{k}.net") for k in range(200)]
     held_bad = [bad(f"best-{prose(rng, 1)}{k}.net") for k in range(200)]
-    verdict = [r["verdict"] for r in sorted(judge_urls(_pages(spark, urls + held_good + held_bad)).collect(), key=lambda r: r["page_id"])]
+    verdict = [r["verdict"] for r in sorted(judge_urls(_pages(spark, urls + held_good + held_bad), **given).collect(), key=lambda r: r["page_id"])]
     assert verdict[1200:1400].count("allow") >= 190
     assert verdict[1400:].count("block") >= 190
 
 
+def test_without_rejected_examples_every_url_without_a_rule_is_allowed(spark):
+    got = judge_urls(_pages(spark, ["http://a.org/x", "http://casino.net/win", "http://b.com/de/1"]), rejected_words=[]).collect()
+    assert sorted((r["page_id"], r["verdict"]) for r in got) == [(0, "allow"), (1, "allow"), (2, "block")]
+
+
 def test_marked_article_without_its_surroundings():
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav>Home</nav><article><h1>A &amp; B</h1>"
