@@ -25,6 +25,11 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_micro_batch(monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+
+
 @pytest.fixture(scope="module")
 def arriving(spark, sf0001, tmp_path_factory):
     """sf0.001 tables rewritten as folders of three files each, cut in stored (arrival) order.
@@ -193,6 +198,23 @@ def test_bands_in_stream_state_equal_the_history(spark, arriving, tmp_path):
     assert dt.timedelta(days=3) <= newest - last <= dt.timedelta(days=3, minutes=45)
 
 
+MANY_FILES = [
+    jobs.stream_daily_rollup,
+]
+
+
+@pytest.mark.parametrize("job", MANY_FILES, ids=lambda job: job.__name__)
+def test_small_files_share_a_micro_batch(spark, arriving, tmp_path, monkeypatch, job):
+    """Three files are one micro-batch; the band tests need one more, without input, to close their buckets."""
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 2**20)
+    data = str(tmp_path / "logs")
+    for name in ("feed_actions", "message_actions", "action_export_lines"):
+        _give(arriving, data, name, range(3))
+    assert not job(spark, data).isEmpty()
+    commits = [f for folder, _, files in os.walk(output_root(spark, data)) if folder.endswith("commits") for f in files if f.isdigit()]
+    assert len(commits) == (2 if job is jobs.stream_feed_band_tests else 1)
+
+
 def test_band_of_few_or_missing_values():
     assert newest_band([1.0] * 5, 4.0, 5) == (None, None)
     assert newest_band([1.0, 2.0, 3.0, 4.0, 5.0, 9.0], 4.0, 5) == (12.0, -6.0)
