@@ -201,6 +201,7 @@ def test_bands_in_stream_state_equal_the_history(spark, arriving, tmp_path):
 MANY_FILES = [
     jobs.stream_daily_rollup,
     jobs.stream_feed_15m,
+    jobs.stream_user_day_cube,
 ]
 
 
