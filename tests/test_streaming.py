@@ -202,6 +202,7 @@ MANY_FILES = [
     jobs.stream_daily_rollup,
     jobs.stream_feed_15m,
     jobs.stream_user_day_cube,
+    jobs.stream_feed_dedup,
 ]
 
 
@@ -217,6 +218,15 @@ def test_small_files_share_a_micro_batch(spark, arriving, tmp_path, monkeypatch,
     assert len(commits) == (2 if job is jobs.stream_feed_band_tests else 1)
 
 
+def test_days_count_events_however_late_their_file_comes(spark, arriving, tmp_path):
+    data = str(tmp_path / "logs")
+    for part in (2, 0, 1):
+        _give(arriving, data, "feed_actions", [part])
+        valid = tables.feed(spark, data).where("time >= '2000-01-01'")
+        assert _rows(jobs.stream_feed_dedup(spark, data)) == _rows(valid.distinct())
+        assert jobs.stream_feed_user_day(spark, data).agg(F.sum("views") + F.sum("likes")).first()[0] == valid.where(is_feed_action("action")).count()
+
+
 def test_band_of_few_or_missing_values():
     assert newest_band([1.0] * 5, 4.0, 5) == (None, None)
     assert newest_band([1.0, 2.0, 3.0, 4.0, 5.0, 9.0], 4.0, 5) == (12.0, -6.0)
