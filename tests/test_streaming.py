@@ -203,6 +203,7 @@ MANY_FILES = [
     jobs.stream_feed_15m,
     jobs.stream_user_day_cube,
     jobs.stream_feed_dedup,
+    jobs.stream_feed_band_tests,
 ]
 
 
