@@ -204,6 +204,7 @@ MANY_FILES = [
     jobs.stream_user_day_cube,
     jobs.stream_feed_dedup,
     jobs.stream_feed_band_tests,
+    jobs.stream_feed_user_day,
 ]
 
 
