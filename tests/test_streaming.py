@@ -205,6 +205,7 @@ MANY_FILES = [
     jobs.stream_feed_dedup,
     jobs.stream_feed_band_tests,
     jobs.stream_feed_user_day,
+    jobs.stream_feed_alerts,
 ]
 
 
