@@ -206,6 +206,7 @@ MANY_FILES = [
     jobs.stream_feed_band_tests,
     jobs.stream_feed_user_day,
     jobs.stream_feed_alerts,
+    jobs.stream_messages_15m,
 ]
 
 
