@@ -207,6 +207,7 @@ MANY_FILES = [
     jobs.stream_feed_user_day,
     jobs.stream_feed_alerts,
     jobs.stream_messages_15m,
+    jobs.stream_messages_alerts,
 ]
 
 
