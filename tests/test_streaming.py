@@ -199,15 +199,8 @@ def test_bands_in_stream_state_equal_the_history(spark, arriving, tmp_path):
 
 
 MANY_FILES = [
-    jobs.stream_daily_rollup,
-    jobs.stream_feed_15m,
-    jobs.stream_user_day_cube,
-    jobs.stream_feed_dedup,
-    jobs.stream_feed_band_tests,
-    jobs.stream_feed_user_day,
-    jobs.stream_feed_alerts,
-    jobs.stream_messages_15m,
-    jobs.stream_messages_alerts,
+    jobs.stream_feed_15m, jobs.stream_messages_15m, jobs.stream_feed_alerts, jobs.stream_messages_alerts, jobs.stream_feed_band_tests,
+    jobs.stream_feed_user_day, jobs.stream_feed_dedup, jobs.stream_export_ingest, jobs.stream_daily_rollup, jobs.stream_user_day_cube,
 ]
 
 
