@@ -62,3 +62,8 @@ def test_only_needed_columns_are_read(spark, sf001):
 def test_top_receivers_limit_each_task_before_the_shuffle(spark, sf001):
     plan = _plan(insights.top_receivers_daily(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_return_visits_send_each_visit_once(spark, sf001):
+    plan = _plan(insights.message_return_visits(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
