@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from pulseboard.operators.profiles import user_profiles
 from pulseboard.plans import etl, insights, monitoring, reporting
+from pulseboard.sources import tables
 
 
 def _plan(df) -> str:
@@ -67,3 +69,9 @@ def test_top_receivers_limit_each_task_before_the_shuffle(spark, sf001):
 def test_return_visits_send_each_visit_once(spark, sf001):
     plan = _plan(insights.message_return_visits(spark, sf001))
     assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_user_profiles_count_events_without_sorting_them(spark, sf001):
+    plan = _plan(user_profiles(tables.feed(spark, sf001), tables.messages(spark, sf001)))
+    events = plan[plan.rindex("Exchange hashpartitioning(user_id") :]
+    assert "HashAggregate" in events and "Sort" not in events
