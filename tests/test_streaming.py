@@ -216,6 +216,16 @@ def test_small_files_share_a_micro_batch(spark, arriving, tmp_path, monkeypatch,
     assert len(commits) == (2 if job is jobs.stream_feed_band_tests else 1)
 
 
+@pytest.mark.parametrize(("job", "module", "step"), [("stream_user_day_cube", rollup, "user_day_cubes")])
+def test_days_and_buckets_are_computed_once_per_run(spark, arriving, tmp_path, monkeypatch, job, module, step):
+    """Several micro-batches, with events that come late for days written before them."""
+    data, calls, compute = str(tmp_path / "once"), [], getattr(module, step)
+    shutil.copytree(arriving, data)
+    monkeypatch.setattr(module, step, lambda *given: calls.append(given) or compute(*given))
+    assert getattr(jobs, job)(spark, data).count() > 0
+    assert len(calls) == 1
+
+
 def test_days_count_events_however_late_their_file_comes(spark, arriving, tmp_path):
     data = str(tmp_path / "logs")
     for part in (2, 0, 1):
