@@ -216,7 +216,7 @@ def test_small_files_share_a_micro_batch(spark, arriving, tmp_path, monkeypatch,
     assert len(commits) == (2 if job is jobs.stream_feed_band_tests else 1)
 
 
-@pytest.mark.parametrize(("job", "module", "step"), [("stream_user_day_cube", rollup, "user_day_cubes")])
+@pytest.mark.parametrize(("job", "module", "step"), [("stream_user_day_cube", rollup, "user_day_cubes"), ("stream_feed_15m", jobs, "_feed_totals")])
 def test_days_and_buckets_are_computed_once_per_run(spark, arriving, tmp_path, monkeypatch, job, module, step):
     """Several micro-batches, with events that come late for days written before them."""
     data, calls, compute = str(tmp_path / "once"), [], getattr(module, step)
