@@ -198,6 +198,18 @@ def test_bands_in_stream_state_equal_the_history(spark, arriving, tmp_path):
     assert dt.timedelta(days=3) <= newest - last <= dt.timedelta(days=3, minutes=45)
 
 
+def test_state_of_an_open_bucket_does_not_grow_a_row_per_user(spark, tmp_path, monkeypatch):
+    users = spark.range(3000).selectExpr("id AS user_id", "TIMESTAMP '2026-03-05 10:00:00' AS time", "'view' AS action", "1 AS gender", "30 AS age", "'iOS' AS os", "'ads' AS source")
+    users.coalesce(1).write.parquet(tables.table_path(str(tmp_path), "feed_actions"))
+    ran, run = [], jobs._run
+    monkeypatch.setattr(jobs, "_run", lambda *given: ran.append(run(*given)))
+    assert jobs.stream_feed_band_tests(spark, str(tmp_path), state_partitions=3).isEmpty()
+    state = [o for p in ran[0].recentProgress for o in p.stateOperators]
+    assert 0 < max(o.numRowsTotal for o in state) <= jobs.USER_SETS
+    assert {o.numShufflePartitions for o in state} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 MANY_FILES = [
     jobs.stream_feed_15m, jobs.stream_messages_15m, jobs.stream_feed_alerts, jobs.stream_messages_alerts, jobs.stream_feed_band_tests,
     jobs.stream_feed_user_day, jobs.stream_feed_dedup, jobs.stream_export_ingest, jobs.stream_daily_rollup, jobs.stream_user_day_cube,
