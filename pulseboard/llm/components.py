@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tables import stored
+from pulseboard.llm.tables import packed, stored
 
 
 def local_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -26,6 +26,11 @@ def local_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _state(links: DataFrame) -> tuple[int, int | None]:
+    """The number of edges, and a hash of them all."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of the edges ``a, b``: root is the component's smallest node.
 
@@ -36,7 +41,8 @@ def components(edges: DataFrame) -> DataFrame:
     the longest path.
     """
     links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    state = _state(links)
+    links = packed(links, state[0])
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
@@ -47,8 +53,8 @@ def components(edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         joined = large.join(low, "a")
         small = joined.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = stored(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        links = stored(packed(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), state[0]))
+        now = _state(links)
         if now == state:
             break
         state = now

@@ -4,8 +4,8 @@ Documents are points in a space of metadata (language, source, length).  A node
 of the tree is split at a weighted median along its widest dimension, again and
 again, until every leaf holds its share of the bytes.  A median is found by
 narrowing: bytes are summed in bins of the node's range, the bin that holds the
-median becomes the range, and so on, so a pass returns one row per node
-whatever the number of documents.
+median becomes the range, and so on, so a pass returns at most ``BINS`` rows per
+node whatever the number of documents.
 
 Equal texts stay together.  Large groups of them are placed first, each whole in
 the emptiest shard, and the tree deals the other documents by the room that is left.
@@ -13,11 +13,13 @@ the emptiest shard, and the tree deals the other documents by the room that is l
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from pulseboard.llm.tables import read, small, stored
+from pulseboard.llm.tables import packed, read, small, stored
 
 SHARDS = 40
 ROW_BYTES = 16
@@ -89,16 +91,18 @@ def _split(points: DataFrame, leaves: dict[int, range], room: list[float]) -> di
             low = F.when(here, F.lit(s["low"])).otherwise(low)
             width = F.when(here, F.lit(-(-(s["high"] - s["low"]) // BINS))).otherwise(width)
         placed = inside.select("node", "size", at.alias("at"), low.alias("low"), width.alias("width"))
-        bins = (
+        filled = (
             placed.withColumn("bin", F.expr("(at - low) div width"))
             .where(f"at IS NOT NULL AND at >= low AND bin < {BINS}")
             .groupBy("node", "bin").agg(F.sum("size").alias("bytes"))
-            .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("bin", "bytes"))).alias("bins"))
         )
-        for r in bins.collect():
-            s = open_nodes[r["node"]]
+        bins = defaultdict(list)
+        for node, b, size in filled.collect():
+            bins[node].append((b, size))
+        for node, sizes in bins.items():
+            s = open_nodes[node]
             width = -(-(s["high"] - s["low"]) // BINS)
-            for b, size in r["bins"]:
+            for b, size in sorted(sizes):
                 if s["before"] + size >= s["goal"]:
                     break
                 s["before"] += size
@@ -129,7 +133,7 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", tex
             F.crc32(text).alias("text_crc32"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"),
         )
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     groups = rows.groupBy("text_hash", "text_crc32").agg(
         F.sum("size").alias("group_bytes"), F.min("lang").alias("lang"), F.min("source").alias("source")
     )
@@ -137,7 +141,7 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", tex
     placed = docs.sparkSession.createDataFrame([(*k, n) for k, n in chosen.items()], "text_hash long, text_crc32 long, fixed int")
     points = _points(rows, groups, total / shards).join(F.broadcast(placed), ["text_hash", "text_crc32"], "left").drop("text_hash")
     # Node -1 holds what is placed already.
-    points = stored(points.withColumn("node", F.when(F.col("fixed").isNull(), 0).otherwise(-1)))
+    points = stored(packed(points.withColumn("node", F.when(F.col("fixed").isNull(), 0).otherwise(-1)), n_rows))
     leaves = {0: range(shards)}
     while total and any(len(k) > 1 for k in leaves.values()):
         cuts, node, below = _split(points, leaves, room), F.lit(-1), {}

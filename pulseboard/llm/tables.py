@@ -25,6 +25,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of a few numbers or keys that a task reads at least, and partitions that are kept however few rows there are.
+NARROW_ROWS, LEAST_PARTITIONS = 50_000, 8
+
+
+def packed(df: DataFrame, rows: int) -> DataFrame:
+    """A table of at most ``rows`` narrow rows in few, full partitions, for steps that pass over it again and again.
+
+    Each partition costs a task in every pass and files in every shuffle and stored copy, however little is in it.
+    """
+    return df.coalesce(max(LEAST_PARTITIONS, -(-rows // NARROW_ROWS)))
+
+
 BROADCAST_ROWS = 500_000
 
 

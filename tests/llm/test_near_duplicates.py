@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from pulseboard.llm import near_duplicates
+from pulseboard.llm import components, near_duplicates
 from pulseboard.llm.near_duplicates import jaccard_join, least_matches, likely_pairs, one_of_each_class
 from tests.llm.tables import documents, odd_documents, prose
 
@@ -109,3 +109,20 @@ def test_pruning_drops_unlikely_pairs_only():
     signature = np.stack([base[0], base[1], near])
     assert likely_pairs(signature, np.array([0, 0]), np.array([1, 2])).tolist() == [1]
     assert list(least_matches()) == sorted(least_matches()) and least_matches()[96] < 0.8 * 96
+
+
+def test_few_edges_are_kept_in_few_partitions(spark, monkeypatch):
+    """Passes over a small graph don't cost a task for every shuffle partition."""
+    kept, store = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df: kept.append(store(df)) or kept[-1])
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", 30)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        edges = spark.range(60).selectExpr("id AS a", "id + 1 AS b").where("a % 20 != 19")
+        found = {r["node"]: r["root"] for r in components.components(edges).collect()}
+        assert found == {n: n // 20 * 20 for n in range(60)}
+        assert len(kept) > 2 and max(df.rdd.getNumPartitions() for df in kept[1:]) <= 8
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
